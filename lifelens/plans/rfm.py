@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifelens.functions.expressions import as_timestamp_ntz, elapsed_days, money_sum
+from lifelens.functions.expressions import as_timestamp_ntz, elapsed_days, money_sum, to_money
 from lifelens.functions.segments import rfm_code, segment_of
 from lifelens.operators.cleaning import clean_lines
 from lifelens.operators.quantiles import position_bins, value_bins
@@ -38,13 +38,20 @@ RFM_DETAILED_COLUMNS = [
 ]
 
 
-def rfm_metrics(clean: DataFrame, as_of: str | dt.datetime) -> DataFrame:
-    """Per customer: whole days since the last purchase, distinct invoices, total spend."""
+def rfm_metrics(clean: DataFrame, as_of: str | dt.datetime, *, weight: str | None = None) -> DataFrame:
+    """Per customer: whole days since the last purchase, distinct invoices, total spend.
+
+    With `weight`, each line counts that many times in the spend (a line
+    table stored as distinct contents with copy counts).
+    """
     as_of_col = as_timestamp_ntz(as_of)
+    spend = money_sum(F.col("total_price")) if weight is None else F.sum(
+        to_money(F.col("total_price")) * F.col(weight)
+    ).cast("double")
     return clean.groupBy("customer_id").agg(
         elapsed_days(F.max("invoice_date"), as_of_col).alias("recency"),
         F.count_distinct("invoice").alias("frequency"),
-        money_sum(F.col("total_price")).alias("monetary"),
+        spend.alias("monetary"),
     )
 
 
@@ -77,15 +84,17 @@ def rfm(
     detailed: bool = False,
     patterns: dict[str, str] | None = None,
     csv_path: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Invoice lines to one row per paying customer with its RFM metrics and segment.
 
     `lines` holds the eight line columns (any extra column is ignored).  With
     `detailed` the scores and the code are kept.  With `csv_path` the result
-    is also written there as CSV with a header row.
+    is also written there as CSV with a header row.  With `weight`, each line
+    stands for that many identical lines.
     """
     clean = clean_lines(lines, "rfm")
-    customers = materialize(rfm_metrics(clean, as_of).where(F.col("monetary") > 0))
+    customers = materialize(rfm_metrics(clean, as_of, weight=weight).where(F.col("monetary") > 0))
     scored = score_customers(customers, patterns=patterns)
     out = scored.select(*(RFM_DETAILED_COLUMNS if detailed else RFM_COLUMNS))
     if csv_path is not None:
