@@ -1,9 +1,13 @@
 """Penalised maximum-likelihood fits of the BG/NBD and Gamma-Gamma models on Spark.
 
 The customer table never leaves the executors.  Each optimiser iteration is
-one Spark aggregate that returns the log-likelihood, its gradient and its
-Hessian (15 numbers for BG/NBD, 6 for Gamma-Gamma); the driver runs a damped
-Newton (Levenberg-Marquardt) step over log-parameters.
+one Spark job over the materialised table: every task sums the
+log-likelihood, its gradient and its Hessian over its partition with
+vectorised NumPy (`mapInArrow`), and only one row of partial sums per
+partition (15 numbers for BG/NBD, 6 for Gamma-Gamma) reaches the driver,
+which runs a damped Newton (Levenberg-Marquardt) step over log-parameters.
+A Catalyst aggregate of the same sums would be re-optimised for every
+parameter value; the task-side sums keep an iteration to one short stage.
 
 Gamma-function terms depend only on the parameters and the integer purchase
 count x, so they are evaluated on the driver from the histogram of x.  That
@@ -149,57 +153,53 @@ def validate_purchase_summary(summary: DataFrame, x: str = "frequency", tx: str
         raise SummaryValidationError("; ".join(problems))
 
 
-def _bgnbd_terms(x, tx, T):
-    """Per-row ln(A1 + A2) with its gradient and Hessian over (r, α, a, b) as Spark columns.
-
-    The parameters are read from the columns _r, _alpha, _a and _b, so every
-    optimiser iteration runs the same generated code.
-    """
-    r, alpha, a, b = F.col("_r"), F.col("_alpha"), F.col("_a"), F.col("_b")
-    xd = x.cast("double")
-    rx = r + xd
-    l1 = F.log(alpha + T)
-    l2 = F.log(alpha + tx)
-    u1 = -rx * l1
-    has = x > 0
-    bx = b + xd - 1
-    u2 = F.when(has, F.log(a) - F.log(F.when(has, bx)) - rx * l2)
-    top = F.when(has, F.greatest(u1, u2)).otherwise(u1)
-    lse = top + F.log(F.exp(u1 - top) + F.coalesce(F.exp(u2 - top), F.lit(0.0)))
-    w1 = F.exp(u1 - lse)
-    w2 = F.coalesce(F.exp(u2 - lse), F.lit(0.0))
-    inv1 = F.lit(1.0) / (alpha + T)
-    inv2 = F.lit(1.0) / (alpha + tx)
-    ibx = F.when(has, F.lit(1.0) / bx).otherwise(F.lit(0.0))
-    d1 = [-l1, -rx * inv1, F.lit(0.0), F.lit(0.0)]
-    d2 = [-l2, -rx * inv2, F.lit(1.0) / a, -ibx]
-    dd1 = {(0, 1): -inv1, (1, 1): rx * inv1 * inv1}
-    dd2 = {(0, 1): -inv2, (1, 1): rx * inv2 * inv2, (2, 2): F.lit(-1.0) / (a * a), (3, 3): ibx * ibx}
-    return lse, w1, w2, d1, d2, dd1, dd2
-
-
-def _bgnbd_aggregate():
-    """Projection and aggregate columns of ln L, gradient and Hessian over the compressed table.
-
-    Built once per fit; every iteration only swaps the one-row parameter table.
-    """
-    lse, w1, w2, d1, d2, dd1, dd2 = _bgnbd_terms(F.col("x"), F.col("tx"), F.col("T"))
-    # Per-row pieces are computed once in a projection, then weighted and summed.
-    cols = {"_w": F.col("n").cast("double"), "_lse": lse, "_w1": w1, "_w2": w2}
-    cols.update({f"_d1{i}": d1[i] for i in range(4)})
-    cols.update({f"_d2{i}": d2[i] for i in range(4)})
-    cols.update({f"_dd1{i}{j}": v for (i, j), v in dd1.items()})
-    cols.update({f"_dd2{i}{j}": v for (i, j), v in dd2.items()})
-    projection = [v.alias(k) for k, v in cols.items()]
-    c = F.col
-    grad = [c("_w1") * c(f"_d1{i}") + c("_w2") * c(f"_d2{i}") for i in range(4)]
-    aggs = [F.sum(c("_w") * c("_lse"))] + [F.sum(c("_w") * g) for g in grad]
-    for i in range(4):
-        for j in range(i, 4):
-            s1 = c(f"_d1{i}") * c(f"_d1{j}") + (c(f"_dd1{i}{j}") if (i, j) in dd1 else F.lit(0.0))
-            s2 = c(f"_d2{i}") * c(f"_d2{j}") + (c(f"_dd2{i}{j}") if (i, j) in dd2 else F.lit(0.0))
-            aggs.append(F.sum(c("_w") * (c("_w1") * s1 + c("_w2") * s2 - grad[i] * grad[j])))
-    return projection, aggs
+def _bgnbd_partial_sums(r: float, alpha: float, a: float, b: float):
+    """Task function: per-partition sums of ln(A1 + A2), its gradient and Hessian over (r, α, a, b)."""
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        total = np.zeros(1 + 4 + len(HESS_KEYS))
+        for batch in batches:
+            x = batch.column("x").to_numpy(zero_copy_only=False).astype(float)
+            tx = batch.column("tx").to_numpy(zero_copy_only=False).astype(float)
+            T = batch.column("T").to_numpy(zero_copy_only=False).astype(float)
+            n = batch.column("n").to_numpy(zero_copy_only=False).astype(float)
+            rx = r + x
+            l1 = np.log(alpha + T)
+            l2 = np.log(alpha + tx)
+            has = x > 0
+            bx = np.where(has, b + x - 1, 1.0)
+            u1 = -rx * l1
+            u2 = np.where(has, math.log(a) - np.log(bx) - rx * l2, -np.inf)
+            lse = np.logaddexp(u1, u2)
+            w1 = np.exp(u1 - lse)
+            w2 = np.where(has, np.exp(u2 - lse), 0.0)
+            inv1 = 1.0 / (alpha + T)
+            inv2 = 1.0 / (alpha + tx)
+            ibx = np.where(has, 1.0 / bx, 0.0)
+            zero = np.zeros_like(x)
+            d1 = [-l1, -rx * inv1, zero, zero]
+            d2 = [-l2, -rx * inv2, np.full_like(x, 1.0 / a), -ibx]
+            dd1 = {(0, 1): -inv1, (1, 1): rx * inv1 * inv1}
+            dd2 = {(0, 1): -inv2, (1, 1): rx * inv2 * inv2, (2, 2): np.full_like(x, -1.0 / (a * a)), (3, 3): ibx * ibx}
+            grad = [w1 * d1[i] + w2 * d2[i] for i in range(4)]
+            total[0] += np.dot(n, lse)
+            for i in range(4):
+                total[1 + i] += np.dot(n, grad[i])
+            for k, (i, j) in enumerate(HESS_KEYS):
+                s1 = d1[i] * d1[j] + dd1.get((i, j), 0.0)
+                s2 = d2[i] * d2[j] + dd2.get((i, j), 0.0)
+                total[5 + k] += np.dot(n, w1 * s1 + w2 * s2 - grad[i] * grad[j])
+        yield pa.RecordBatch.from_pylist([{"sums": total.tolist()}])
+
+    return run
+
+
+def _sum_partials(df: DataFrame, fn) -> np.ndarray:
+    rows = df.mapInArrow(fn, "sums array<double>").collect()
+    return np.sum(np.array([r["sums"] for r in rows], dtype=float), axis=0)
 
 
 HESS_KEYS = [(i, j) for i in range(4) for j in range(i, 4)]
@@ -232,16 +232,13 @@ def fit_bgnbd(
         hist = compressed.groupBy("x").agg(F.sum("n").alias("n")).collect()
         xs = np.array([float(r_["x"]) for r_ in hist])
         ns = np.array([float(r_["n"]) for r_ in hist])
-        scaled = compressed.select("x", (F.col("tx") * scale).alias("tx"), (F.col("T") * scale).alias("T"), "n")
-
-        projection, aggregates = _bgnbd_aggregate()
+        scaled = compressed.select(
+            F.col("x").cast("double").alias("x"), (F.col("tx") * scale).alias("tx"), (F.col("T") * scale).alias("T"), "n"
+        )
 
         def evaluate(theta: np.ndarray):
             r, alpha, a, b = (float(v) for v in np.exp(theta))
-            spark = scaled.sparkSession
-            params = spark.createDataFrame([(r, alpha, a, b)], "_r double, _alpha double, _a double, _b double")
-            joined = scaled.crossJoin(F.broadcast(params)).select(*projection)
-            vals = [float(v) for v in joined.agg(*aggregates).first()]
+            vals = [float(v) for v in _sum_partials(scaled, _bgnbd_partial_sums(r, alpha, a, b))]
             ll = vals[0]
             gp = np.array(vals[1:5])
             hp = np.zeros((4, 4))
@@ -298,6 +295,26 @@ def validate_spend_summary(summary: DataFrame, x: str = "frequency", m: str = "m
         raise SummaryValidationError("; ".join(problems))
 
 
+def _spend_partial_sums(v: float):
+    """Task function: per-partition sums of ln(xm+v), x·ln(xm+v), 1/(xm+v), x/(xm+v) and their squares' terms."""
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        total = np.zeros(6)
+        for batch in batches:
+            x = batch.column("x").to_numpy(zero_copy_only=False).astype(float)
+            m = batch.column("m").to_numpy(zero_copy_only=False).astype(float)
+            s = x * m + v
+            ls = np.log(s)
+            inv = 1.0 / s
+            total += [ls.sum(), (x * ls).sum(), inv.sum(), (x * inv).sum(), (inv * inv).sum(), (x * inv * inv).sum()]
+        yield pa.RecordBatch.from_pylist([{"sums": total.tolist()}])
+
+    return run
+
+
 def fit_gamma_gamma(
     summary: DataFrame,
     *,
@@ -320,21 +337,9 @@ def fit_gamma_gamma(
         xs = np.array([float(r_["x"]) for r_ in hist])
         ns = np.array([float(r_["n"]) for r_ in hist])
 
-        s = F.col("x") * F.col("m") + F.col("_v")
-        spend_aggs = [
-            F.sum(F.log(s)),
-            F.sum(F.col("x") * F.log(s)),
-            F.sum(F.lit(1.0) / s),
-            F.sum(F.col("x") / s),
-            F.sum(F.lit(1.0) / (s * s)),
-            F.sum(F.col("x") / (s * s)),
-        ]
-
         def evaluate(theta: np.ndarray):
             p, q, v = (float(t) for t in np.exp(theta))
-            params = data.sparkSession.createDataFrame([(v,)], "_v double")
-            row = data.crossJoin(F.broadcast(params)).agg(*spend_aggs).first()
-            s0, s1, d0, d1, e0, e1 = (float(v_) for v_ in row)
+            s0, s1, d0, d1, e0, e1 = (float(t) for t in _sum_partials(data, _spend_partial_sums(v)))
             px = p * xs
             ll = float(np.sum(ns * (_lgamma(px + q) - _lgamma(px) - math.lgamma(q) + px * np.log(xs))))
             ll += n_total * q * math.log(v) + p * fixed["xlm"] - fixed["lm"] - p * s1 - q * s0
