@@ -65,38 +65,49 @@ def _safe(params: PurchaseParams) -> PurchaseParams:
     return PurchaseParams(params.r, params.alpha, a, b)
 
 
-def _hyp2f1_series(A: float, B: float, c: Column, z: Column) -> Column:
-    """₂F₁(A, B; c; z) for |z| < 1 as a Spark aggregate over the series terms."""
-    needed = F.ceil(F.lit(math.log(SERIES_TOLERANCE)) / F.log(z)) + F.lit(25)
-    terms = (
-        F.when(z <= F.lit(0.0), F.lit(1))
-        .when(needed > F.lit(MAX_SERIES_TERMS), F.raise_error(F.lit("hypergeometric series does not converge")))
-        .otherwise(needed)
-        .cast("int")
-    )
+def _num(v: float) -> str:
+    return f"CAST({float(v)!r} AS DOUBLE)"
 
-    def step(acc, k):
-        kd = k.cast("double")
-        term = acc["term"] * (F.lit(A) + kd - 1) * (F.lit(B) + kd - 1) / ((c + kd - 1) * kd) * z
-        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
 
-    start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
-    return F.aggregate(F.sequence(F.lit(1), terms), start, step, lambda acc: acc["total"])
+def expected_purchases_sql(t: float, params: PurchaseParams, x: str, tx: str, T: str) -> str:
+    """SQL text of E(t) over the SQL expressions `x`, `tx` and `T`.
 
-
-def expected_purchases(t: float, params: PurchaseParams, x: Column, tx: Column, T: Column) -> Column:
-    """Expected number of purchases in the next `t` weeks (0 for t = 0)."""
+    ₂F₁(A, B; c; z) is summed by `aggregate` over a per-row number of terms
+    that makes the last term negligible; a series that would need more than
+    MAX_SERIES_TERMS fails the query instead of returning a wrong value.
+    """
     if t == 0:
-        return F.lit(0.0)
+        return "CAST(0.0 AS DOUBLE)"
     p = _safe(params)
-    xd = x.cast("double")
-    c = F.lit(p.a + p.b - 1.0) + xd
-    z = F.lit(float(t)) / (F.lit(p.alpha) + T + F.lit(float(t)))
-    series = _hyp2f1_series(p.a + p.b - 1.0 - p.r, p.a - 1.0, c, z)
-    numer = c / F.lit(p.a - 1.0) * (F.lit(1.0) - F.pow(F.lit(1.0) - z, F.lit(p.a - 1.0)) * series)
-    ratio = F.pow((F.lit(p.alpha) + T) / (F.lit(p.alpha) + tx), F.lit(p.r) + xd)
-    denom = F.lit(1.0) + F.when(x > 0, F.lit(p.a) / (F.lit(p.b) + xd - 1) * ratio).otherwise(F.lit(0.0))
-    return numer / denom
+    A, B = _num(p.a + p.b - 1.0 - p.r), _num(p.a - 1.0)
+    xd = f"CAST(({x}) AS DOUBLE)"
+    c = f"({_num(p.a + p.b - 1.0)} + {xd})"
+    z = f"({_num(t)} / ({_num(p.alpha)} + ({T}) + {_num(t)}))"
+    needed = f"(CAST(ceil({_num(math.log(SERIES_TOLERANCE))} / ln({z})) AS INT) + 25)"
+    terms = (
+        f"CASE WHEN {z} <= 0 THEN 1 WHEN {needed} > {MAX_SERIES_TERMS} "
+        f"THEN raise_error('hypergeometric series does not converge') ELSE {needed} END"
+    )
+    step = (
+        f"(acc, k) -> named_struct('term', acc.term * ({A} + k - 1) * ({B} + k - 1) / (({c} + k - 1) * k) * {z}, "
+        f"'total', acc.total + acc.term * ({A} + k - 1) * ({B} + k - 1) / (({c} + k - 1) * k) * {z})"
+    )
+    series = (
+        f"aggregate(sequence(1, {terms}), named_struct('term', CAST(1.0 AS DOUBLE), 'total', CAST(1.0 AS DOUBLE)), "
+        f"{step}, acc -> acc.total)"
+    )
+    numer = f"({c} / {_num(p.a - 1.0)} * (1.0 - pow(1.0 - {z}, {_num(p.a - 1.0)}) * {series}))"
+    ratio = f"pow(({_num(p.alpha)} + ({T})) / ({_num(p.alpha)} + ({tx})), {_num(p.r)} + {xd})"
+    denom = f"(1.0 + CASE WHEN ({x}) > 0 THEN {_num(p.a)} / ({_num(p.b)} + {xd} - 1) * {ratio} ELSE 0.0 END)"
+    return f"({numer} / {denom})"
+
+
+def expected_purchases(t: float, params: PurchaseParams, x: str, tx: str, T: str) -> Column:
+    """Expected number of purchases in the next `t` weeks (0 for t = 0).
+
+    `x`, `tx` and `T` are column names or SQL expressions.
+    """
+    return F.expr(expected_purchases_sql(t, params, x, tx, T))
 
 
 def expected_average_profit(params: SpendParams, x: Column, m: Column) -> Column:
@@ -108,23 +119,33 @@ def expected_average_profit(params: SpendParams, x: Column, m: Column) -> Column
 def discounted_clv(
     purchase: PurchaseParams,
     spend: SpendParams,
-    x: Column,
-    tx: Column,
-    T: Column,
-    m: Column,
+    x: str,
+    tx: str,
+    T: str,
+    m: str,
     *,
     months: int = 3,
     discount_rate: float = 0.01,
     weeks_per_month: float = WEEKS_PER_MONTH,
 ) -> Column:
     """Discounted expected spend over `months` months."""
+    monthly = [expected_purchases(weeks_per_month * i, purchase, x, tx, T) for i in range(1, months + 1)]
+    return discount_monthly(expected_average_profit(spend, F.expr(x), F.expr(m)), monthly, discount_rate)
+
+
+def month_horizons(months: int, weeks_per_month: float = WEEKS_PER_MONTH) -> list[float]:
+    """Horizons in weeks at the end of each of the next `months` months."""
+    return [weeks_per_month * i for i in range(1, months + 1)]
+
+
+def discount_monthly(spend_per_purchase: Column, cumulative: list[Column], discount_rate: float) -> Column:
+    """E[M] · Σ_i (E(month i) − E(month i−1)) / (1+d)^i from cumulative expected purchases per month."""
     total = F.lit(0.0)
     previous = F.lit(0.0)
-    for i in range(1, months + 1):
-        current = expected_purchases(weeks_per_month * i, purchase, x, tx, T)
+    for i, current in enumerate(cumulative, start=1):
         total = total + (current - previous) / F.lit((1.0 + discount_rate) ** i)
         previous = current
-    return expected_average_profit(spend, x, m) * total
+    return spend_per_purchase * total
 
 
 def _lbeta(u: float, w: float) -> float:

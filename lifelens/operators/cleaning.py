@@ -62,12 +62,13 @@ def outlier_limits(df: DataFrame, columns: list[str], low: float = 0.01, high: f
     from the exact distributed selection in `operators.quantiles`, so no task
     has to hold all values of a column.
     """
-    from lifelens.operators.quantiles import exact_percentiles
+    from lifelens.operators.quantiles import exact_percentiles_by
 
     spark = df.sparkSession
     rows = []
+    found = exact_percentiles_by(df, columns, [low, high])
     for name in columns:
-        p_low, p_high = exact_percentiles(df, name, [low, high])
+        p_low, p_high = found[name]
         spread = p_high - p_low
         rows.append((name, float(p_low), float(p_high), p_low - 1.5 * spread, p_high + 1.5 * spread))
     return spark.createDataFrame(rows, "column string, p01 double, p99 double, lower double, upper double")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifelens.schema import LINE_COLUMNS
-from lifelens.session import maybe_broadcast
+from lifelens.session import materialize, maybe_broadcast
 
 NUMBER_RE = r"^-?[0-9]+(\.[0-9]+)?$"
 ISO_TIME_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
@@ -150,7 +150,8 @@ def merge_changes(lines: DataFrame, valid: DataFrame) -> DataFrame:
     later cannot bring them back.  Use `current_lines` for the visible table.
     """
     base = with_versions(lines)
-    changes = latest_changes(valid)
+    # The change set feeds the count, the join and the semi- and anti-joins: compute it once.
+    changes = materialize(latest_changes(valid))
     small, is_small = maybe_broadcast(changes)
     joined = base.alias("b").join(small.alias("c"), F.col("b.line_id") == F.col("c.line_id"), "left")
     newer = F.col("c.line_id").isNotNull() & (

@@ -186,6 +186,61 @@ def exact_percentiles(
     return out
 
 
+def _levels_at(values: list[tuple[float, int]], n: int, levels: Sequence[float]) -> list[float]:
+    """Interpolated percentiles from an ascending (value, count) histogram of n values."""
+    wanted = set()
+    for q in levels:
+        p = q * (n - 1)
+        wanted.add(int(p // 1))
+        wanted.add(min(int(-(-p // 1)), n - 1))
+    at, cumulative = {}, 0
+    order = iter(sorted(wanted))
+    pos = next(order, None)
+    for value, count in values:
+        while pos is not None and pos < cumulative + count:
+            at[pos] = value
+            pos = next(order, None)
+        cumulative += count
+    out = []
+    for q in levels:
+        p = q * (n - 1)
+        f = int(p // 1)
+        c = min(int(-(-p // 1)), n - 1)
+        out.append(interpolate(at[f], at[c], p - f))
+    return out
+
+
+def exact_percentiles_by(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
+    """Percentiles of several low-cardinality columns from one histogram job.
+
+    The columns are stacked into (column, value) pairs and counted together;
+    a column with more distinct values than the histogram bound falls back to
+    `exact_percentiles`.
+    """
+    stacked = None
+    for name in columns:
+        part = df.select(F.lit(name).alias("_column"), F.col(name).cast("double").alias("_value"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    hist = (
+        stacked.groupBy("_column", "_value").count().orderBy("_column", "_value")
+        .limit(HISTOGRAM_MAX_VALUES * len(columns) + 1).collect()
+    )
+    per: dict[str, list[tuple[float, int]]] = {name: [] for name in columns}
+    for row in hist:
+        per[row["_column"]].append((row["_value"], row["count"]))
+    out = {}
+    for name in columns:
+        values = per[name]
+        n = sum(c for _, c in values)
+        if n == 0:
+            raise ValueError(f"no values in {name} to take percentiles of")
+        if len(hist) > HISTOGRAM_MAX_VALUES * len(columns) or len(values) > HISTOGRAM_MAX_VALUES:
+            out[name] = exact_percentiles(df.select(name), name, levels, strategy="range")
+        else:
+            out[name] = _levels_at(values, n, levels)
+    return out
+
+
 def _check_edges(values: dict[int, tuple], n: int, q: int, what: str) -> None:
     for k in range(q):
         lo = (k * (n - 1)) // q

@@ -77,8 +77,11 @@ def score(
     discount_rate: float = 0.01,
 ) -> DataFrame:
     """Expected purchases in 1, 4 and 12 weeks, expected spend per purchase, discounted CLV and tier."""
-    x, tx, T, m = F.col("frequency"), F.col("recency"), F.col("T"), F.col("monetary")
-    scored = summary.select(
+    x, tx, T, m = "frequency", "recency", "T", "monetary"
+    # Each series is evaluated once per horizon in a first projection; the
+    # discounted value then reuses the monthly columns.
+    monthly = [f"_month_{i}" for i in range(1, months + 1)]
+    series = summary.select(
         "customer_id",
         "recency",
         "T",
@@ -87,10 +90,13 @@ def score(
         M.expected_purchases(1, purchase, x, tx, T).alias("expected_purc_1_week"),
         M.expected_purchases(4, purchase, x, tx, T).alias("expected_purc_1_month"),
         M.expected_purchases(12, purchase, x, tx, T).alias("expected_purc_3_month"),
-        M.expected_average_profit(spend, x, m).alias("expected_average_profit"),
-        M.discounted_clv(purchase, spend, x, tx, T, m, months=months, discount_rate=discount_rate).alias("clv"),
+        M.expected_average_profit(spend, F.col(x), F.col(m)).alias("expected_average_profit"),
+        *[M.expected_purchases(t, purchase, x, tx, T).alias(c) for t, c in zip(M.month_horizons(months), monthly)],
     )
-    scored = materialize(scored)
+    scored = materialize(series)
+    scored = scored.withColumn(
+        "clv", M.discount_monthly(F.col("expected_average_profit"), [F.col(c) for c in monthly], discount_rate)
+    ).drop(*monthly)
     return scored.withColumn("segment", tier_column(scored, "clv")).select(*PREDICTED_COLUMNS)
 
 
@@ -162,7 +168,7 @@ def run_gamma_gamma_fit(spark: SparkSession, data_dir: str, penalizer: float = 0
 def run_expected_purchases(spark: SparkSession, data_dir: str, params: M.PurchaseParams = M.PurchaseParams()) -> DataFrame:
     """Expected purchases of each summary customer in 1, 4 and 12 weeks."""
     s = run_lifetime_summary(spark, data_dir)
-    x, tx, T = F.col("frequency"), F.col("recency"), F.col("T")
+    x, tx, T = "frequency", "recency", "T"
     return s.select(
         "customer_id",
         M.expected_purchases(1, params, x, tx, T).alias("expected_purc_1_week"),
@@ -206,7 +212,7 @@ def run_discounted_clv(
 ) -> DataFrame:
     """Discounted expected spend of each summary customer over the next months."""
     s = run_lifetime_summary(spark, data_dir)
-    x, tx, T, m = F.col("frequency"), F.col("recency"), F.col("T"), F.col("monetary")
+    x, tx, T, m = "frequency", "recency", "T", "monetary"
     return s.select(
         "customer_id",
         M.discounted_clv(purchase, spend, x, tx, T, m, months=months, discount_rate=discount_rate).alias("clv"),

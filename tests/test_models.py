@@ -15,7 +15,7 @@ def one_customer(spark):
 
 
 def test_expected_purchases_with_fixed_parameters(one_customer):
-    x, tx, T = F.col("frequency"), F.col("recency"), F.col("T")
+    x, tx, T = "frequency", "recency", "T"
     row = one_customer.select(
         *[M.expected_purchases(t, M.PurchaseParams(), x, tx, T).alias(f"e{t}") for t in (1, 4, 12, 39)]
     ).first()
@@ -24,7 +24,7 @@ def test_expected_purchases_with_fixed_parameters(one_customer):
 
 def test_expected_purchases_for_a_frequent_buyer(spark):
     df = spark.createDataFrame([(200, 52.0, 53.0)], "x long, tx double, T double")
-    v = df.select(M.expected_purchases(12, M.PurchaseParams(), F.col("x"), F.col("tx"), F.col("T"))).first()[0]
+    v = df.select(M.expected_purchases(12, M.PurchaseParams(), "x", "tx", "T")).first()[0]
     assert v == pytest.approx(34.242220, abs=1e-6)
 
 
@@ -53,15 +53,15 @@ def test_purchase_count_probabilities(spark):
     assert list(row) == pytest.approx(reference[:7], abs=1e-12)
     assert sum(reference) == pytest.approx(1.0, abs=1e-6)
     mean = sum(k * p for k, p in enumerate(reference))
-    new_customer = df.select(M.expected_purchases(39, M.PurchaseParams(), F.lit(0), F.lit(0.0), F.lit(0.0))).first()[0]
+    new_customer = df.select(M.expected_purchases(39, M.PurchaseParams(), "0", "0.0", "0.0")).first()[0]
     assert mean == pytest.approx(1.196723, abs=1e-5)
     assert new_customer == pytest.approx(mean, abs=1e-5)
 
 
 def test_spend_and_clv_with_fixed_parameters(one_customer):
-    x, tx, T, m = F.col("frequency"), F.col("recency"), F.col("T"), F.col("monetary")
+    x, tx, T, m = "frequency", "recency", "T", "monetary"
     row = one_customer.select(
-        M.expected_average_profit(M.SpendParams(), x, m).alias("em"),
+        M.expected_average_profit(M.SpendParams(), F.col(x), F.col(m)).alias("em"),
         M.discounted_clv(M.PurchaseParams(), M.SpendParams(), x, tx, T, m).alias("clv"),
     ).first()
     assert row["em"] == pytest.approx(34.0)
