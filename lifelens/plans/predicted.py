@@ -23,7 +23,7 @@ from lifelens.operators.profiling import top_k
 from lifelens.operators.summary import lifetime_summary, repeat_purchase_summary
 from lifelens.plans.historical import tier_column, tier_summary
 from lifelens.schema import SHEET_2010
-from lifelens.session import materialize
+from lifelens.session import materialize, run_concurrently
 from lifelens.sources.sinks import write_csv, write_table
 from lifelens.sources.tables import invoice_lines
 
@@ -113,8 +113,10 @@ def predicted_cltv(
 ) -> DataFrame:
     """Fit both models on the repeat-customer summary and score every summary customer."""
     summary = materialize(lifetime_summary(predictive_lines(lines), as_of))
-    purchase, _ = fit_bgnbd(summary, penalizer=purchase_penalizer)
-    spend, _ = fit_gamma_gamma(summary, penalizer=spend_penalizer)
+    (purchase, _), (spend, _) = run_concurrently(
+        lambda: fit_bgnbd(summary, penalizer=purchase_penalizer),
+        lambda: fit_gamma_gamma(summary, penalizer=spend_penalizer),
+    )
     if params_path is not None:
         spark = lines.sparkSession
         save_params(purchase_params_frame(spark, purchase), f"{params_path}/purchase")

@@ -20,7 +20,7 @@ from lifelens.functions.segments import rfm_code, segment_of
 from lifelens.operators.cleaning import clean_lines
 from lifelens.operators.quantiles import position_bins, value_bins
 from lifelens.schema import SHEET_2009, SHEET_2010
-from lifelens.session import materialize
+from lifelens.session import materialize, run_concurrently
 from lifelens.sources.sinks import write_csv, write_table
 from lifelens.sources.tables import invoice_lines
 
@@ -63,9 +63,11 @@ def score_customers(customers: DataFrame, *, patterns: dict[str, str] | None = N
     positions; monetary_score runs 1 (lowest spend) to 5 and does not affect
     the segment.
     """
-    recency_bin = value_bins(customers, "recency", 5)
-    frequency_bin = position_bins(customers, ["frequency", "customer_id"], 5)
-    monetary_bin = value_bins(customers, "monetary", 5, tiebreak="customer_id", strategy="range")
+    recency_bin, frequency_bin, monetary_bin = run_concurrently(
+        lambda: value_bins(customers, "recency", 5),
+        lambda: position_bins(customers, ["frequency", "customer_id"], 5),
+        lambda: value_bins(customers, "monetary", 5, tiebreak="customer_id", strategy="range"),
+    )
     scored = customers.withColumns(
         {
             "recency_score": (F.lit(6) - recency_bin).cast("int"),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest row count a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -50,3 +52,17 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[
     if n <= max_rows:
         return F.broadcast(df), True
     return df, False
+
+
+def run_concurrently(*tasks):
+    """Run independent driver-side steps (each submitting its own Spark jobs) in parallel threads.
+
+    Spark schedules jobs from several threads side by side, so chains of
+    small jobs (order statistics, optimiser iterations) overlap instead of
+    queueing.  Returns the results in order; the first error is raised.
+    """
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
