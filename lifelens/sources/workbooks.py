@@ -228,9 +228,18 @@ def _decode_batches(batches):
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread the files over tasks: many files can share one Parquet row group,
+    which would otherwise put all their decoding in a single task."""
+    spark = files.sparkSession
+    n_files = files.select("file_name").count()
+    parts = max(1, min(n_files, spark.sparkContext.defaultParallelism * 4))
+    return files.select("file_name", "content").repartition(parts, "file_name")
+
+
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decoded lines and quarantined files in one table; `reason` is set on quarantined files only."""
-    return files.select("file_name", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
+    return spread_files(files).mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def workbook_lines(files: DataFrame) -> DataFrame:
