@@ -217,3 +217,21 @@ SELECT s.segment, h.segment AS tier, count(*) AS customers
 FROM ({rfm_plan.RFM_SEGMENTS_SQL}) s JOIN ({HISTORICAL_CLTV_SQL}) h USING (customer_id)
 GROUP BY s.segment, h.segment
 """
+
+
+def run_cltv_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements of customers between historical value tiers from the earlier yearly sheet to the later one."""
+    from lifelens.schema import SHEET_2010
+
+    before = run_historical_cltv(spark, data_dir, SHEET_2009).select("customer_id", F.col("segment").alias("tier_before"))
+    after = run_historical_cltv(spark, data_dir, SHEET_2010).select("customer_id", F.col("segment").alias("tier_after"))
+    joined = before.join(after, "customer_id", "full")
+    return joined.groupBy("tier_before", "tier_after").agg(F.count("*").alias("customers"))
+
+
+CLTV_TIER_CHANGES_SQL = f"""
+SELECT b.segment AS tier_before, a.segment AS tier_after, count(*) AS customers
+FROM ({HISTORICAL_CLTV_SQL}) b
+FULL JOIN ({HISTORICAL_CLTV_SQL.replace("sheet = 'Year 2009-2010'", "sheet = 'Year 2010-2011'")}) a USING (customer_id)
+GROUP BY 1, 2
+"""

@@ -425,3 +425,61 @@ SELECT k.k, (SELECT count(*) FROM s WHERE s.frequency = k.k) AS actual,
        coalesce((SELECT sum(prob) FROM p WHERE p.k = k.k), 0.0) AS expected
 FROM k
 """
+
+
+# -- held-out check of the purchase model ---------------------------------------
+
+HOLDOUT_END = "2011-12-10 00:00:00"
+HOLDOUT_WEEKS = 13
+
+
+def holdout_purchase_check(
+    lines: DataFrame,
+    calibration_end: str | dt.datetime,
+    holdout_end: str | dt.datetime,
+    *,
+    penalizer: float = 0.001,
+) -> DataFrame:
+    """Fit BG/NBD on the lines before `calibration_end` and compare its forecast with what happened.
+
+    The calibration summary is the papers' one (repeat purchases, one-time
+    buyers kept).  For each calibration repeat count x: customers, their mean
+    actual number of invoices in [calibration_end, holdout_end) and the mean
+    of the model's expected purchases over that span.
+    """
+    from lifelens.functions.expressions import as_timestamp_ntz, elapsed_days
+    from lifelens.operators.cleaning import clean_lines
+
+    cal_end, hold_end = as_timestamp_ntz(calibration_end), as_timestamp_ntz(holdout_end)
+    clean = clean_lines(lines, "predictive").select("customer_id", "invoice", "invoice_date", "total_price")
+    calibration = materialize(repeat_purchase_summary(clean.where(F.col("invoice_date") < cal_end), calibration_end))
+    params, _ = fit_bgnbd(calibration, penalizer=penalizer)
+    span_days = lines.sparkSession.range(1).select(elapsed_days(cal_end, hold_end).alias("d")).first()["d"]
+    span = span_days / 7.0
+    actual = (
+        clean.where((F.col("invoice_date") >= cal_end) & (F.col("invoice_date") < hold_end))
+        .groupBy("customer_id")
+        .agg(F.count_distinct("invoice").alias("actual"))
+    )
+    scored = calibration.select(
+        "customer_id", "frequency", M.expected_purchases(span, params, "frequency", "recency", "T").alias("expected")
+    )
+    joined = scored.join(actual, "customer_id", "left").withColumn("actual", F.coalesce("actual", F.lit(0)))
+    return joined.groupBy("frequency").agg(
+        F.count("*").alias("customers"),
+        F.avg("actual").alias("actual_mean"),
+        F.avg("expected").alias("expected_mean"),
+    )
+
+
+def run_holdout_purchase_check(
+    spark: SparkSession,
+    data_dir: str,
+    sheet: str = SHEET_2010,
+    holdout_end: str = HOLDOUT_END,
+    holdout_weeks: int = HOLDOUT_WEEKS,
+) -> DataFrame:
+    """Purchase forecast against the last `holdout_weeks` weeks of the later sheet."""
+    end = dt.datetime.strptime(holdout_end, "%Y-%m-%d %H:%M:%S")
+    start = end - dt.timedelta(weeks=holdout_weeks)
+    return holdout_purchase_check(invoice_lines(spark, data_dir, sheet), start, end)

@@ -301,3 +301,34 @@ FULL JOIN (
 ) a USING (customer_id)
 GROUP BY b.segment, a.segment
 """
+
+
+def segment_revenue_share(segments: DataFrame) -> DataFrame:
+    """Customers and spend per segment with their shares of all paying customers and of all spend."""
+    per = segments.groupBy("segment").agg(
+        F.count("*").alias("customers"), F.sum(F.col("monetary").cast("decimal(28,8)")).alias("revenue")
+    )
+    totals = per.agg(F.sum("customers").alias("all_customers"), F.sum("revenue").alias("all_revenue"))
+    # One-row totals joined to at most ten segment rows.
+    return per.crossJoin(F.broadcast(totals)).select(
+        "segment",
+        "customers",
+        F.col("revenue").cast("double").alias("revenue"),
+        (F.col("customers") / F.col("all_customers")).alias("customer_share"),
+        (F.col("revenue").cast("double") / F.col("all_revenue").cast("double")).alias("revenue_share"),
+    )
+
+
+def run_rfm_segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers and of spend per RFM segment."""
+    return segment_revenue_share(run_rfm_segments(spark, data_dir))
+
+
+RFM_SEGMENT_REVENUE_SHARE_SQL = f"""
+WITH s AS ({RFM_SEGMENTS_SQL}),
+p AS (SELECT segment, count(*) AS customers, sum(CAST(monetary AS DECIMAL(28,8))) AS revenue FROM s GROUP BY segment)
+SELECT segment, customers, CAST(revenue AS DOUBLE) AS revenue,
+       customers / (SELECT sum(customers) FROM p) AS customer_share,
+       CAST(revenue AS DOUBLE) / CAST((SELECT sum(revenue) FROM p) AS DOUBLE) AS revenue_share
+FROM p
+"""

@@ -170,3 +170,32 @@ def test_special_functions():
     assert np.allclose(fitting.digamma(xs), numeric, atol=1e-6)
     numeric2 = (fitting.digamma(xs + h) - fitting.digamma(xs - h)) / (2 * h)
     assert np.allclose(fitting.trigamma(xs), numeric2, rtol=1e-5)
+
+
+def test_holdout_check_on_data_where_the_model_holds(spark):
+    import datetime as dt
+
+    from lifelens.plans.predicted import holdout_purchase_check
+    from lifelens.schema import LANDED_SCHEMA
+
+    # Seeded customers who buy as the model says, over 39 calibration and 13 holdout weeks.
+    rng = np.random.default_rng(21)
+    start = dt.datetime(2011, 1, 1)
+    rows, line = [], 0
+    lam = rng.gamma(0.9, 1.0 / 5.0, 2500)
+    drop = rng.beta(0.8, 3.0, 2500)
+    for c in range(2500):
+        t = rng.uniform(0, 30)
+        alive = True
+        while alive and t < 52:
+            line += 1
+            when = start + dt.timedelta(weeks=float(t))
+            rows.append((line, f"{600000 + line}", "S", "item", 1.0, when, 5.0, c + 1, "UK", "Year 2010-2011"))
+            alive = rng.random() > drop[c]
+            t += rng.exponential(1.0 / lam[c])
+    lines = spark.createDataFrame(rows, LANDED_SCHEMA)
+    out = holdout_purchase_check(lines, start + dt.timedelta(weeks=39), start + dt.timedelta(weeks=52)).collect()
+    actual = sum(r["customers"] * r["actual_mean"] for r in out)
+    expected = sum(r["customers"] * r["expected_mean"] for r in out)
+    assert sum(r["customers"] for r in out) > 2000
+    assert expected == pytest.approx(actual, rel=0.2)
