@@ -9,6 +9,7 @@ from lifelens.operators import feed as feed_ops
 from lifelens.plans import rfm as rfm_plan
 from lifelens.schema import LINE_COLUMNS, SHEET_2010
 from lifelens.sources.sinks import write_table
+from lifelens.sources.store import SnapshotTable
 from lifelens.sources.tables import invoice_lines, line_feed
 
 FEED_COLUMNS = ["feed_seq", "received_at", "action", "line_id", *LINE_COLUMNS]
@@ -28,10 +29,20 @@ def run_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.rejected_records(line_feed(spark, data_dir))
 
 
-def run_line_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed lines with the validated feed merged in."""
+def run_line_feed_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """The landed lines with the validated feed merged in.
+
+    With `table_path` the merge goes through a snapshot table there: the
+    first run lands the lines, every run commits a new snapshot atomically,
+    and replaying records already applied leaves the lines unchanged.
+    """
     lines = invoice_lines(spark, data_dir).select(*LANDED_COLUMNS)
     valid = feed_ops.valid_records(line_feed(spark, data_dir))
+    if table_path is not None:
+        table = SnapshotTable(spark, table_path)
+        table.initialize(lines)
+        table.apply(valid)
+        return table.read().select(*LANDED_COLUMNS)
     return feed_ops.current_lines(feed_ops.merge_changes(lines, valid)).select(*LANDED_COLUMNS)
 
 
@@ -41,9 +52,16 @@ def rfm_after_feed(merged: DataFrame, as_of: str = rfm_plan.RFM_AS_OF_LATER, she
     return rfm_plan.rfm(kept, as_of)
 
 
-def run_rfm_after_feed(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Refreshed RFM segments after the feed merge, optionally written as a table."""
-    out = rfm_after_feed(run_line_feed_upsert(spark, data_dir))
+def run_rfm_after_feed(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, lines_table_path: str | None = None
+) -> DataFrame:
+    """Refreshed RFM segments after the feed merge, optionally written as a table.
+
+    With `lines_table_path` the feed is merged into that snapshot table first
+    (see `run_line_feed_upsert`), so each run refreshes the segments right
+    after its merge.
+    """
+    out = rfm_after_feed(run_line_feed_upsert(spark, data_dir, lines_table_path))
     if table_path is not None:
         write_table(out, table_path)
     return out

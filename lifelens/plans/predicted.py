@@ -155,16 +155,26 @@ def run_lifetime_summary_repeat(
     return repeat_purchase_summary(predictive_lines(invoice_lines(spark, data_dir, sheet)), as_of)
 
 
-def run_bgnbd_fit(spark: SparkSession, data_dir: str, penalizer: float = 0.001) -> DataFrame:
-    """Fitted BG/NBD parameters r, alpha, a, b."""
+def run_bgnbd_fit(
+    spark: SparkSession, data_dir: str, penalizer: float = 0.001, params_path: str | None = None
+) -> DataFrame:
+    """Fitted BG/NBD parameters r, alpha, a, b; stored at `params_path` for later scoring when given."""
     params, _ = fit_bgnbd(materialize(run_lifetime_summary(spark, data_dir)), penalizer=penalizer)
-    return purchase_params_frame(spark, params)
+    out = purchase_params_frame(spark, params)
+    if params_path is not None:
+        save_params(out, params_path)
+    return out
 
 
-def run_gamma_gamma_fit(spark: SparkSession, data_dir: str, penalizer: float = 0.01) -> DataFrame:
-    """Fitted Gamma-Gamma parameters p, q, v."""
+def run_gamma_gamma_fit(
+    spark: SparkSession, data_dir: str, penalizer: float = 0.01, params_path: str | None = None
+) -> DataFrame:
+    """Fitted Gamma-Gamma parameters p, q, v; stored at `params_path` for later scoring when given."""
     params, _ = fit_gamma_gamma(materialize(run_lifetime_summary(spark, data_dir)), penalizer=penalizer)
-    return spend_params_frame(spark, params)
+    out = spend_params_frame(spark, params)
+    if params_path is not None:
+        save_params(out, params_path)
+    return out
 
 
 def run_expected_purchases(spark: SparkSession, data_dir: str, params: M.PurchaseParams = M.PurchaseParams()) -> DataFrame:
@@ -228,8 +238,14 @@ def run_clv_scoring(
     spend: M.SpendParams = M.SpendParams(),
     months: int = 3,
     discount_rate: float = 0.01,
+    purchase_params_path: str | None = None,
+    spend_params_path: str | None = None,
 ) -> DataFrame:
-    """Score summary customers with stored parameters."""
+    """Score summary customers with given parameters, or with parameters stored by the fit jobs."""
+    if purchase_params_path is not None:
+        purchase = load_purchase_params(spark, purchase_params_path)
+    if spend_params_path is not None:
+        spend = load_spend_params(spark, spend_params_path)
     return score(run_lifetime_summary(spark, data_dir), purchase, spend, months=months, discount_rate=discount_rate)
 
 

@@ -11,8 +11,18 @@ from lifelens.sources import workbooks as wb
 from lifelens.sources.tables import invoice_lines, workbooks
 
 
-def run_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every readable workbook file decoded into typed lines, one row per sheet data row."""
+def run_workbook_ingest(
+    spark: SparkSession, data_dir: str, landed_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Every readable workbook file decoded into typed lines, one row per sheet data row.
+
+    With `landed_path` and `quarantine_path` the files are decoded once and
+    both tables are written (replacing earlier runs); the landed lines are
+    then read back from their table.
+    """
+    if landed_path is not None and quarantine_path is not None:
+        wb.land_workbooks(workbooks(spark, data_dir), landed_path, quarantine_path)
+        return spark.read.parquet(landed_path)
     return wb.workbook_lines(workbooks(spark, data_dir))
 
 

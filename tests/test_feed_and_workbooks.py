@@ -215,3 +215,31 @@ def test_landing_workbooks_replaces_earlier_output(spark, scratch_dir):
         wb.land_workbooks(files, lines_path, rejects_path)
     assert spark.read.parquet(lines_path).count() == 1
     assert spark.read.parquet(rejects_path).count() == 0
+
+
+def test_csv_export_round_trip(spark, scratch_dir):
+    from lifelens.plans import rfm
+
+    rows = [r + ("Year 2009-2010",) for r in [
+        (1, "100001", "S1", "mug", 2.0, dt.datetime(2010, 11, 1, 10), 5.0, 1, "UK"),
+        (2, "100002", "S1", "mug", 1.0, dt.datetime(2010, 12, 9, 20), 7.0, 2, "UK"),
+        (3, "100003", "S1", "mug", 3.0, dt.datetime(2010, 10, 1, 12), 4.0, 3, "UK"),
+        (4, "100004", "S1", "mug", 1.0, dt.datetime(2010, 9, 1, 8), 1.0, 4, "UK"),
+    ]]
+    lines = spark.createDataFrame(rows, LANDED_SCHEMA)
+    path = os.path.join(scratch_dir, "rfm_csv")
+    out = rfm.rfm(lines, "2010-12-11 00:00:00", csv_path=path)
+    back = spark.read.option("header", True).schema(out.schema).csv(path)
+    assert back.columns == ["customer_id", "recency", "frequency", "monetary", "segment"]
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, out.collect()))
+
+
+def test_feed_merge_through_snapshot_table_replays_as_no_op(spark, data_root, scratch_dir):
+    from lifelens.plans import feed
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    table = os.path.join(scratch_dir, "lines")
+    first = sorted(map(tuple, feed.run_line_feed_upsert(spark, data_dir, table).collect()))
+    again = sorted(map(tuple, feed.run_line_feed_upsert(spark, data_dir, table).collect()))
+    direct = sorted(map(tuple, feed.run_line_feed_upsert(spark, data_dir).collect()))
+    assert first == again == direct

@@ -56,6 +56,8 @@ CASES = {
     "line_feed_upsert": (feed.run_line_feed_upsert, feed.LINE_FEED_UPSERT_SQL),
     "rfm_after_feed": (feed.run_rfm_after_feed, feed.RFM_AFTER_FEED_SQL),
     "feed_stream_daily_sales": (feed_streams.run_feed_stream_daily_sales, feed_streams.FEED_STREAM_DAILY_SALES_SQL),
+    "rfm_segment_revenue_share": (rfm.run_rfm_segment_revenue_share, rfm.RFM_SEGMENT_REVENUE_SHARE_SQL),
+    "cltv_tier_changes": (historical.run_cltv_tier_changes, historical.CLTV_TIER_CHANGES_SQL),
 }
 
 
