@@ -24,7 +24,7 @@ MONEY_TYPE = "decimal(18,8)"
 def as_timestamp_ntz(value: str | dt.datetime | dt.date) -> Column:
     """A `timestamp_ntz` literal from text or a Python datetime."""
     if isinstance(value, dt.datetime):
-        text = value.strftime("%Y-%m-%d %H:%M:%S")
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     elif isinstance(value, dt.date):
         text = value.strftime("%Y-%m-%d 00:00:00")
     else:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifelens.functions.expressions import as_timestamp_ntz
 from lifelens.plans import rfm as rfm_plan
 from lifelens.schema import LINE_COLUMNS, SHEET_2009, SHEET_2010
 from lifelens.sources.tables import invoice_lines
@@ -28,6 +29,40 @@ def sheet_union_dedup(lines: DataFrame, sheets: tuple[str, str] = (SHEET_2009, S
     )
 
 
+def overlap_window(lines: DataFrame, sheets: tuple[str, str] = (SHEET_2009, SHEET_2010)):
+    """(start, end) of the invoice dates covered by both sheets, or None when they do not overlap."""
+    span = (
+        lines.where(F.col("sheet").isin(*sheets))
+        .groupBy("sheet")
+        .agg(F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi"))
+        .collect()
+    )
+    if len(span) < 2:
+        return None
+    lo = max(r["lo"] for r in span)
+    hi = min(r["hi"] for r in span)
+    return (lo, hi) if lo is not None and hi is not None and lo <= hi else None
+
+
+def weighted_union(lines: DataFrame, sheets: tuple[str, str] = (SHEET_2009, SHEET_2010)) -> DataFrame:
+    """The two sheets as lines with a `copies` weight, equal in every aggregate to `sheet_union_dedup`.
+
+    A content can sit in both sheets only if its invoice_date lies in the
+    window both sheets cover, so only lines in that window are grouped by
+    content; every other line keeps weight 1 and is never shuffled by content.
+    """
+    window = overlap_window(lines, sheets)
+    both = lines.where(F.col("sheet").isin(*sheets))
+    if window is None:
+        return both.select(*LINE_COLUMNS, F.lit(1).cast("long").alias("copies"))
+    lo, hi = window
+    inside = F.col("invoice_date").between(as_timestamp_ntz(lo), as_timestamp_ntz(hi))
+    outside = both.where(~inside | F.col("invoice_date").isNull()).select(
+        *LINE_COLUMNS, F.lit(1).cast("long").alias("copies")
+    )
+    return outside.unionByName(sheet_union_dedup(both.where(inside), sheets))
+
+
 def run_sheet_union_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sheets combined, overlap counted once."""
     return sheet_union_dedup(invoice_lines(spark, data_dir))
@@ -35,7 +70,7 @@ def run_sheet_union_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_rfm_segments_all_years(spark: SparkSession, data_dir: str, as_of: str = rfm_plan.RFM_AS_OF_LATER) -> DataFrame:
     """RFM segments over both sheets combined."""
-    combined = run_sheet_union_dedup(spark, data_dir)
+    combined = weighted_union(invoice_lines(spark, data_dir))
     return rfm_plan.rfm(combined, as_of, weight="copies")
 
 
