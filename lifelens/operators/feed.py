@@ -59,25 +59,32 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def _not_number(c: Column) -> Column:
-    return c.isNull() | ~F.trim(c).rlike(NUMBER_RE)
-
-
 def with_feed_checks(raw: DataFrame) -> DataFrame:
-    """Add the normalised action, typed payload and the first failing check (`reason`, null if valid)."""
-    action = F.lower(F.trim(F.col("action")))
-    is_upsert = action == "upsert"
+    """Add the normalised action, typed payload and the first failing check (`reason`, null if valid).
+
+    Every field is parsed once in a first projection; the checks and the
+    typed payload then read those columns, so no parse runs twice per row.
+    """
     cust = F.trim(F.col("customer_id"))
-    cust_empty = F.col("customer_id").isNull() | (cust == "")
-    cust_ok = cust_empty | cust.rlike(CUSTOMER_RE)
-    when_time = parse_feed_time(F.col("invoice_date"))
+    parsed = raw.select(
+        "*",
+        F.lower(F.trim(F.col("action"))).alias("_action"),
+        parse_feed_time(F.col("invoice_date")).alias("_time"),
+        F.trim(F.col("quantity")).alias("_quantity"),
+        F.trim(F.col("price")).alias("_price"),
+        cust.alias("_cust"),
+    )
+    action = F.col("_action")
+    is_upsert = action == "upsert"
+    cust_empty = F.col("_cust").isNull() | (F.col("_cust") == "")
+    cust_ok = cust_empty | F.col("_cust").rlike(CUSTOMER_RE)
     reason = (
         F.when(action.isNull() | ~action.isin("upsert", "delete"), F.lit("action"))
         .when(is_upsert & _blank(F.col("invoice")), F.lit("invoice"))
         .when(is_upsert & _blank(F.col("stock_code")), F.lit("stock_code"))
-        .when(is_upsert & _not_number(F.col("quantity")), F.lit("quantity"))
-        .when(is_upsert & _not_number(F.col("price")), F.lit("price"))
-        .when(is_upsert & when_time.isNull(), F.lit("invoice_date"))
+        .when(is_upsert & ~F.coalesce(F.col("_quantity").rlike(NUMBER_RE), F.lit(False)), F.lit("quantity"))
+        .when(is_upsert & ~F.coalesce(F.col("_price").rlike(NUMBER_RE), F.lit(False)), F.lit("price"))
+        .when(is_upsert & F.col("_time").isNull(), F.lit("invoice_date"))
         .when(is_upsert & ~cust_ok, F.lit("customer_id"))
     )
 
@@ -85,7 +92,7 @@ def with_feed_checks(raw: DataFrame) -> DataFrame:
         # A delete carries no payload.
         return F.when(is_upsert, c)
 
-    return raw.select(
+    return parsed.select(
         "feed_seq",
         "received_at",
         action.alias("action"),
@@ -93,10 +100,10 @@ def with_feed_checks(raw: DataFrame) -> DataFrame:
         keep(F.col("invoice")).alias("invoice"),
         keep(F.col("stock_code")).alias("stock_code"),
         keep(F.col("description")).alias("description"),
-        keep(F.trim(F.col("quantity")).try_cast("double")).alias("quantity"),
-        keep(when_time).alias("invoice_date"),
-        keep(F.trim(F.col("price")).try_cast("double")).alias("price"),
-        keep(F.when(~cust_empty, F.regexp_extract(cust, CUSTOMER_RE, 1).try_cast("long"))).alias("customer_id"),
+        keep(F.col("_quantity").try_cast("double")).alias("quantity"),
+        keep(F.col("_time")).alias("invoice_date"),
+        keep(F.col("_price").try_cast("double")).alias("price"),
+        keep(F.when(~cust_empty, F.regexp_extract(F.col("_cust"), CUSTOMER_RE, 1).try_cast("long"))).alias("customer_id"),
         keep(F.col("country")).alias("country"),
         reason.alias("reason"),
     )
