@@ -139,11 +139,14 @@ def _convert(column: str, kind: str, raw: str | None):
 
 def _sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, dict]]:
     header: dict[int, str] = {}
+    previous = 0
     with zf.open(part) as fh:
         for _, row in ET.iterparse(fh, events=("end",)):
             if row.tag != f"{MAIN_NS}row":
                 continue
-            number = int(row.get("r"))
+            # The row index is optional in the format; without it a row follows the previous one.
+            number = int(row.get("r")) if row.get("r") else previous + 1
+            previous = number
             cells: dict[int, tuple[str, str | None]] = {}
             for pos, c in enumerate(row.iter(f"{MAIN_NS}c"), start=1):
                 ref = c.get("r")
@@ -183,7 +186,18 @@ def decode_workbook(file_name: str, content: bytes) -> tuple[list[dict], str | N
             for number, values in _sheet_rows(zf, part, strings):
                 rows.append({"file_name": file_name, "sheet": sheet, "row_number": number, **values})
         return rows, None
-    except (zipfile.BadZipFile, WorkbookError, ET.ParseError, KeyError, EOFError, OSError, ValueError, IndexError) as exc:
+    except (
+        zipfile.BadZipFile,
+        WorkbookError,
+        ET.ParseError,
+        KeyError,
+        EOFError,
+        OSError,
+        ValueError,
+        IndexError,
+        TypeError,
+        AttributeError,
+    ) as exc:
         return [], f"{type(exc).__name__}: {exc}"
 
 
