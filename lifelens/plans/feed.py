@@ -67,7 +67,7 @@ def run_rfm_after_feed(
     return out
 
 
-# -- reference SQL (DuckDB) over the views invoice_lines and line_feed ---------
+# -- the same results as DuckDB SQL over the views invoice_lines and line_feed, for tests --
 
 _CHECKED_SQL = r"""
 WITH d AS (

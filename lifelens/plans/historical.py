@@ -153,7 +153,7 @@ def run_segment_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.join(tiers, "customer_id").groupBy("segment", "tier").agg(F.count("*").alias("customers"))
 
 
-# -- reference SQL (DuckDB) over the view invoice_lines ----------------------
+# -- the same results as DuckDB SQL over the view invoice_lines, for tests --
 
 _CUSTOMER_TOTALS_SQL = """
 SELECT customer_id, count(DISTINCT invoice) AS total_transaction, sum(quantity) AS total_unit,

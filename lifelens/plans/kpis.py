@@ -149,7 +149,7 @@ def run_approx_rfm_segments(spark: SparkSession, data_dir: str, sheet: str = SHE
     return approx_rfm(invoice_lines(spark, data_dir, sheet), rfm_plan.RFM_AS_OF)
 
 
-# -- reference SQL (DuckDB) over the view invoice_lines ----------------------
+# -- the same results as DuckDB SQL over the view invoice_lines, for tests --
 
 MONTHLY_KPIS_SQL = """
 WITH d AS (

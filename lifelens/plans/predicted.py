@@ -294,7 +294,7 @@ def run_top_customers_by_expected_profit(spark: SparkSession, data_dir: str, k:
     return top_k(run_predicted_cltv(spark, data_dir), "expected_average_profit", "customer_id", k)
 
 
-# -- reference SQL (DuckDB) over the view invoice_lines ----------------------
+# -- the same results as DuckDB SQL over the view invoice_lines, for tests --
 
 
 def _summary_sql() -> str:

@@ -93,7 +93,7 @@ def run_outlier_limits(spark: SparkSession, data_dir: str, sheet: str = SHEET_20
     return cleaning.outlier_limits(kept, ["quantity", "price"])
 
 
-# -- reference SQL (DuckDB) over the view invoice_lines ----------------------
+# -- the same results as DuckDB SQL over the view invoice_lines, for tests --
 
 _COMPLETE = """invoice IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL
   AND quantity IS NOT NULL AND NOT isnan(quantity) AND invoice_date IS NOT NULL

@@ -209,7 +209,7 @@ def run_rfm_segment_changes(spark: SparkSession, data_dir: str, table_path: str
     return segment_changes(before, after, table_path=table_path)
 
 
-# -- reference SQL (DuckDB) over the view invoice_lines ----------------------
+# -- the same results as DuckDB SQL over the view invoice_lines, for tests --
 
 CLEAN_RFM_LINES_SQL = """
 SELECT line_id, invoice, stock_code, description, quantity, invoice_date, price,

@@ -74,7 +74,7 @@ def run_rfm_segments_all_years(spark: SparkSession, data_dir: str, as_of: str =
     return rfm_plan.rfm(combined, as_of, weight="copies")
 
 
-# -- reference SQL (DuckDB) over the view invoice_lines ----------------------
+# -- the same results as DuckDB SQL over the view invoice_lines, for tests --
 
 SHEET_UNION_DEDUP_SQL = """
 SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,

@@ -199,7 +199,7 @@ def run_feed_stream_daily_sales(
     return daily_sales_table(spark, out)
 
 
-# -- reference SQL (DuckDB) over the view line_feed -----------------------------
+# -- the same results as DuckDB SQL over the view line_feed, for tests --
 
 
 def _daily_sales_sql() -> str:

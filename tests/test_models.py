@@ -49,10 +49,10 @@ def test_purchase_count_probabilities(spark):
     probs = M.purchase_count_probabilities(M.PurchaseParams(), F.col("T"), 6)
     row = df.select(*[p.alias(f"p{k}") for k, p in enumerate(probs)]).first()
     assert [round(v, 6) for v in row[:3]] == [0.573786, 0.199395, 0.08543]
-    reference = _numpy_count_probabilities(M.PurchaseParams(), 39.0, 3000)
-    assert list(row) == pytest.approx(reference[:7], abs=1e-12)
-    assert sum(reference) == pytest.approx(1.0, abs=1e-6)
-    mean = sum(k * p for k, p in enumerate(reference))
+    brute = _numpy_count_probabilities(M.PurchaseParams(), 39.0, 3000)
+    assert list(row) == pytest.approx(brute[:7], abs=1e-12)
+    assert sum(brute) == pytest.approx(1.0, abs=1e-6)
+    mean = sum(k * p for k, p in enumerate(brute))
     new_customer = df.select(M.expected_purchases(39, M.PurchaseParams(), "0", "0.0", "0.0")).first()[0]
     assert mean == pytest.approx(1.196723, abs=1e-5)
     assert new_customer == pytest.approx(mean, abs=1e-5)

@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as that SQL run by DuckDB on the same tables."""
+"""Each job with an equivalent DuckDB query gives the same rows as that query on the same tables."""
 
 import math
 import os
@@ -90,7 +90,7 @@ def data_dir(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, name):
+def test_job_matches_duckdb_sql(spark, data_dir, name):
     job, sql = CASES[name]
     got = job(spark, data_dir).toPandas()
     con = duckdb.connect()
