@@ -16,6 +16,7 @@ from lifelens.functions.segments import rfm_code, segment_of
 from lifelens.operators.cleaning import clean_lines
 from lifelens.plans import rfm as rfm_plan
 from lifelens.schema import SHEET_2009, SHEET_2010
+from lifelens.session import materialize
 from lifelens.sources.tables import invoice_lines
 
 SPEND_LEVELS = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
@@ -105,17 +106,18 @@ def approx_rfm(lines: DataFrame, as_of: str, *, accuracy: int = 10_000) -> DataF
     customers = rfm_plan.rfm_metrics(clean_lines(lines, "rfm"), as_of).where(F.col("monetary") > 0)
     key = F.col("frequency") * F.lit(10**12) + F.col("customer_id")
     levels = [0.2, 0.4, 0.6, 0.8]
+    customers = materialize(customers)
+    # One aggregate of two sketches; its single row of edges becomes literals.
     edges = customers.agg(
         F.percentile_approx("recency", levels, accuracy).alias("r_edges"),
         F.percentile_approx(key, levels, accuracy).alias("f_edges"),
-    )
-    joined = customers.crossJoin(F.broadcast(edges))
+    ).first()
     r_bin = F.lit(1)
     f_bin = F.lit(1)
-    for i in range(4):
-        r_bin = r_bin + F.when(F.col("recency") > F.col("r_edges")[i], 1).otherwise(0)
-        f_bin = f_bin + F.when(key > F.col("f_edges")[i], 1).otherwise(0)
-    scored = joined.withColumn("RFM_SCORE", rfm_code(F.lit(6) - r_bin, f_bin))
+    for r_edge, f_edge in zip(edges["r_edges"], edges["f_edges"]):
+        r_bin = r_bin + F.when(F.col("recency") > F.lit(r_edge), 1).otherwise(0)
+        f_bin = f_bin + F.when(key > F.lit(f_edge), 1).otherwise(0)
+    scored = customers.withColumn("RFM_SCORE", rfm_code(F.lit(6) - r_bin, f_bin))
     return scored.select("customer_id", "recency", "frequency", "monetary", segment_of(F.col("RFM_SCORE")).alias("segment"))
 
 

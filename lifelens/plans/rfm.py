@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lifelens.functions.expressions import as_timestamp_ntz, elapsed_days, money_sum, to_money
 from lifelens.functions.segments import rfm_code, segment_of
@@ -308,14 +309,15 @@ def segment_revenue_share(segments: DataFrame) -> DataFrame:
     per = segments.groupBy("segment").agg(
         F.count("*").alias("customers"), F.sum(F.col("monetary").cast("decimal(28,8)")).alias("revenue")
     )
-    totals = per.agg(F.sum("customers").alias("all_customers"), F.sum("revenue").alias("all_revenue"))
-    # One-row totals joined to at most ten segment rows.
-    return per.crossJoin(F.broadcast(totals)).select(
+    # The shares divide by totals over all segments: a window over the at most
+    # ten segment rows, never over customers.
+    everything = Window.partitionBy()
+    return per.select(
         "segment",
         "customers",
         F.col("revenue").cast("double").alias("revenue"),
-        (F.col("customers") / F.col("all_customers")).alias("customer_share"),
-        (F.col("revenue").cast("double") / F.col("all_revenue").cast("double")).alias("revenue_share"),
+        (F.col("customers") / F.sum("customers").over(everything)).alias("customer_share"),
+        (F.col("revenue").cast("double") / F.sum("revenue").over(everything).cast("double")).alias("revenue_share"),
     )
 
 

@@ -84,9 +84,13 @@ def _same(a, b):
     return True
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request, data_root):
+    # "odd" is the small copy of the tables with nulls, repeated rows and repeated keys.
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is not there")
+    return path
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
