@@ -22,6 +22,7 @@ the calendar span rather than the customer count.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -371,4 +372,11 @@ def fit_gamma_gamma(
     finally:
         release(data)
     p, q, v = np.exp(result.params)
+    if q <= 1.0:
+        warnings.warn(
+            f"fitted q = {q:.4g} <= 1: the population mean spend p·v/(q−1) is undefined and expected "
+            "spend per purchase is pulled away from the customer's own mean; consider scaling spend "
+            "by its mean before fitting",
+            stacklevel=2,
+        )
     return SpendParams(float(p), float(q), float(v)), result

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifelens.functions.expressions import is_present, money_sum
-from lifelens.operators.quantiles import exact_percentiles
+from lifelens.operators.quantiles import exact_percentiles_by
 
 
 def table_shape(lines: DataFrame, by: str = "sheet") -> DataFrame:
@@ -28,28 +28,38 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """count, mean, sample deviation, min, interpolated quartiles and max of numeric columns."""
+    """count, mean, sample deviation, min, interpolated quartiles and max of numeric columns.
+
+    Each column is taken as double over its non-null, non-NaN values.  One
+    aggregate gives the moments of all columns; one stacked histogram job
+    gives the quartiles.
+    """
     spark = df.sparkSession
     dtypes = dict(df.dtypes)
+    aggs = []
+    for name in columns:
+        v = F.when(is_present(name, dtypes[name]), F.col(name).cast("double"))
+        aggs += [
+            F.count(v).alias(f"{name}__count"),
+            F.avg(v).alias(f"{name}__mean"),
+            F.stddev_samp(v).alias(f"{name}__std"),
+            F.min(v).alias(f"{name}__min"),
+            F.max(v).alias(f"{name}__max"),
+        ]
+    stats = df.agg(*aggs).first()
+    present = [name for name in columns if stats[f"{name}__count"] > 0]
+    quartiles = exact_percentiles_by(df, present, [0.25, 0.5, 0.75]) if present else {}
     rows = []
     for name in columns:
-        if dtypes[name] in ("double", "float"):
-            values = df.select(F.col(name).alias("v")).where(is_present("v", "double"))
-        else:
-            values = df.where(F.col(name).isNotNull()).select(F.col(name).cast("double").alias("v"))
-        stats = values.agg(
-            F.count("*").alias("count"),
-            F.avg("v").alias("mean"),
-            F.stddev_samp("v").alias("std"),
-            F.min("v").alias("min"),
-            F.max("v").alias("max"),
-        ).first()
-        if stats["count"] == 0:
+        count = stats[f"{name}__count"]
+        if count == 0:
             rows.append((name, 0, None, None, None, None, None, None, None))
             continue
-        p25, p50, p75 = exact_percentiles(values, "v", [0.25, 0.5, 0.75])
-        std = stats["std"] if stats["count"] > 1 else None
-        rows.append((name, stats["count"], stats["mean"], std, stats["min"], p25, p50, p75, stats["max"]))
+        p25, p50, p75 = quartiles[name]
+        std = stats[f"{name}__std"] if count > 1 else None
+        rows.append(
+            (name, count, stats[f"{name}__mean"], std, stats[f"{name}__min"], p25, p50, p75, stats[f"{name}__max"])
+        )
     return spark.createDataFrame(
         rows,
         "column string, count bigint, mean double, std double, min double, "

@@ -217,9 +217,13 @@ def exact_percentiles_by(df: DataFrame, columns: Sequence[str], levels: Sequence
     a column with more distinct values than the histogram bound falls back to
     `exact_percentiles`.
     """
+    dtypes = dict(df.dtypes)
     stacked = None
     for name in columns:
-        part = df.select(F.lit(name).alias("_column"), F.col(name).cast("double").alias("_value"))
+        # Percentiles are over present values only: nulls, and NaN in floating columns, are left out.
+        value = F.col(name).cast("double")
+        keep = value.isNotNull() & ~F.isnan(value) if dtypes[name] in ("double", "float") else value.isNotNull()
+        part = df.where(keep).select(F.lit(name).alias("_column"), value.alias("_value"))
         stacked = part if stacked is None else stacked.unionByName(part)
     hist = (
         stacked.groupBy("_column", "_value").count().orderBy("_column", "_value")
@@ -235,7 +239,8 @@ def exact_percentiles_by(df: DataFrame, columns: Sequence[str], levels: Sequence
         if n == 0:
             raise ValueError(f"no values in {name} to take percentiles of")
         if len(hist) > HISTOGRAM_MAX_VALUES * len(columns) or len(values) > HISTOGRAM_MAX_VALUES:
-            out[name] = exact_percentiles(df.select(name), name, levels, strategy="range")
+            present = df.select(F.col(name).cast("double").alias(name)).where(F.col(name).isNotNull() & ~F.isnan(name))
+            out[name] = exact_percentiles(present, name, levels, strategy="range")
         else:
             out[name] = _levels_at(values, n, levels)
     return out
