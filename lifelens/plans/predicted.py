@@ -499,3 +499,58 @@ def run_holdout_purchase_check(
     end = dt.datetime.strptime(holdout_end, "%Y-%m-%d %H:%M:%S")
     start = end - dt.timedelta(weeks=holdout_weeks)
     return holdout_purchase_check(invoice_lines(spark, data_dir, sheet), start, end)
+
+
+def holdout_spend_check(
+    lines: DataFrame,
+    calibration_end: str | dt.datetime,
+    holdout_end: str | dt.datetime,
+    *,
+    penalizer: float = 0.01,
+) -> DataFrame:
+    """Fit Gamma-Gamma on the lines before `calibration_end` and compare it with spend afterwards.
+
+    The calibration summary holds customers with at least one repeat purchase
+    (papers' summary).  For each calibration repeat count x, over the
+    customers who bought again in [calibration_end, holdout_end): customers,
+    their mean actual value per holdout invoice and the mean expected spend
+    per purchase of the fitted model.
+    """
+    from lifelens.functions.expressions import as_timestamp_ntz, to_money
+    from lifelens.operators.cleaning import clean_lines
+
+    cal_end, hold_end = as_timestamp_ntz(calibration_end), as_timestamp_ntz(holdout_end)
+    clean = clean_lines(lines, "predictive").select("customer_id", "invoice", "invoice_date", "total_price")
+    calibration = repeat_purchase_summary(clean.where(F.col("invoice_date") < cal_end), calibration_end)
+    repeaters = materialize(calibration.where((F.col("frequency") > 0) & (F.col("monetary") > 0)))
+    params, _ = fit_gamma_gamma(repeaters, penalizer=penalizer)
+    actual = (
+        clean.where((F.col("invoice_date") >= cal_end) & (F.col("invoice_date") < hold_end))
+        .groupBy("customer_id")
+        .agg(
+            (F.sum(to_money(F.col("total_price"))).cast("double") / F.count_distinct("invoice")).alias("actual")
+        )
+    )
+    expected = repeaters.select(
+        "customer_id",
+        "frequency",
+        M.expected_average_profit(params, F.col("frequency"), F.col("monetary")).alias("expected"),
+    )
+    return expected.join(actual, "customer_id").groupBy("frequency").agg(
+        F.count("*").alias("customers"),
+        F.avg("actual").alias("actual_mean_spend"),
+        F.avg("expected").alias("expected_mean_spend"),
+    )
+
+
+def run_holdout_spend_check(
+    spark: SparkSession,
+    data_dir: str,
+    sheet: str = SHEET_2010,
+    holdout_end: str = HOLDOUT_END,
+    holdout_weeks: int = HOLDOUT_WEEKS,
+) -> DataFrame:
+    """Spend forecast against the last `holdout_weeks` weeks of the later sheet."""
+    end = dt.datetime.strptime(holdout_end, "%Y-%m-%d %H:%M:%S")
+    start = end - dt.timedelta(weeks=holdout_weeks)
+    return holdout_spend_check(invoice_lines(spark, data_dir, sheet), start, end)

@@ -199,3 +199,29 @@ def test_holdout_check_on_data_where_the_model_holds(spark):
     expected = sum(r["customers"] * r["expected_mean"] for r in out)
     assert sum(r["customers"] for r in out) > 2000
     assert expected == pytest.approx(actual, rel=0.2)
+
+
+def test_holdout_spend_check_on_data_where_the_model_holds(spark):
+    import datetime as dt
+
+    from lifelens.plans.predicted import holdout_spend_check
+    from lifelens.schema import LANDED_SCHEMA
+
+    # Seeded customers whose invoice values follow the spend model, two to eight invoices each.
+    rng = np.random.default_rng(8)
+    start = dt.datetime(2011, 1, 1)
+    rows, line = [], 0
+    nu = rng.gamma(4.0, 1.0 / 30.0, 1500)
+    for c in range(1500):
+        for k in range(int(rng.integers(2, 9))):
+            line += 1
+            when = start + dt.timedelta(days=float(rng.uniform(0, 364)))
+            value = float(rng.gamma(3.0, 1.0 / nu[c]))
+            rows.append((line, f"{700000 + line}", "S", "item", 1.0, when, round(value, 2), c + 1, "UK", "Year 2010-2011"))
+    lines = spark.createDataFrame(rows, LANDED_SCHEMA)
+    out = holdout_spend_check(lines, start + dt.timedelta(weeks=39), start + dt.timedelta(weeks=52), penalizer=0.0).collect()
+    n = sum(r["customers"] for r in out)
+    actual = sum(r["customers"] * r["actual_mean_spend"] for r in out) / n
+    expected = sum(r["customers"] * r["expected_mean_spend"] for r in out) / n
+    assert n > 500
+    assert expected == pytest.approx(actual, rel=0.15)
