@@ -22,16 +22,22 @@ the calendar span rather than the customer count.
 from __future__ import annotations
 
 import math
+import sys
 import warnings
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifelens.functions.models import PurchaseParams, SpendParams
 from lifelens.session import materialize, release
 
+# The task functions of this module run in Python workers; ship them by value
+# so that workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 START = 0.1
 LOG_BOUNDS = (-30.0, 15.0)
 

@@ -19,15 +19,21 @@ import datetime as dt
 import io
 import math
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifelens.schema import LINE_COLUMNS, WORKBOOK_LINE_SCHEMA
 
+# The task functions of this module run in Python workers; ship them by value
+# so that workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
