@@ -158,7 +158,7 @@ def merge_changes(lines: DataFrame, valid: DataFrame) -> DataFrame:
     """
     base = with_versions(lines)
     # The change set feeds the count, the join and the semi- and anti-joins: compute it once.
-    changes = materialize(latest_changes(valid))
+    changes = materialize(latest_changes(valid), reliable=False)
     small, is_small = maybe_broadcast(changes)
     joined = base.alias("b").join(small.alias("c"), F.col("b.line_id") == F.col("c.line_id"), "left")
     newer = F.col("c.line_id").isNotNull() & (

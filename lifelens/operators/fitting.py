@@ -160,6 +160,21 @@ def validate_purchase_summary(summary: DataFrame, x: str = "frequency", tx: str
         raise SummaryValidationError("; ".join(problems))
 
 
+def _check_purchase_histogram(per_x) -> None:
+    problems = []
+    bad_x = sum(r["n"] for r in per_x if r["x"] is None or r["x"] < 0 or float(r["x"]) != int(r["x"]))
+    bad_tx = sum(r["bad_tx"] for r in per_x)
+    zero = sum(r["nonzero_tx"] for r in per_x if r["x"] == 0)
+    if bad_x:
+        problems.append(f"{bad_x} rows with a frequency that is not an integer >= 0")
+    if bad_tx:
+        problems.append(f"{bad_tx} rows without 0 <= recency <= T")
+    if zero:
+        problems.append(f"{zero} rows with frequency 0 and recency != 0")
+    if problems:
+        raise SummaryValidationError("; ".join(problems))
+
+
 def _bgnbd_partial_sums(r: float, alpha: float, a: float, b: float):
     """Task function: per-partition sums of ln(A1 + A2), its gradient and Hessian over (r, α, a, b)."""
 
@@ -225,20 +240,28 @@ def fit_bgnbd(
 
     Times are divided by max(T) while fitting; α is scaled back afterwards.
     """
-    validate_purchase_summary(summary, x, tx, T)
-    compressed = materialize(
-        summary.groupBy(F.col(x).alias("x"), F.col(tx).cast("double").alias("tx"), F.col(T).cast("double").alias("T"))
-        .agg(F.count("*").alias("n"))
-    )
+    triples = summary.groupBy(
+        F.col(x).alias("x"), F.col(tx).cast("double").alias("tx"), F.col(T).cast("double").alias("T")
+    ).agg(F.count("*").alias("n"))
+    compressed = materialize(triples, reliable=False)
     try:
-        stats = compressed.agg(F.sum("n").alias("n"), F.max("T").alias("tmax")).first()
-        n_total, t_max = int(stats["n"]), float(stats["tmax"])
+        # One pass over the compressed table gives the histogram of x, max(T) and
+        # the input checks; its size is the number of distinct x values.
+        per_x = compressed.groupBy("x").agg(
+            F.sum("n").alias("n"),
+            F.max("T").alias("tmax"),
+            F.sum(F.when(F.col("tx").isNull() | F.col("T").isNull() | F.isnan("tx") | F.isnan("T")
+                         | (F.col("tx") < 0) | (F.col("tx") > F.col("T")), F.col("n")).otherwise(0)).alias("bad_tx"),
+            F.sum(F.when(F.col("tx") != 0, F.col("n")).otherwise(0)).alias("nonzero_tx"),
+        ).collect()
+        _check_purchase_histogram(per_x)
+        n_total = int(sum(r_["n"] for r_ in per_x))
         if n_total == 0:
             raise SummaryValidationError("empty customer summary")
+        t_max = float(max(r_["tmax"] for r_ in per_x))
         scale = 1.0 / t_max if t_max > 0 else 1.0
-        hist = compressed.groupBy("x").agg(F.sum("n").alias("n")).collect()
-        xs = np.array([float(r_["x"]) for r_ in hist])
-        ns = np.array([float(r_["n"]) for r_ in hist])
+        xs = np.array([float(r_["x"]) for r_ in per_x])
+        ns = np.array([float(r_["n"]) for r_ in per_x])
         scaled = compressed.select(
             F.col("x").cast("double").alias("x"), (F.col("tx") * scale).alias("tx"), (F.col("T") * scale).alias("T"), "n"
         )
@@ -331,18 +354,32 @@ def fit_gamma_gamma(
     max_iter: int = 200,
 ) -> tuple[SpendParams, FitResult]:
     """Fit p, q, v by minimising −mean(ln L) + penalizer·(p² + q² + v²)."""
-    validate_spend_summary(summary, x, m)
-    data = materialize(summary.select(F.col(x).cast("double").alias("x"), F.col(m).cast("double").alias("m")))
+    data = materialize(
+        summary.select(F.col(x).cast("double").alias("x"), F.col(m).cast("double").alias("m")), reliable=False
+    )
     try:
-        fixed = data.agg(
+        # One pass gives the histogram of x, the parameter-free sums and the input checks.
+        per_x = data.groupBy("x").agg(
             F.count("*").alias("n"),
-            F.sum(F.col("x") * F.log("m")).alias("xlm"),
-            F.sum(F.log("m")).alias("lm"),
-        ).first()
-        n_total = int(fixed["n"])
-        hist = data.groupBy("x").agg(F.count("*").alias("n")).collect()
-        xs = np.array([float(r_["x"]) for r_ in hist])
-        ns = np.array([float(r_["n"]) for r_ in hist])
+            F.sum(F.when(F.col("m") > 0, F.col("x") * F.log("m"))).alias("xlm"),
+            F.sum(F.when(F.col("m") > 0, F.log("m"))).alias("lm"),
+            F.count_if(F.col("m").isNull() | F.isnan("m") | (F.col("m") <= 0)).alias("bad_m"),
+        ).collect()
+        bad_x = sum(r_["n"] for r_ in per_x if r_["x"] is None or r_["x"] <= 0)
+        bad_m = sum(r_["bad_m"] for r_ in per_x)
+        problems = []
+        if bad_x:
+            problems.append(f"{bad_x} rows with frequency <= 0")
+        if bad_m:
+            problems.append(f"{bad_m} rows with monetary <= 0")
+        if problems:
+            raise SummaryValidationError("; ".join(problems))
+        n_total = int(sum(r_["n"] for r_ in per_x))
+        if n_total == 0:
+            raise SummaryValidationError("empty customer summary")
+        fixed = {"xlm": float(sum(r_["xlm"] for r_ in per_x)), "lm": float(sum(r_["lm"] for r_ in per_x))}
+        xs = np.array([float(r_["x"]) for r_ in per_x])
+        ns = np.array([float(r_["n"]) for r_ in per_x])
 
         def evaluate(theta: np.ndarray):
             p, q, v = (float(t) for t in np.exp(theta))

@@ -93,7 +93,7 @@ def score(
         M.expected_average_profit(spend, F.col(x), F.col(m)).alias("expected_average_profit"),
         *[M.expected_purchases(t, purchase, x, tx, T).alias(c) for t, c in zip(M.month_horizons(months), monthly)],
     )
-    scored = materialize(series)
+    scored = materialize(series, reliable=False)
     scored = scored.withColumn(
         "clv", M.discount_monthly(F.col("expected_average_profit"), [F.col(c) for c in monthly], discount_rate)
     ).drop(*monthly)

@@ -25,15 +25,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a table that several jobs will read.
-
-    With a checkpoint folder the table is written there reliably, so a lost
-    executor costs no recomputation of the whole plan; otherwise it is
-    persisted to memory and disk.
+def materialize(df: DataFrame, *, reliable: bool = True) -> DataFrame:
+    """Keep a table that several jobs will read.
+
+    With `reliable` and a checkpoint folder, the table is written there and
+    its lineage cut, so a lost executor costs no recomputation of the whole
+    plan.  Otherwise it is persisted to memory and disk; use that for small
+    tables whose own lineage is short (for example one projection of a
+    checkpointed table), where rebuilding a lost block is cheap.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark) is not None:
+    if reliable and checkpoint_dir(spark) is not None:
         return df.checkpoint(eager=True)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
