@@ -141,26 +141,8 @@ def _to_log_space(p: np.ndarray, grad_p: np.ndarray, hess_p: np.ndarray):
 # -- BG/NBD --------------------------------------------------------------------
 
 
-def validate_purchase_summary(summary: DataFrame, x: str = "frequency", tx: str = "recency", T: str = "T") -> None:
-    """Fail unless every x is an integer ≥ 0, 0 ≤ tx ≤ T, and tx = 0 when x = 0."""
-    xc, txc, tc = F.col(x), F.col(tx), F.col(T)
-    bad = summary.agg(
-        F.count_if(xc.isNull() | (xc < 0) | (xc.cast("double") != F.floor(xc.cast("double")))).alias("x"),
-        F.count_if(txc.isNull() | tc.isNull() | F.isnan(txc) | F.isnan(tc) | (txc < 0) | (txc > tc)).alias("tx"),
-        F.count_if((xc == 0) & (txc != 0)).alias("zero"),
-    ).first()
-    problems = []
-    if bad["x"]:
-        problems.append(f"{bad['x']} rows with a frequency that is not an integer >= 0")
-    if bad["tx"]:
-        problems.append(f"{bad['tx']} rows without 0 <= recency <= T")
-    if bad["zero"]:
-        problems.append(f"{bad['zero']} rows with frequency 0 and recency != 0")
-    if problems:
-        raise SummaryValidationError("; ".join(problems))
-
-
 def _check_purchase_histogram(per_x) -> None:
+    """Fail unless every x is an integer >= 0, 0 <= tx <= T, and tx = 0 when x = 0."""
     problems = []
     bad_x = sum(r["n"] for r in per_x if r["x"] is None or r["x"] < 0 or float(r["x"]) != int(r["x"]))
     bad_tx = sum(r["bad_tx"] for r in per_x)
@@ -309,22 +291,6 @@ def fit_bgnbd(
 # -- Gamma-Gamma -------------------------------------------------------------
 
 
-def validate_spend_summary(summary: DataFrame, x: str = "frequency", m: str = "monetary") -> None:
-    """Fail unless every x > 0 and every m > 0."""
-    xc, mc = F.col(x), F.col(m)
-    bad = summary.agg(
-        F.count_if(xc.isNull() | (xc <= 0)).alias("x"),
-        F.count_if(mc.isNull() | F.isnan(mc) | (mc <= 0)).alias("m"),
-    ).first()
-    problems = []
-    if bad["x"]:
-        problems.append(f"{bad['x']} rows with frequency <= 0")
-    if bad["m"]:
-        problems.append(f"{bad['m']} rows with monetary <= 0")
-    if problems:
-        raise SummaryValidationError("; ".join(problems))
-
-
 def _spend_partial_sums(v: float):
     """Task function: per-partition sums of ln(xm+v), x·ln(xm+v), 1/(xm+v), x/(xm+v) and their squares' terms."""
 

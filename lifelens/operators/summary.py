@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifelens.functions.expressions import as_timestamp_ntz, elapsed_days, money_sum, to_money
+from lifelens.functions.expressions import as_timestamp_ntz, elapsed_days, to_money
 
 
 def lifetime_summary(lines: DataFrame, as_of: str | dt.datetime, *, min_frequency: int = 2) -> DataFrame:
@@ -68,5 +68,3 @@ def repeat_purchase_summary(lines: DataFrame, as_of: str | dt.datetime) -> DataF
         .alias("monetary"),
     )
 
-
-__all__ = ["lifetime_summary", "repeat_purchase_summary", "money_sum"]

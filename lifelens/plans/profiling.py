@@ -7,7 +7,6 @@ landed tables and returns the job's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lifelens.operators import cleaning, profiling
 from lifelens.schema import LINE_COLUMNS, SHEET_2009, SHEET_2010

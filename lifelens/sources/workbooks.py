@@ -28,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifelens.schema import LINE_COLUMNS, WORKBOOK_LINE_SCHEMA
+from lifelens.schema import WORKBOOK_LINE_SCHEMA
 
 # The task functions of this module run in Python workers; ship them by value
 # so that workers need not have the package installed.
