@@ -173,10 +173,16 @@ def exact_percentiles(
         return sorted(out)
 
     work = df if tiebreak else df.select(column)
-    if not tiebreak and strategy == "range":
+    got = None
+    if not tiebreak and strategy in ("auto", "histogram"):
+        got = _histogram_stats(work, column, positions)
+        if got is None and strategy == "histogram":
+            raise ValueError(f"more than {HISTOGRAM_MAX_VALUES} distinct values in {column}")
+    if got is None and not tiebreak:
+        # Range passes on (value, row id): a value held by many rows is spread over many tasks.
         work = work.withColumn("_tb", F.monotonically_increasing_id())
         keys = [column, "_tb"]
-    n, found = order_statistics(work, keys, positions, strategy=strategy)
+    n, found = got if got is not None else order_statistics(work, keys, positions, strategy="range")
     out = []
     for q in levels:
         p = q * (n - 1)
@@ -229,6 +235,13 @@ def exact_percentiles_by(df: DataFrame, columns: Sequence[str], levels: Sequence
         stacked.groupBy("_column", "_value").count().orderBy("_column", "_value")
         .limit(HISTOGRAM_MAX_VALUES * len(columns) + 1).collect()
     )
+    def present(name: str) -> DataFrame:
+        return df.select(F.col(name).cast("double").alias(name)).where(F.col(name).isNotNull() & ~F.isnan(name))
+
+    if len(hist) > HISTOGRAM_MAX_VALUES * len(columns):
+        # The joint histogram is too large and was cut short: take each column on its own,
+        # which uses its own histogram when small enough and range passes otherwise.
+        return {name: exact_percentiles(present(name), name, levels) for name in columns}
     per: dict[str, list[tuple[float, int]]] = {name: [] for name in columns}
     for row in hist:
         per[row["_column"]].append((row["_value"], row["count"]))
@@ -238,9 +251,8 @@ def exact_percentiles_by(df: DataFrame, columns: Sequence[str], levels: Sequence
         n = sum(c for _, c in values)
         if n == 0:
             raise ValueError(f"no values in {name} to take percentiles of")
-        if len(hist) > HISTOGRAM_MAX_VALUES * len(columns) or len(values) > HISTOGRAM_MAX_VALUES:
-            present = df.select(F.col(name).cast("double").alias(name)).where(F.col(name).isNotNull() & ~F.isnan(name))
-            out[name] = exact_percentiles(present, name, levels, strategy="range")
+        if len(values) > HISTOGRAM_MAX_VALUES:
+            out[name] = exact_percentiles(present(name), name, levels, strategy="range")
         else:
             out[name] = _levels_at(values, n, levels)
     return out

@@ -179,3 +179,19 @@ def test_outlier_capping(spark):
     capped = cleaning.cap_outliers(df, {"x": (limits["lower"], limits["upper"])})
     assert capped.agg(F.max("x")).first()[0] == 247.0
     assert capped.count() == 101
+
+
+def test_percentiles_fall_back_to_range_passes(spark, monkeypatch):
+    import numpy as np
+
+    from lifelens.operators import quantiles
+
+    values = [float(v) for v in np.random.default_rng(4).integers(0, 50, 300)]
+    df = spark.createDataFrame([(v, v * 2.0) for v in values], "a double, b double")
+    want = {name: [float(np.quantile(np.array(col), q)) for q in (0.01, 0.5, 0.99)] for name, col in (("a", values), ("b", [v * 2 for v in values]))}
+    monkeypatch.setattr(quantiles, "HISTOGRAM_MAX_VALUES", 5)
+    got = quantiles.exact_percentiles_by(df, ["a", "b"], [0.01, 0.5, 0.99])
+    for name in ("a", "b"):
+        assert got[name] == pytest.approx(want[name])
+    col = quantiles.value_bins(df.withColumn("customer_id", F.monotonically_increasing_id()), "a", 5)
+    assert df.select(col.alias("bin")).distinct().count() == 5
