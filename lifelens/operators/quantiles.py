@@ -137,6 +137,11 @@ def order_statistics(
             return got
         if strategy == "histogram":
             raise ValueError(f"more than {HISTOGRAM_MAX_VALUES} distinct values in {keys[0]}")
+        # Too many distinct values for a histogram: range passes on (value, row id),
+        # so that a value held by many rows is spread over many tasks.
+        with_id = df.select(keys[0]).withColumn("_tb", F.monotonically_increasing_id())
+        n, found = _range_stats(with_id, [keys[0], "_tb"], positions_fn, num_partitions)
+        return n, {pos: key[:1] for pos, key in found.items()}
     return _range_stats(df, keys, positions_fn, num_partitions)
 
 

@@ -195,3 +195,11 @@ def test_percentiles_fall_back_to_range_passes(spark, monkeypatch):
         assert got[name] == pytest.approx(want[name])
     col = quantiles.value_bins(df.withColumn("customer_id", F.monotonically_increasing_id()), "a", 5)
     assert df.select(col.alias("bin")).distinct().count() == 5
+
+
+def test_value_bins_without_tiebreak_fall_back_to_range_passes(spark, monkeypatch):
+    from lifelens.operators import quantiles
+
+    values = list(range(1, 8))
+    monkeypatch.setattr(quantiles, "HISTOGRAM_MAX_VALUES", 3)
+    assert _bins(spark, values, 5) == [1, 1, 2, 3, 4, 5, 5]
