@@ -22,7 +22,7 @@ from lifelens.operators.cleaning import clean_lines
 from lifelens.operators.quantiles import position_bins, value_bins
 from lifelens.schema import SHEET_2009, SHEET_2010
 from lifelens.session import materialize, run_concurrently
-from lifelens.sources.sinks import write_csv, write_table
+from lifelens.sources.sinks import write_csv, write_dated
 from lifelens.sources.tables import invoice_lines
 
 RFM_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "segment"]
@@ -148,8 +148,7 @@ def segment_changes(before: DataFrame, after: DataFrame, *, table_path: str | No
     )
     out = joined.groupBy("segment_before", "segment_after").agg(F.count("*").alias("customers"))
     if table_path is not None:
-        dated = out.withColumn("report_date", F.current_date())
-        write_table(dated, table_path, mode="append", partition_by=["report_date"])
+        write_dated(out.withColumn("report_date", F.current_date()), table_path)
     return out
 
 

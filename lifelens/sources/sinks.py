@@ -21,3 +21,16 @@ def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_dated(df: DataFrame, path: str, date_column: str = "report_date") -> None:
+    """Write a report into one partition per date, replacing only the dates present in `df`.
+
+    Rerunning a report on the same day replaces that day's rows; earlier days stay.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(date_column)
+        .parquet(path)
+    )

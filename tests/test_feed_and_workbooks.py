@@ -243,3 +243,16 @@ def test_feed_merge_through_snapshot_table_replays_as_no_op(spark, data_root, sc
     again = sorted(map(tuple, feed.run_line_feed_upsert(spark, data_dir, table).collect()))
     direct = sorted(map(tuple, feed.run_line_feed_upsert(spark, data_dir).collect()))
     assert first == again == direct
+
+
+def test_dated_report_rerun_replaces_the_day(spark, scratch_dir):
+    from lifelens.sources.sinks import write_dated
+
+    path = os.path.join(scratch_dir, "report")
+    day1 = spark.createDataFrame([("a", 1, dt.date(2011, 12, 1))], "segment string, customers long, report_date date")
+    day2 = spark.createDataFrame([("a", 2, dt.date(2011, 12, 2))], "segment string, customers long, report_date date")
+    write_dated(day1, path)
+    write_dated(day2, path)
+    write_dated(day2, path)
+    rows = sorted((r["report_date"], r["customers"]) for r in spark.read.parquet(path).collect())
+    assert rows == [(dt.date(2011, 12, 1), 1), (dt.date(2011, 12, 2), 2)]
