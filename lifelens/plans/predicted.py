@@ -1,11 +1,12 @@
 """Predicted customer lifetime value from BG/NBD and Gamma-Gamma models.
 
-Plan: one scan of the sheet with pushed-down cleaning filters, the exact
-percentile job for the capping limits, one shuffle by customer into a
-materialised summary, the two fits (one small aggregate per optimiser
-iteration, the summary stays on the executors), then a single projection
-that scores every customer with generated column expressions, and the
-quartile edges of clv from the distributed order-statistic job.
+Plan: one scan of the sheet with pushed-down cleaning filters, one stacked
+histogram job for the capping limits, one shuffle by customer into a
+checkpointed summary, the two fits side by side (one short Spark job per
+optimiser iteration; the summary stays on the executors), then one
+projection that scores every customer (each expected-purchase series is
+evaluated once per horizon), and the quartile edges of clv from the
+distributed order-statistic job.
 """
 
 from __future__ import annotations
