@@ -94,41 +94,61 @@ class FitResult:
     converged: bool
 
 
-def _newton(evaluate, theta0: np.ndarray, *, max_iter: int = 200, gtol: float = 1e-9) -> FitResult:
-    """Minimise f over θ with damped Newton steps; `evaluate(θ)` returns (f, grad, hess)."""
+# Damping strengths tried side by side in one evaluation job, relative to the current one.
+DAMPING_TRIALS = (1e-2, 1.0, 1e2, 1e4)
+
+
+def _newton(evaluate_many, theta0: np.ndarray, *, max_iter: int = 200, gtol: float = 1e-9) -> FitResult:
+    """Minimise f over θ with damped Newton (Levenberg-Marquardt) steps.
+
+    `evaluate_many(thetas)` returns (f, grad, hess) for each θ in one pass over
+    the data, so each iteration tries several damping strengths in a single
+    Spark job and keeps the best step.
+    """
     lo, hi = LOG_BOUNDS
     theta = np.clip(np.array(theta0, dtype=float), lo, hi)
-    f, g, h = evaluate(theta)
+    ((f, g, h),) = evaluate_many([theta])
     lam = 1e-3
     it = 0
-    for it in range(1, max_iter + 1):
+
+    def free_gradient(theta, g):
         free = ~(((theta <= lo) & (g > 0)) | ((theta >= hi) & (g < 0)))
-        if np.max(np.abs(g[free]), initial=0.0) < gtol:
-            return FitResult(theta, f, float(np.max(np.abs(g[free]), initial=0.0)), it, True)
+        return free, float(np.max(np.abs(g[free]), initial=0.0))
+
+    for it in range(1, max_iter + 1):
+        free, gn = free_gradient(theta, g)
+        if gn < gtol:
+            return FitResult(theta, f, gn, it, True)
         accepted = False
-        for _ in range(40):
-            step = np.zeros_like(theta)
-            hf = h[np.ix_(free, free)] + lam * np.eye(int(free.sum()))
-            try:
-                step[free] = -np.linalg.solve(hf, g[free])
-            except np.linalg.LinAlgError:
-                lam *= 10
-                continue
-            trial = np.clip(theta + step, lo, hi)
-            ft, gt, ht = evaluate(trial)
-            if np.isfinite(ft) and ft <= f:
-                improvement = f - ft
-                theta, f, g, h = trial, ft, gt, ht
-                lam = max(lam / 10, 1e-12)
-                accepted = True
-                break
-            lam *= 10
-        if not accepted or (accepted and improvement < 1e-15 * max(1.0, abs(f))):
-            free = ~(((theta <= lo) & (g > 0)) | ((theta >= hi) & (g < 0)))
-            gn = float(np.max(np.abs(g[free]), initial=0.0))
+        for _ in range(8):
+            trials = []
+            for factor in DAMPING_TRIALS:
+                step = np.zeros_like(theta)
+                hf = h[np.ix_(free, free)] + lam * factor * np.eye(int(free.sum()))
+                try:
+                    step[free] = -np.linalg.solve(hf, g[free])
+                except np.linalg.LinAlgError:
+                    continue
+                trials.append((lam * factor, np.clip(theta + step, lo, hi)))
+            if trials:
+                results = evaluate_many([t for _, t in trials])
+                best = min(
+                    (k for k in range(len(trials)) if np.isfinite(results[k][0])),
+                    key=lambda k: results[k][0],
+                    default=None,
+                )
+                if best is not None and results[best][0] <= f:
+                    improvement = f - results[best][0]
+                    theta = trials[best][1]
+                    f, g, h = results[best]
+                    lam = max(trials[best][0] / 10, 1e-12)
+                    accepted = True
+                    break
+            lam *= 1e6
+        if not accepted or improvement < 1e-15 * max(1.0, abs(f)):
+            _, gn = free_gradient(theta, g)
             return FitResult(theta, f, gn, it, gn < 1e-6)
-    free = ~(((theta <= lo) & (g > 0)) | ((theta >= hi) & (g < 0)))
-    gn = float(np.max(np.abs(g[free]), initial=0.0))
+    _, gn = free_gradient(theta, g)
     return FitResult(theta, f, gn, it, gn < 1e-6)
 
 
@@ -157,53 +177,67 @@ def _check_purchase_histogram(per_x) -> None:
         raise SummaryValidationError("; ".join(problems))
 
 
-def _bgnbd_partial_sums(r: float, alpha: float, a: float, b: float):
-    """Task function: per-partition sums of ln(A1 + A2), its gradient and Hessian over (r, α, a, b)."""
+def _bgnbd_partial_sums(param_sets: list[tuple[float, float, float, float]]):
+    """Task function: per-partition sums of ln(A1 + A2), its gradient and Hessian over (r, α, a, b),
+    for each parameter set."""
 
     def run(batches):
         import numpy as np
         import pyarrow as pa
 
-        total = np.zeros(1 + 4 + len(HESS_KEYS))
+        width = 1 + 4 + len(HESS_KEYS)
+        totals = np.zeros((len(param_sets), width))
         for batch in batches:
             x = batch.column("x").to_numpy(zero_copy_only=False).astype(float)
             tx = batch.column("tx").to_numpy(zero_copy_only=False).astype(float)
             T = batch.column("T").to_numpy(zero_copy_only=False).astype(float)
             n = batch.column("n").to_numpy(zero_copy_only=False).astype(float)
-            rx = r + x
-            l1 = np.log(alpha + T)
-            l2 = np.log(alpha + tx)
-            has = x > 0
-            bx = np.where(has, b + x - 1, 1.0)
-            u1 = -rx * l1
-            u2 = np.where(has, math.log(a) - np.log(bx) - rx * l2, -np.inf)
-            lse = np.logaddexp(u1, u2)
-            w1 = np.exp(u1 - lse)
-            w2 = np.where(has, np.exp(u2 - lse), 0.0)
-            inv1 = 1.0 / (alpha + T)
-            inv2 = 1.0 / (alpha + tx)
-            ibx = np.where(has, 1.0 / bx, 0.0)
-            zero = np.zeros_like(x)
-            d1 = [-l1, -rx * inv1, zero, zero]
-            d2 = [-l2, -rx * inv2, np.full_like(x, 1.0 / a), -ibx]
-            dd1 = {(0, 1): -inv1, (1, 1): rx * inv1 * inv1}
-            dd2 = {(0, 1): -inv2, (1, 1): rx * inv2 * inv2, (2, 2): np.full_like(x, -1.0 / (a * a)), (3, 3): ibx * ibx}
-            grad = [w1 * d1[i] + w2 * d2[i] for i in range(4)]
-            total[0] += np.dot(n, lse)
-            for i in range(4):
-                total[1 + i] += np.dot(n, grad[i])
-            for k, (i, j) in enumerate(HESS_KEYS):
-                s1 = d1[i] * d1[j] + dd1.get((i, j), 0.0)
-                s2 = d2[i] * d2[j] + dd2.get((i, j), 0.0)
-                total[5 + k] += np.dot(n, w1 * s1 + w2 * s2 - grad[i] * grad[j])
-        yield pa.RecordBatch.from_pylist([{"sums": total.tolist()}])
+            for set_index, (r, alpha, a, b) in enumerate(param_sets):
+                totals[set_index] += _bgnbd_batch_sums(x, tx, T, n, r, alpha, a, b)
+        yield pa.RecordBatch.from_pylist([{"sums": totals.ravel().tolist()}])
 
     return run
 
 
-def _sum_partials(df: DataFrame, fn) -> np.ndarray:
+def _bgnbd_batch_sums(x, tx, T, n, r, alpha, a, b):
+    """Sums of ln(A1 + A2), its gradient and Hessian over one batch for one parameter set."""
+    import numpy as np
+
+    rx = r + x
+    l1 = np.log(alpha + T)
+    l2 = np.log(alpha + tx)
+    has = x > 0
+    bx = np.where(has, b + x - 1, 1.0)
+    u1 = -rx * l1
+    u2 = np.where(has, math.log(a) - np.log(bx) - rx * l2, -np.inf)
+    lse = np.logaddexp(u1, u2)
+    w1 = np.exp(u1 - lse)
+    w2 = np.where(has, np.exp(u2 - lse), 0.0)
+    inv1 = 1.0 / (alpha + T)
+    inv2 = 1.0 / (alpha + tx)
+    ibx = np.where(has, 1.0 / bx, 0.0)
+    zero = np.zeros_like(x)
+    d1 = [-l1, -rx * inv1, zero, zero]
+    d2 = [-l2, -rx * inv2, np.full_like(x, 1.0 / a), -ibx]
+    dd1 = {(0, 1): -inv1, (1, 1): rx * inv1 * inv1}
+    dd2 = {(0, 1): -inv2, (1, 1): rx * inv2 * inv2, (2, 2): np.full_like(x, -1.0 / (a * a)), (3, 3): ibx * ibx}
+    grad = [w1 * d1[i] + w2 * d2[i] for i in range(4)]
+    total = np.zeros(1 + 4 + len(HESS_KEYS))
+    total[0] = np.dot(n, lse)
+    for i in range(4):
+        total[1 + i] = np.dot(n, grad[i])
+    for k, (i, j) in enumerate(HESS_KEYS):
+        s1 = d1[i] * d1[j] + dd1.get((i, j), 0.0)
+        s2 = d2[i] * d2[j] + dd2.get((i, j), 0.0)
+        total[5 + k] = np.dot(n, w1 * s1 + w2 * s2 - grad[i] * grad[j])
+    return total
+
+
+def _sum_partials(df: DataFrame, fn, sets: int) -> np.ndarray:
+    """Add up the per-partition sums of a task function; one row of sums per parameter set."""
     rows = df.mapInArrow(fn, "sums array<double>").collect()
-    return np.sum(np.array([r["sums"] for r in rows], dtype=float), axis=0)
+    total = np.sum(np.array([r["sums"] for r in rows], dtype=float), axis=0)
+    return total.reshape(sets, -1)
 
 
 HESS_KEYS = [(i, j) for i in range(4) for j in range(i, 4)]
@@ -248,9 +282,14 @@ def fit_bgnbd(
             F.col("x").cast("double").alias("x"), (F.col("tx") * scale).alias("tx"), (F.col("T") * scale).alias("T"), "n"
         )
 
-        def evaluate(theta: np.ndarray):
-            r, alpha, a, b = (float(v) for v in np.exp(theta))
-            vals = [float(v) for v in _sum_partials(scaled, _bgnbd_partial_sums(r, alpha, a, b))]
+        def evaluate_many(thetas: list[np.ndarray]):
+            sets = [tuple(float(v) for v in np.exp(theta)) for theta in thetas]
+            sums = _sum_partials(scaled, _bgnbd_partial_sums(sets), len(sets))
+            return [evaluate(params, row) for params, row in zip(sets, sums)]
+
+        def evaluate(params, row):
+            r, alpha, a, b = params
+            vals = [float(v) for v in row]
             ll = vals[0]
             gp = np.array(vals[1:5])
             hp = np.zeros((4, 4))
@@ -281,7 +320,7 @@ def fit_bgnbd(
             g, h = _to_log_space(p, grad_p, hess_p)
             return f, g, h
 
-        result = _newton(evaluate, np.log(np.full(4, START)), max_iter=max_iter)
+        result = _newton(evaluate_many, np.log(np.full(4, START)), max_iter=max_iter)
     finally:
         release(compressed)
     r, alpha, a, b = np.exp(result.params)
@@ -291,22 +330,24 @@ def fit_bgnbd(
 # -- Gamma-Gamma -------------------------------------------------------------
 
 
-def _spend_partial_sums(v: float):
-    """Task function: per-partition sums of ln(xm+v), x·ln(xm+v), 1/(xm+v), x/(xm+v) and their squares' terms."""
+def _spend_partial_sums(vs: list[float]):
+    """Task function: per-partition sums of ln(xm+v), x·ln(xm+v), 1/(xm+v), x/(xm+v), 1/(xm+v)² and
+    x/(xm+v)², for each value of v."""
 
     def run(batches):
         import numpy as np
         import pyarrow as pa
 
-        total = np.zeros(6)
+        totals = np.zeros((len(vs), 6))
         for batch in batches:
             x = batch.column("x").to_numpy(zero_copy_only=False).astype(float)
             m = batch.column("m").to_numpy(zero_copy_only=False).astype(float)
-            s = x * m + v
-            ls = np.log(s)
-            inv = 1.0 / s
-            total += [ls.sum(), (x * ls).sum(), inv.sum(), (x * inv).sum(), (inv * inv).sum(), (x * inv * inv).sum()]
-        yield pa.RecordBatch.from_pylist([{"sums": total.tolist()}])
+            for k, v in enumerate(vs):
+                s = x * m + v
+                ls = np.log(s)
+                inv = 1.0 / s
+                totals[k] += [ls.sum(), (x * ls).sum(), inv.sum(), (x * inv).sum(), (inv * inv).sum(), (x * inv * inv).sum()]
+        yield pa.RecordBatch.from_pylist([{"sums": totals.ravel().tolist()}])
 
     return run
 
@@ -347,9 +388,14 @@ def fit_gamma_gamma(
         xs = np.array([float(r_["x"]) for r_ in per_x])
         ns = np.array([float(r_["n"]) for r_ in per_x])
 
-        def evaluate(theta: np.ndarray):
-            p, q, v = (float(t) for t in np.exp(theta))
-            s0, s1, d0, d1, e0, e1 = (float(t) for t in _sum_partials(data, _spend_partial_sums(v)))
+        def evaluate_many(thetas: list[np.ndarray]):
+            sets = [tuple(float(t) for t in np.exp(theta)) for theta in thetas]
+            sums = _sum_partials(data, _spend_partial_sums([v for _, _, v in sets]), len(sets))
+            return [evaluate(params, row) for params, row in zip(sets, sums)]
+
+        def evaluate(params, row):
+            p, q, v = params
+            s0, s1, d0, d1, e0, e1 = (float(t) for t in row)
             px = p * xs
             ll = float(np.sum(ns * (_lgamma(px + q) - _lgamma(px) - math.lgamma(q) + px * np.log(xs))))
             ll += n_total * q * math.log(v) + p * fixed["xlm"] - fixed["lm"] - p * s1 - q * s0
@@ -377,7 +423,7 @@ def fit_gamma_gamma(
             g, h = _to_log_space(par, grad_p, hess_p)
             return f, g, h
 
-        result = _newton(evaluate, np.log(np.full(3, START)), max_iter=max_iter)
+        result = _newton(evaluate_many, np.log(np.full(3, START)), max_iter=max_iter)
     finally:
         release(data)
     p, q, v = np.exp(result.params)
