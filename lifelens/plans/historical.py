@@ -22,7 +22,7 @@ from lifelens.operators.profiling import top_k
 from lifelens.operators.quantiles import value_bins
 from lifelens.plans import rfm as rfm_plan
 from lifelens.schema import SHEET_2009
-from lifelens.session import materialize
+from lifelens.session import materialize, run_concurrently
 from lifelens.sources.tables import invoice_lines
 
 TIER_LABELS = ["D", "C", "B", "A"]
@@ -148,8 +148,10 @@ def run_bottom_customers_by_cltv(spark: SparkSession, data_dir: str, k: int = 5)
 
 def run_segment_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per (RFM segment, historical value tier) pair."""
-    segments = rfm_plan.run_rfm_segments(spark, data_dir)
-    tiers = run_historical_cltv(spark, data_dir).select("customer_id", F.col("segment").alias("tier"))
+    segments, valued = run_concurrently(
+        lambda: rfm_plan.run_rfm_segments(spark, data_dir), lambda: run_historical_cltv(spark, data_dir)
+    )
+    tiers = valued.select("customer_id", F.col("segment").alias("tier"))
     return segments.join(tiers, "customer_id").groupBy("segment", "tier").agg(F.count("*").alias("customers"))
 
 
@@ -223,8 +225,11 @@ def run_cltv_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movements of customers between historical value tiers from the earlier yearly sheet to the later one."""
     from lifelens.schema import SHEET_2010
 
-    before = run_historical_cltv(spark, data_dir, SHEET_2009).select("customer_id", F.col("segment").alias("tier_before"))
-    after = run_historical_cltv(spark, data_dir, SHEET_2010).select("customer_id", F.col("segment").alias("tier_after"))
+    first, second = run_concurrently(
+        lambda: run_historical_cltv(spark, data_dir, SHEET_2009), lambda: run_historical_cltv(spark, data_dir, SHEET_2010)
+    )
+    before = first.select("customer_id", F.col("segment").alias("tier_before"))
+    after = second.select("customer_id", F.col("segment").alias("tier_after"))
     joined = before.join(after, "customer_id", "full")
     return joined.groupBy("tier_before", "tier_after").agg(F.count("*").alias("customers"))
 

@@ -204,8 +204,10 @@ def run_rfm_score_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_rfm_segment_changes(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Movements between segments from the earlier yearly run to the later one."""
-    before = run_rfm_segments(spark, data_dir, SHEET_2009, RFM_AS_OF)
-    after = run_rfm_segments(spark, data_dir, SHEET_2010, RFM_AS_OF_LATER)
+    before, after = run_concurrently(
+        lambda: run_rfm_segments(spark, data_dir, SHEET_2009, RFM_AS_OF),
+        lambda: run_rfm_segments(spark, data_dir, SHEET_2010, RFM_AS_OF_LATER),
+    )
     return segment_changes(before, after, table_path=table_path)
 
 
