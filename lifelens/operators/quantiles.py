@@ -68,14 +68,27 @@ def _histogram_stats(df: DataFrame, key: str, positions_fn: Callable[[int], list
     return n, found
 
 
+def range_partitions(df: DataFrame) -> int:
+    """Range partitions for a table: its estimated size over the advisory partition size,
+    between 1 and the session's shuffle partitions (no job is run for the estimate)."""
+    spark = df.sparkSession
+    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    target = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    target_bytes = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(target))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return cap
+    return max(1, min(cap, -(-size // max(target_bytes, 1))))
+
+
 def _range_stats(
     df: DataFrame,
     keys: Sequence[str],
     positions_fn: Callable[[int], list[int]],
     num_partitions: int | None,
 ):
-    spark = df.sparkSession
-    parts = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    parts = num_partitions or range_partitions(df.select(*keys))
     ranked = (
         df.select(*keys)
         .repartitionByRange(parts, *keys)
