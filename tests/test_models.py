@@ -225,3 +225,22 @@ def test_holdout_spend_check_on_data_where_the_model_holds(spark):
     expected = sum(r["customers"] * r["expected_mean_spend"] for r in out) / n
     assert n > 500
     assert expected == pytest.approx(actual, rel=0.15)
+
+
+def test_stored_parameters_round_trip_into_scoring(spark, data_root, scratch_dir):
+    import os
+
+    from lifelens.plans import predicted
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    purchase_path, spend_path = os.path.join(scratch_dir, "purchase"), os.path.join(scratch_dir, "spend")
+    fitted = predicted.run_bgnbd_fit(spark, data_dir, params_path=purchase_path).first()
+    predicted.run_gamma_gamma_fit(spark, data_dir, params_path=spend_path)
+    loaded = predicted.load_purchase_params(spark, purchase_path)
+    assert (loaded.r, loaded.alpha, loaded.a, loaded.b) == (fitted["r"], fitted["alpha"], fitted["a"], fitted["b"])
+    spend = predicted.load_spend_params(spark, spend_path)
+    from_paths = predicted.run_clv_scoring(
+        spark, data_dir, purchase_params_path=purchase_path, spend_params_path=spend_path
+    ).orderBy("customer_id")
+    direct = predicted.run_clv_scoring(spark, data_dir, purchase=loaded, spend=spend).orderBy("customer_id")
+    assert [tuple(r) for r in from_paths.collect()] == [tuple(r) for r in direct.collect()]
