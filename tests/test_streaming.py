@@ -61,3 +61,7 @@ def test_daily_sales_match_the_batch_answer(spark, data_root, scratch_dir):
     )
     want = {(r["d"], r["country"]): (round(r["revenue"], 6), r["lines"]) for r in expected.collect()}
     assert got == want
+    upserts = feed_ops.valid_records(feed).where(F.col("action") == "upsert")
+    late_expected = sorted(r["feed_seq"] for r in upserts.where(~fs.on_time("3 days")).collect())
+    late_got = sorted(r["feed_seq"] for r in spark.read.parquet(late).collect())
+    assert late_got == late_expected
