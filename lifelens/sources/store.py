@@ -2,17 +2,20 @@
 
 Layout under the table folder:
 
-    v=<n>/          Parquet files of snapshot n
-    _commit_<n>     empty marker written after snapshot n is complete
+    v=<n>-<attempt>/   Parquet files written by one attempt at snapshot n
+    _commit_<n>        marker naming the attempt folder of snapshot n
 
 Readers take the highest committed snapshot, so a merge that stops half-way
-is invisible; rerunning it rewrites the unfinished snapshot and commits it.
+is invisible.  A rerun writes a fresh attempt folder and commits that one;
+nothing already on disk is overwritten or removed.
 File-system calls go through Hadoop's FileSystem API, so the folder may be on
 any cluster file system.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lifelens.operators import feed as feed_ops
@@ -42,7 +45,16 @@ class SnapshotTable:
         return v[-1] if v else None
 
     def _snapshot_path(self, version: int) -> str:
-        return f"{self.path}/v={version}"
+        marker = self._Path(f"{self.path}/_commit_{version}")
+        stream = self._fs.open(marker)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            folder = reader.readLine()
+        finally:
+            stream.close()
+        return f"{self.path}/{folder}"
 
     def read_versioned(self, version: int | None = None) -> DataFrame:
         version = self.current_version() if version is None else version
@@ -55,8 +67,14 @@ class SnapshotTable:
         return feed_ops.current_lines(self.read_versioned(version))
 
     def _commit(self, df: DataFrame, version: int) -> int:
-        df.write.mode("overwrite").parquet(self._snapshot_path(version))
-        self._fs.create(self._Path(f"{self.path}/_commit_{version}"), True).close()
+        folder = f"v={version}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        # Creating the marker fails if another writer committed this version first.
+        out = self._fs.create(self._Path(f"{self.path}/_commit_{version}"), False)
+        try:
+            out.write(bytearray(folder.encode("utf-8")))
+        finally:
+            out.close()
         return version
 
     def initialize(self, lines: DataFrame) -> int:
