@@ -2,10 +2,10 @@
 
 Both jobs read the feed folder as a file stream, validate records with the
 same expressions as the batch jobs, and write through `foreachBatch` into
-one sub-folder per micro-batch (``batch_id=<n>``) in overwrite mode.  A batch
-that is replayed after a stop rewrites its own folder, and the streaming
-state is restored to the previous commit, so every record lands exactly
-once.
+one committed folder per micro-batch (`sources.store.BatchFolders`).  A batch
+replayed after a stop finds its commit marker and writes nothing, or, if it
+never committed, writes a fresh folder; the streaming state is restored to
+the previous commit, so every record lands exactly once.
 
 * `ingest_feed` lands each distinct valid record once and quarantines invalid
   ones.  Redelivered copies are dropped by a streaming `dropDuplicates` on
@@ -30,9 +30,11 @@ from lifelens.functions.expressions import to_money
 from lifelens.operators import feed as feed_ops
 from lifelens.schema import FEED_SCHEMA, LINE_COLUMNS, RAW_FEED_SCHEMA
 from lifelens.session import checkpoint_dir
+from lifelens.sources.store import BatchFolders
 
 FEED_COLUMNS = ["feed_seq", "received_at", "action", "line_id", *LINE_COLUMNS]
 SALES_PARTIAL_SCHEMA = "sale_date date, country string, revenue decimal(28,8), lines bigint"
+LATE_SCHEMA = "feed_seq bigint, received_at timestamp_ntz, invoice_date timestamp_ntz"
 
 
 def default_work_dir(spark: SparkSession, job: str) -> str:
@@ -59,10 +61,6 @@ def read_feed_stream(
     return reader.parquet(source)
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
-
-
 def ingest_feed(
     spark: SparkSession,
     source: str,
@@ -78,15 +76,15 @@ def ingest_feed(
     raw = read_feed_stream(spark, source, max_files_per_trigger, file_glob)
     distinct = raw.dropDuplicates(["feed_seq"])
 
+    landed, quarantine = BatchFolders(spark, landed_path), BatchFolders(spark, quarantine_path)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         checked = feed_ops.with_feed_checks(batch).persist()
         try:
-            checked.where(F.col("reason").isNull()).select(*FEED_COLUMNS).write.mode("overwrite").parquet(
-                _batch_path(landed_path, batch_id)
+            landed.write(checked.where(F.col("reason").isNull()).select(*FEED_COLUMNS), batch_id)
+            quarantine.write(
+                checked.where(F.col("reason").isNotNull()).select("feed_seq", "received_at", "reason"), batch_id
             )
-            checked.where(F.col("reason").isNotNull()).select("feed_seq", "received_at", "reason").write.mode(
-                "overwrite"
-            ).parquet(_batch_path(quarantine_path, batch_id))
         finally:
             checked.unpersist()
 
@@ -100,7 +98,12 @@ def ingest_feed(
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The landed valid records of all committed micro-batches."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path).select(*FEED_COLUMNS)
+    return BatchFolders(spark, path).read(FEED_SCHEMA).select(*FEED_COLUMNS)
+
+
+def read_late(spark: SparkSession, path: str) -> DataFrame:
+    """The late records set aside by the daily-sales stream."""
+    return BatchFolders(spark, path).read(LATE_SCHEMA)
 
 
 def on_time(lateness: str) -> F.Column:
@@ -131,6 +134,8 @@ def stream_daily_sales(
         arrival.withWatermark("_arrival", _plus_day(lateness)).dropDuplicates(["feed_seq", "_arrival"]).drop("_arrival")
     )
 
+    sales, late = BatchFolders(spark, output_path), BatchFolders(spark, late_path)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         checked = feed_ops.with_feed_checks(batch)
         upserts = checked.where(F.col("reason").isNull() & (F.col("action") == "upsert")).persist()
@@ -144,10 +149,8 @@ def stream_daily_sales(
                     F.count("*").alias("lines"),
                 )
             )
-            partial.write.mode("overwrite").parquet(_batch_path(output_path, batch_id))
-            upserts.where(~ok).select("feed_seq", "received_at", "invoice_date").write.mode("overwrite").parquet(
-                _batch_path(late_path, batch_id)
-            )
+            sales.write(partial, batch_id)
+            late.write(upserts.where(~ok).select("feed_seq", "received_at", "invoice_date"), batch_id)
         finally:
             upserts.unpersist()
 
@@ -168,7 +171,7 @@ def _plus_day(lateness: str) -> str:
 
 def daily_sales_table(spark: SparkSession, output_path: str) -> DataFrame:
     """The daily sales so far: partial sums of all committed micro-batches added up."""
-    partials = spark.read.schema(SALES_PARTIAL_SCHEMA).parquet(output_path)
+    partials = BatchFolders(spark, output_path).read(SALES_PARTIAL_SCHEMA)
     return partials.groupBy("sale_date", "country").agg(
         F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").alias("lines")
     )

@@ -256,3 +256,18 @@ def test_dated_report_rerun_replaces_the_day(spark, scratch_dir):
     write_dated(day2, path)
     rows = sorted((r["report_date"], r["customers"]) for r in spark.read.parquet(path).collect())
     assert rows == [(dt.date(2011, 12, 1), 1), (dt.date(2011, 12, 2), 2)]
+
+
+def test_batch_folders_write_each_batch_once(spark, scratch_dir):
+    from lifelens.sources.store import BatchFolders
+
+    root = os.path.join(scratch_dir, "batches")
+    folders = BatchFolders(spark, root)
+    first = spark.createDataFrame([(1,), (2,)], "v long")
+    folders.write(first, 0)
+    folders.write(spark.createDataFrame([(99,)], "v long"), 0)
+    folders.write(spark.createDataFrame([(3,)], "v long"), 1)
+    # A folder without a commit marker, as a stopped attempt would leave it, is not read.
+    spark.createDataFrame([(42,)], "v long").write.parquet(os.path.join(root, "batch_id=2-stopped"))
+    assert sorted(r["v"] for r in folders.read("v long").collect()) == [1, 2, 3]
+    assert BatchFolders(spark, os.path.join(scratch_dir, "none")).read("v long").count() == 0

@@ -42,7 +42,9 @@ def test_ingest_survives_restarts_and_drops_copies(spark, data_root, scratch_dir
     got = fs.read_landed(spark, landed)
     expected = feed_ops.valid_records(feed).select(*fs.FEED_COLUMNS)
     assert sorted(map(_key, got.collect())) == sorted(map(_key, expected.collect()))
-    rejected = spark.read.parquet(quarantine).select("feed_seq").distinct().count()
+    from lifelens.sources.store import BatchFolders
+
+    rejected = BatchFolders(spark, quarantine).read("feed_seq bigint, received_at timestamp_ntz, reason string").select("feed_seq").distinct().count()
     assert rejected == feed_ops.rejected_records(feed).count()
 
 
@@ -63,5 +65,5 @@ def test_daily_sales_match_the_batch_answer(spark, data_root, scratch_dir):
     assert got == want
     upserts = feed_ops.valid_records(feed).where(F.col("action") == "upsert")
     late_expected = sorted(r["feed_seq"] for r in upserts.where(~fs.on_time("3 days")).collect())
-    late_got = sorted(r["feed_seq"] for r in spark.read.parquet(late).collect())
+    late_got = sorted(r["feed_seq"] for r in fs.read_late(spark, late).collect())
     assert late_got == late_expected
