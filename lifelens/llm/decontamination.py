@@ -132,7 +132,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, width: int = WIDTH,
             for batch in batches:
                 found: list[tuple] = []
                 for row, data, offsets in chunks(batch.column(1)):
-                    words, bounds = word_hashes(data, offsets, PUNCTUATION)
+                    words, bounds, *_ = word_hashes(data, offsets, PUNCTUATION)
                     sizes = np.diff(bounds)
                     every = shingles(words, width) if len(words) >= width else words[:0]
                     hits = index.shared(every)

@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifelens.llm.storage import written
+from lifelens.llm.words import WHITE_SPACE, chunks, word_hashes
 from lifelens.sources.tables import read_table
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 10_000
-_CACHED_WORDS = 500_000
-_CACHED_BYTES = 64
+# Bounds of what a worker process remembers about words.
+_TABLE_BITS, _TABLE_IDS = 20, 4_000_000
+_KNOWN_PARTS, _KNOWN_BYTES = 400_000, 64
 
 
 class OpenSequences:
@@ -114,35 +118,98 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = CAPACITY, group_pieces: in
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
-    The tokenizer drops white space and never merges across it, so a text's
-    ids are those of its words in order.
+    The tokenizer lower-cases, drops white space and never merges across it,
+    nor between a letter and a full stop or comma, so a text's ids are those
+    of its words and their final punctuation in order.
     """
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.parts: dict[bytes, bytes] = {}
+        # A word's hash names its slot; the slot has its ids' place in the pool.
+        self.keys = np.zeros(1 << _TABLE_BITS, np.uint64)
+        self.first = np.zeros(1 << _TABLE_BITS, np.int64)
+        self.count = np.zeros(1 << _TABLE_BITS, np.int64)
+        self.pool, self.used = np.empty(1 << 16, "<u4"), 0
+
+    def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word.  Words of letters alone share one call, each ending with the next end-of-word token."""
         texts = [w.decode("utf-8", "replace") for w in words]
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def ids(self, text: bytes) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
-        words = text.split()
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        new = list({w for w in words if w not in known})
-        fresh = dict(zip(new, self._encode(new), strict=True))
-        known.update((w, i) for w, i in fresh.items() if len(w) <= _CACHED_BYTES)
-        return b"".join([known[w] if w in known else fresh[w] for w in words])
+        plain = [i for i, t in enumerate(texts) if t.isalpha()]
+        out = {}
+        if plain:
+            joined = self.tokenizer.encode_batch_fast([" ".join(texts[i] for i in plain)], add_special_tokens=False)[0]
+            ids = np.array(joined.ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(plain):
+                whole = ids.tobytes()
+                bounds = [0, *(4 * ends).tolist()]
+                out = {words[i]: whole[a:b] for i, a, b in zip(plain, bounds[:-1], bounds[1:], strict=True)}
+        others = [i for i, w in enumerate(words) if w not in out]
+        found = self.tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)
+        return out | {words[i]: np.array(e.ids, "<u4").tobytes() for i, e in zip(others, found, strict=True)}
+
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words not in the table, from their parts: a word and its final punctuation."""
+        if len(self.parts) > _KNOWN_PARTS:
+            self.parts.clear()
+        split = []
+        for word in words:
+            core = word.rstrip(b".,;:!?")
+            split.append((core, word[len(core) :]) if core != word and core[-1:].isalnum() else (word,))
+        new = self._encode(list(set(chain.from_iterable(split)).difference(self.parts)))
+        known = self.parts
+        known.update(new)
+        out = [b"".join([known[p] for p in own]) for own in split]
+        for part in new:
+            if len(part) > _KNOWN_BYTES:
+                del known[part]
+        return out
+
+    def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts data[offsets[i]:offsets[i+1]] in one array, and where each text's begin."""
+        hashes, bounds, starts, lengths = word_hashes(data, offsets, WHITE_SPACE)
+        if self.used > _TABLE_IDS:
+            self.used = 0
+            self.keys[:] = 0
+        slot = hashes >> np.uint64(64 - _TABLE_BITS)
+        first, count = self.first[slot], self.count[slot]
+        missing = np.flatnonzero(self.keys[slot] != hashes)
+        if len(missing):
+            new, at, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            at = missing[at]
+            folded = data.tobytes().lower()
+            words = [folded[a : a + n] for a, n in zip(starts[at].tolist(), lengths[at].tolist(), strict=True)]
+            found = self._learn(words)
+            sizes = np.array([len(f) // 4 for f in found])
+            places = self.used + np.cumsum(sizes) - sizes
+            end = self.used + int(sizes.sum())
+            if end > len(self.pool):
+                self.pool = np.concatenate([self.pool, np.empty(max(end, len(self.pool)), "<u4")])
+            self.pool[self.used : end] = np.frombuffer(b"".join(found), "<u4")
+            self.used = end
+            first[missing], count[missing] = places[which], sizes[which]
+            slot = new >> np.uint64(64 - _TABLE_BITS)
+            self.keys[slot], self.first[slot], self.count[slot] = new, places, sizes
+            # Of several new words in one slot, the last stays.
+            kept = self.keys[slot] == new
+            self.first[slot[kept]], self.count[slot[kept]] = places[kept], sizes[kept]
+        before = np.append(0, np.cumsum(count))
+        ids = self.pool[np.repeat(first - before[:-1], count) + np.arange(before[-1])]
+        return ids, before[bounds]
+
+
+@lru_cache(1)
+def encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    return WordEncoder(path)
 
 
 def tokenize(
@@ -165,19 +232,21 @@ def tokenize(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer_path)
+        words = encoder(tokenizer_path)
         for batch in batches:
-            columns: list[list] = [[] for _ in names]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.ids(text.as_py() or b"") + end
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[start : start + 4 * capacity]
-                    row = (doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part), part)
-                    for column, value in zip(columns, row, strict=False):
-                        column.append(value)
-            arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, names)
+            for row, data, offsets in chunks(batch.column(1), 1 << 20):
+                columns: list[list] = [[] for _ in names]
+                ids, bounds = words.ids(data, offsets)
+                whole = ids.tobytes()
+                bounds = (4 * bounds).tolist()
+                for doc_id, a, b in zip(batch.column(0).slice(row, len(offsets) - 1).to_pylist(), bounds[:-1], bounds[1:], strict=True):
+                    own = whole[a:b] + end
+                    for piece, start in enumerate(range(0, len(own), 4 * capacity)):
+                        part = own[start : start + 4 * capacity]
+                        values = (doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part), part)
+                        for column, value in zip(columns, values, strict=False):
+                            column.append(value)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)

@@ -7,6 +7,7 @@ tasks, runs and machines.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,17 @@ WHITE_SPACE = Alphabet(b" \t\n\x0b\x0c\r")
 PUNCTUATION = Alphabet(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts data[offsets[i]:offsets[i+1]], and each text's first word index."""
+class Words(NamedTuple):
+    """All words of several texts: text i has those from bounds[i] to bounds[i + 1]."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> Words:
+    """The words of the texts data[offsets[i]:offsets[i+1]]."""
     folded = np.frombuffer(data.tobytes().translate(alphabet.folded) + b" " * 8, np.uint8)
     word = folded != 32
     start = word.copy()
@@ -68,7 +78,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> tu
     hashes = mix(hashes)
     for i in np.flatnonzero(lengths > _LONG):
         hashes[i] = xxhash.xxh3_64_intdigest(folded[starts[i] : starts[i] + lengths[i]])
-    return hashes, bounds
+    return Words(hashes, bounds, starts, lengths)
 
 
 def combine(words: np.ndarray) -> np.ndarray:
@@ -94,7 +104,7 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np
 def word_sequences(column: pa.Array, alphabet: Alphabet) -> Iterator[np.ndarray]:
     """The word hashes of each text, in order."""
     for _, data, offsets in chunks(column):
-        words, bounds = word_hashes(data, offsets, alphabet)
+        words, bounds, *_ = word_hashes(data, offsets, alphabet)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             yield words[a:b]
 
@@ -102,7 +112,7 @@ def word_sequences(column: pa.Array, alphabet: Alphabet) -> Iterator[np.ndarray]
 def shingle_sets(column: pa.Array, width: int, alphabet: Alphabet = WHITE_SPACE) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of `width` words of each text; a shorter text is one shingle, an empty one none."""
     for _, data, offsets in chunks(column):
-        words, bounds = word_hashes(data, offsets, alphabet)
+        words, bounds, *_ = word_hashes(data, offsets, alphabet)
         windows = np.lib.stride_tricks.sliding_window_view(words, width) if len(words) >= width else None
         shingles = combine(windows) if windows is not None else words
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
