@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.where("b > a").join(least, "a").select(F.col("low").alias("a"), "b")
         # Every edge now hangs a node under a smaller one; give the smaller ends of each node one parent.
-        large = large.where("a != b").distinct()
+        large = large.where("a != b")
         parent = large.groupBy("b").agg(F.min("a").alias("low"))
         small = large.join(parent, "b").select(F.col("low").alias("a"), F.col("a").alias("b"))
         edges = written(small.union(parent.select(F.col("low").alias("a"), "b")).where("a != b").distinct(), "edges")

@@ -34,6 +34,10 @@ RARITY_BITS = 22
 NEEDED_BITS = 25
 # Candidates of one set that a task searches before others share the work.
 SPREAD = 2000
+# Each set also has PARITY_WORDS * 64 parity bits.  A shingle in only one of two sets changes one
+# bit at most, so sets that differ in more bits than shingles allowed apart can't link.
+PARITY_WORDS = 8
+PARITIES = [f"p{i}" for i in range(PARITY_WORDS)]
 
 
 def t_occurrence(query: np.ndarray, sets: list[np.ndarray], needed: np.ndarray) -> np.ndarray:
@@ -66,13 +70,15 @@ def t_occurrence(query: np.ndarray, sets: list[np.ndarray], needed: np.ndarray)
 
 
 def _profiles(width: int):
-    """Per document: set size and set id; per batch: shingles met repeatedly, by rarity bucket."""
+    """Per document: set size, set id and parity bits; per batch: shingles met repeatedly, by rarity bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, seen, kept = [], [], set(), []
+            sizes, ids, seen, kept, parities = [], [], set(), [], []
             for found in shingle_sets(batch.column(1), width):
                 sizes.append(len(found))
+                odd = np.bincount((found & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+                parities.append(np.packbits(odd.astype(bool)).view(np.int64))
                 key = xxhash.xxh3_64_intdigest(found) if len(found) else None
                 ids.append(None if key is None else key - (1 << 63))
                 if key is not None and key not in seen:
@@ -92,8 +98,9 @@ def _profiles(width: int):
                     pa.array(sizes, pa.int64()),
                     pa.array(ids, pa.int64()),
                     pa.array(common, pa.list_(pa.struct([("bucket", pa.int32()), ("count", pa.int32())]))),
+                    *(pa.array(column) for column in np.array(parities, np.int64).reshape(-1, PARITY_WORDS).T),
                 ],
-                ["doc_id", "n_shingles", "set_id", "common"],
+                ["doc_id", "n_shingles", "set_id", "common", *PARITIES],
             )
 
     return run
@@ -227,6 +234,12 @@ def _near(a: str, b: str, percent: int) -> str:
     return f"100L * least({a}, {b}) >= {percent}L * greatest({a}, {b})"
 
 
+def _few_bits_apart(a: str, b: str, percent: int) -> str:
+    """The parity bits of the sets don't rule out a link."""
+    apart = " + ".join(f"bit_count({a}.{p} ^ {b}.{p})" for p in PARITIES)
+    return f"{100 + percent}L * ({apart}) <= {100 - percent}L * ({a}.n + {b}.n)"
+
+
 def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, set_id.
 
@@ -245,11 +258,13 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
     profiles = written(
         docs.mapInArrow(
             _profiles(width),
-            "doc_id long, n_shingles long, set_id long, common array<struct<bucket: int, count: int>>",
+            "doc_id long, n_shingles long, set_id long, common array<struct<bucket: int, count: int>>, "
+            + ", ".join(f"{p} long" for p in PARITIES),
         ),
         "profiles",
     )
-    sets = profiles.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    by_set = profiles.where("set_id IS NOT NULL").groupBy("set_id")
+    sets = by_set.agg(F.min("doc_id").alias("first_id"))
     rarity = spark.sparkContext.broadcast(_rarity(profiles))
 
     # Sets that share a rare shingle, as a star around the smallest one and a chain of neighbours in size.
@@ -264,8 +279,8 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
     )
     blocks = shared.select("token", "set_id", "n").union(shared.select("token", "hub.set_id", "hub.n")).distinct()
 
-    needed = blocks.select("set_id").distinct().join(sets, "set_id")
-    needed = written(needed.select("set_id", F.col("first_id")), "needed")
+    parities = by_set.agg(F.min("doc_id").alias("first_id"), *(F.min(p).alias(p) for p in PARITIES))
+    needed = written(blocks.select("set_id").distinct().join(parities, "set_id"), "needed")
     bitmap = spark.sparkContext.broadcast(_bits(needed.where("first_id IS NOT NULL"), "first_id"))
     marked = docs.mapInArrow(_only_marked(bitmap), "doc_id long, text string")
     texts = written(
@@ -297,16 +312,17 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
             F.sum("m").alias("members"),
             ((F.sum("m") * F.sum("m") - F.sum(F.col("m") * F.col("m"))) / 2).alias("pairs"),
         ).where("pairs > 0")
-        rest = written(placed.join(open_tokens.select("token"), "token"), "open")
+        rest = written(placed.join(open_tokens.select("token"), "token").join(needed.drop("first_id"), "set_id"), "open")
         total = open_tokens.agg(F.sum("members"), F.sum("pairs")).first()
         if total[0] is None:
             break
-        if total[1] <= 20 * total[0] + 100_000 or turn > 8:
+        if total[1] <= 100 * total[0] + 1_000_000 or turn > 8:
             # Few enough to settle every pair of different components.
             left, right = rest.alias("l"), rest.alias("r")
             pairs = (
                 left.join(right, F.expr("l.token = r.token AND l.component < r.component"))
                 .where(_near("l.n", "r.n", percent))
+                .where(_few_bits_apart("l", "r", percent))
                 .select(F.col("l.set_id").alias("query"), F.col("r.set_id").alias("member"))
                 .distinct()
             )
@@ -315,12 +331,13 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
             break
         # Another star in every open block, around another set each time.
         hubs = rest.groupBy("token").agg(
-            F.min_by(F.struct("set_id", "n", "component"), F.xxhash64("component", F.lit(turn), "set_id")).alias("hub")
+            F.min_by(F.struct("set_id", "n", "component", *PARITIES), F.xxhash64("component", F.lit(turn), "set_id")).alias("hub")
         )
         pairs = (
-            rest.join(hubs, "token")
+            rest.alias("rest").join(hubs, "token")
             .where("component != hub.component")
             .where(_near("n", "hub.n", percent))
+            .where(_few_bits_apart("rest", "hub", percent))
             .select(F.col("hub.set_id").alias("query"), F.col("set_id").alias("member"))
             .distinct()
         )
