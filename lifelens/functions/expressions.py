@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from lifelens.schema import LINE_COLUMNS
 
-MICROS_PER_DAY = 86_400_000_000
-
 # Money is summed as a fixed-point decimal so that a total does not depend on
 # the order in which partitions are added up; ties between equal spenders then
 # stay ties, which the rank-based bins rely on.
@@ -33,9 +31,12 @@ def as_timestamp_ntz(value: str | dt.datetime | dt.date) -> Column:
 
 
 def elapsed_days(start: Column, end: Column) -> Column:
-    """Whole 24-hour periods from `start` to `end`, floored (negative spans round down)."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("long")
+    """Whole 24-hour periods from `start` to `end`, floored (negative spans round down).
+
+    Both are times without a zone, so the session's zone and its clock changes don't matter.
+    """
+    seconds = (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("interval second").cast("decimal(20,6)")
+    return F.floor(seconds / F.lit(86_400)).cast("long")
 
 
 def elapsed_weeks(start: Column, end: Column) -> Column:

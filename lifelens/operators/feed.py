@@ -150,6 +150,14 @@ def with_versions(lines: DataFrame) -> DataFrame:
     )
 
 
+def has_newer(lines: DataFrame, valid: DataFrame) -> bool:
+    """Whether the valid feed holds a change that the versioned line table lacks."""
+    versions = with_versions(lines).select("line_id", "_received_at", "_feed_seq")
+    joined = latest_changes(valid).join(versions, "line_id", "left")
+    newer = F.struct("received_at", "feed_seq") > F.struct("_received_at", "_feed_seq")
+    return not joined.where(F.col("_received_at").isNull() | newer).isEmpty()
+
+
 def merge_changes(lines: DataFrame, valid: DataFrame) -> DataFrame:
     """Apply the valid feed to a versioned line table; returns the versioned merged table.
 

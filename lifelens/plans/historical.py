@@ -23,6 +23,7 @@ from lifelens.operators.quantiles import value_bins
 from lifelens.plans import rfm as rfm_plan
 from lifelens.schema import SHEET_2009
 from lifelens.session import materialize, run_concurrently
+from lifelens.sources.sinks import write_csv
 from lifelens.sources.tables import invoice_lines
 
 TIER_LABELS = ["D", "C", "B", "A"]
@@ -86,8 +87,8 @@ def tier_column(df: DataFrame, value: str, labels: list[str] | None = None) -> F
     return expr
 
 
-def historical_cltv(lines: DataFrame, *, profit: float = 0.10) -> DataFrame:
-    """Invoice lines of one period to each customer's historical lifetime value and tier."""
+def historical_cltv(lines: DataFrame, *, profit: float = 0.10, csv_path: str | None = None) -> DataFrame:
+    """Invoice lines of one period to each customer's historical lifetime value and tier, exported to `csv_path` if given."""
     clean = clean_lines(lines, "historical")
     customers = materialize(customer_totals(clean))
     n, repeat = churn_stats(customers)
@@ -107,7 +108,10 @@ def historical_cltv(lines: DataFrame, *, profit: float = 0.10) -> DataFrame:
     )
     valued = valued.withColumn("customer_value", F.col("average_order_value") * F.col("purchase_frequency"))
     valued = valued.withColumn("cltv", F.col("customer_value") / F.lit(churn) * F.col("profit_margin"))
-    return valued.withColumn("segment", tier_column(valued, "cltv")).select(*CLTV_COLUMNS)
+    result = valued.withColumn("segment", tier_column(valued, "cltv")).select(*CLTV_COLUMNS)
+    if csv_path is not None:
+        write_csv(result, csv_path)
+    return result
 
 
 def tier_summary(valued: DataFrame, measures: list[str]) -> DataFrame:

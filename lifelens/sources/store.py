@@ -69,12 +69,22 @@ class SnapshotTable:
     def _commit(self, df: DataFrame, version: int) -> int:
         folder = f"v={version}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        # Creating the marker fails if another writer committed this version first.
-        out = self._fs.create(self._Path(f"{self.path}/_commit_{version}"), False)
+        # The marker is complete before it gets its name, and the renaming fails
+        # if another writer committed this version first.
+        pending = self._Path(f"{self.path}/.pending-{uuid.uuid4().hex}")
+        out = self._fs.create(pending, False)
         try:
             out.write(bytearray(folder.encode("utf-8")))
         finally:
             out.close()
+        jvm = self.spark._jvm
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration()
+        )
+        no_options = self.spark.sparkContext._gateway.new_array(
+            getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0
+        )
+        files.rename(pending, self._Path(f"{self.path}/_commit_{version}"), no_options)
         return version
 
     def initialize(self, lines: DataFrame) -> int:
@@ -85,63 +95,11 @@ class SnapshotTable:
         return self._commit(feed_ops.with_versions(lines), 0)
 
     def apply(self, valid_feed: DataFrame) -> int:
-        """Merge validated feed records into a new snapshot and commit it."""
+        """Merge validated feed records into a new snapshot and commit it; records already applied change nothing."""
         current = self.current_version()
         if current is None:
             raise FileNotFoundError(f"initialize {self.path} before applying a feed")
+        if not feed_ops.has_newer(self.read_versioned(current), valid_feed):
+            return current
         merged = feed_ops.merge_changes(self.read_versioned(current), valid_feed)
         return self._commit(merged, current + 1)
-
-
-class BatchFolders:
-    """Per-batch output of a stream, written exactly once without overwriting anything.
-
-    Each attempt at batch n writes a fresh folder and then creates the marker
-    `_batch_<n>` naming it.  A replay of a batch whose marker exists writes
-    nothing, because that batch's output is already complete; readers take only
-    the folders named by markers, so an attempt that stopped half-way is never read.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _marker(self, batch_id: int):
-        return self._Path(f"{self.path}/_batch_{batch_id}")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        if self._fs.exists(self._marker(batch_id)):
-            return
-        folder = f"batch_id={batch_id}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        out = self._fs.create(self._marker(batch_id), False)
-        try:
-            out.write(bytearray(folder.encode("utf-8")))
-        finally:
-            out.close()
-
-    def folders(self) -> list[str]:
-        root = self._Path(self.path)
-        if not self._fs.exists(root):
-            return []
-        out = []
-        for status in self._fs.listStatus(root):
-            if status.getPath().getName().startswith("_batch_"):
-                stream = self._fs.open(status.getPath())
-                try:
-                    reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                    out.append(f"{self.path}/{reader.readLine()}")
-                finally:
-                    stream.close()
-        return sorted(out)
-
-    def read(self, schema) -> DataFrame:
-        """All committed batches as one table (empty, with `schema`, before the first batch)."""
-        folders = self.folders()
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)

@@ -21,6 +21,7 @@ import math
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -135,11 +136,16 @@ def _convert(column: str, kind: str, raw: str | None):
         number = float(raw)
     except ValueError:
         return None
+    if not math.isfinite(number) and column in ("invoice_date", "customer_id"):
+        return None
     if column == "invoice_date":
         micros = math.floor(number * 86_400 + 0.5) * 1_000_000
-        return SERIAL_EPOCH + dt.timedelta(microseconds=micros)
+        try:
+            return SERIAL_EPOCH + dt.timedelta(microseconds=micros)
+        except OverflowError:
+            return None
     if column == "customer_id":
-        return int(number) if number == int(number) else None
+        return int(number) if number == int(number) and abs(number) < 2**63 else None
     return number
 
 
@@ -203,6 +209,9 @@ def decode_workbook(file_name: str, content: bytes) -> tuple[list[dict], str | N
         IndexError,
         TypeError,
         AttributeError,
+        zlib.error,
+        NotImplementedError,
+        RuntimeError,
     ) as exc:
         return [], f"{type(exc).__name__}: {exc}"
 

@@ -1,109 +1,105 @@
 """Structured Streaming jobs over the change feed.
 
-Both jobs read the feed folder as a file stream, validate records with the
-same expressions as the batch jobs, and write through `foreachBatch` into
-one committed folder per micro-batch (`sources.store.BatchFolders`).  A batch
-replayed after a stop finds its commit marker and writes nothing, or, if it
-never committed, writes a fresh folder; the streaming state is restored to
-the previous commit, so every record lands exactly once.
-
-* `ingest_feed` lands each distinct valid record once and quarantines invalid
-  ones.  Redelivered copies are dropped by a streaming `dropDuplicates` on
-  feed_seq whose keys live in the checkpoint, so a copy is dropped whenever it
-  arrives, also after a restart.
-* `stream_daily_sales` keeps on-time valid upserts (received no later than the
-  end of the invoice day plus the lateness), deduplicates them with a
-  watermark on received_at so state stays bounded by the lateness, and writes
-  per-batch partial sums as decimals; the final table sums the partials, so
-  it does not depend on batch sizes.  Late records go to a side table.
+Both jobs read the feed table, a file or a folder of part files, as a stream
+and validate records with the same expressions as the batch jobs.  Spark's
+streaming Parquet sink writes the output: every record of a micro-batch lands
+once, however often the job stops and restarts.
+
+* `ingest_feed` lands each distinct record once, valid and rejected ones in
+  partitions of their own.  Redelivered copies are dropped whenever they
+  arrive; the feed_seq values seen are kept in a RocksDB state store on disk.
+* `stream_daily_sales` writes every valid upsert with a flag for records that
+  came too late.  Copies share their feed_seq and are removed when the sales
+  are summed, so the stream keeps no state and any arrival order gives the
+  same sales.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifelens.functions.expressions import to_money
+from lifelens.functions.expressions import MONEY_TYPE, to_money
 from lifelens.operators import feed as feed_ops
-from lifelens.schema import FEED_SCHEMA, LINE_COLUMNS, RAW_FEED_SCHEMA
+from lifelens.schema import LINE_COLUMNS, RAW_FEED_SCHEMA
 from lifelens.session import checkpoint_dir
-from lifelens.sources.store import BatchFolders
 
 FEED_COLUMNS = ["feed_seq", "received_at", "action", "line_id", *LINE_COLUMNS]
-SALES_PARTIAL_SCHEMA = "sale_date date, country string, revenue decimal(28,8), lines bigint"
-LATE_SCHEMA = "feed_seq bigint, received_at timestamp_ntz, invoice_date timestamp_ntz"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def default_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for a job's tables and stream checkpoints.
+    """A fresh folder for a job's tables and progress under the cluster's shared checkpoint folder."""
+    root = checkpoint_dir(spark)
+    if root is None:
+        raise ValueError("set spark.checkpoint.dir to a shared folder, or pass work_dir")
+    return f"{root.rstrip('/')}/lifelens_streams/{job}-{uuid.uuid4().hex}"
 
-    It lies under the cluster's checkpoint folder, or under the SQL warehouse
-    when no checkpoint folder is set.
-    """
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "lifelens_streams", f"{job}-{uuid.uuid4().hex}")
 
-
-def read_feed_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
-) -> DataFrame:
-    """The raw feed folder as a file stream; `file_glob` picks the feed files inside it."""
+def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw feed table, one file or a folder of files, as a file stream."""
     reader = spark.readStream.schema(RAW_FEED_SCHEMA)
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isFile():
+        # A file stream reads folders: take the one with the file, and only the file from it.
+        reader, source = reader.option("pathGlobFilter", path.getName()), path.getParent().toString()
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
 
 
+def _land(rows: DataFrame, path: str, partition: str, checkpoint_path: str, available_now: bool):
+    """Append a stream to a Parquet table; returns the StreamingQuery (finished when `available_now`)."""
+    spark = rows.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    writer = rows.writeStream.partitionBy(partition).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    query = writer.start(path, format="parquet")
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def ingest_feed(
     spark: SparkSession,
     source: str,
     landed_path: str,
-    quarantine_path: str,
     checkpoint_path: str,
     *,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
     available_now: bool = True,
 ):
-    """Start the ingest stream; returns the StreamingQuery (finished when `available_now`)."""
-    raw = read_feed_stream(spark, source, max_files_per_trigger, file_glob)
-    distinct = raw.dropDuplicates(["feed_seq"])
-
-    landed, quarantine = BatchFolders(spark, landed_path), BatchFolders(spark, quarantine_path)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = feed_ops.with_feed_checks(batch).persist()
-        try:
-            landed.write(checked.where(F.col("reason").isNull()).select(*FEED_COLUMNS), batch_id)
-            quarantine.write(
-                checked.where(F.col("reason").isNotNull()).select("feed_seq", "received_at", "reason"), batch_id
-            )
-        finally:
-            checked.unpersist()
-
-    writer = distinct.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    """Start the ingest stream into `landed_path`; returns the StreamingQuery."""
+    distinct = read_feed_stream(spark, source, max_files_per_trigger).dropDuplicates(["feed_seq"])
+    checked = feed_ops.with_feed_checks(distinct).select(*FEED_COLUMNS, "reason")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _land(
+            checked.withColumn("valid", F.col("reason").isNull()), landed_path, "valid", checkpoint_path, available_now
+        )
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def _landed(spark: SparkSession, path: str) -> DataFrame:
+    types = feed_ops.with_feed_checks(spark.createDataFrame([], RAW_FEED_SCHEMA)).select(*FEED_COLUMNS, "reason").schema
+    return spark.read.schema(types.add("valid", "boolean")).parquet(path)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """The landed valid records of all committed micro-batches."""
-    return BatchFolders(spark, path).read(FEED_SCHEMA).select(*FEED_COLUMNS)
+    """The valid records landed so far."""
+    return _landed(spark, path).where("valid").select(*FEED_COLUMNS)
 
 
-def read_late(spark: SparkSession, path: str) -> DataFrame:
-    """The late records set aside by the daily-sales stream."""
-    return BatchFolders(spark, path).read(LATE_SCHEMA)
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected records landed so far, with the first field that fails."""
+    return _landed(spark, path).where("NOT valid").select("feed_seq", "received_at", "reason")
 
 
 def on_time(lateness: str) -> F.Column:
@@ -116,64 +112,40 @@ def stream_daily_sales(
     spark: SparkSession,
     source: str,
     output_path: str,
-    late_path: str,
     checkpoint_path: str,
     *,
     lateness: str = "3 days",
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
     available_now: bool = True,
 ):
-    """Start the daily-sales stream; returns the StreamingQuery."""
-    raw = read_feed_stream(spark, source, max_files_per_trigger, file_glob)
-    # Copies share feed_seq and received_at; state expires once the watermark
-    # on arrival time has passed a record by the lateness plus a day.
-    # Watermarks need a zoned timestamp; the arrival copy only steers state expiry.
-    arrival = raw.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    distinct = (
-        arrival.withWatermark("_arrival", _plus_day(lateness)).dropDuplicates(["feed_seq", "_arrival"]).drop("_arrival")
+    """Start the daily-sales stream into `output_path`; returns the StreamingQuery."""
+    checked = feed_ops.with_feed_checks(read_feed_stream(spark, source, max_files_per_trigger))
+    sales = checked.where(F.col("reason").isNull() & (F.col("action") == "upsert")).select(
+        "feed_seq",
+        "received_at",
+        "invoice_date",
+        "country",
+        to_money(F.col("quantity") * F.col("price")).alias("revenue"),
+        on_time(lateness).alias("on_time"),
     )
+    return _land(sales, output_path, "on_time", checkpoint_path, available_now)
 
-    sales, late = BatchFolders(spark, output_path), BatchFolders(spark, late_path)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = feed_ops.with_feed_checks(batch)
-        upserts = checked.where(F.col("reason").isNull() & (F.col("action") == "upsert")).persist()
-        try:
-            ok = on_time(lateness)
-            partial = (
-                upserts.where(ok)
-                .groupBy(F.to_date("invoice_date").alias("sale_date"), "country")
-                .agg(
-                    F.sum(to_money(F.col("quantity") * F.col("price"))).alias("revenue"),
-                    F.count("*").alias("lines"),
-                )
-            )
-            sales.write(partial, batch_id)
-            late.write(upserts.where(~ok).select("feed_seq", "received_at", "invoice_date"), batch_id)
-        finally:
-            upserts.unpersist()
-
-    writer = distinct.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+
+def _sales(spark: SparkSession, path: str) -> DataFrame:
+    schema = f"feed_seq bigint, received_at timestamp_ntz, invoice_date timestamp_ntz, country string, revenue {MONEY_TYPE}, on_time boolean"
+    return spark.read.schema(schema).parquet(path)
 
 
-def _plus_day(lateness: str) -> str:
-    value, unit = lateness.split(maxsplit=1)
-    if unit.rstrip("s") == "day":
-        return f"{int(value) + 1} days"
-    return f"{lateness} 1 day"
+def read_late(spark: SparkSession, path: str) -> DataFrame:
+    """The records that came too late, each once."""
+    return _sales(spark, path).where("NOT on_time").select("feed_seq", "received_at", "invoice_date").distinct()
 
 
-def daily_sales_table(spark: SparkSession, output_path: str) -> DataFrame:
-    """The daily sales so far: partial sums of all committed micro-batches added up."""
-    partials = BatchFolders(spark, output_path).read(SALES_PARTIAL_SCHEMA)
-    return partials.groupBy("sale_date", "country").agg(
-        F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").alias("lines")
+def daily_sales_table(spark: SparkSession, path: str) -> DataFrame:
+    """The daily sales so far, each delivered record counted once."""
+    once = _sales(spark, path).where("on_time").dropDuplicates(["feed_seq"])
+    return once.groupBy(F.to_date("invoice_date").alias("sale_date"), "country").agg(
+        F.sum("revenue").cast("double").alias("revenue"), F.count("*").alias("lines")
     )
 
 
@@ -183,11 +155,8 @@ def daily_sales_table(spark: SparkSession, output_path: str) -> DataFrame:
 def run_feed_stream_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the ingest stream over the feed until it has read everything; return the landed table."""
     work = work_dir or default_work_dir(spark, "feed_ingest")
-    landed = f"{work}/landed"
-    ingest_feed(
-        spark, data_dir, landed, f"{work}/quarantine", f"{work}/checkpoint", file_glob="line_feed.parquet"
-    )
-    return read_landed(spark, landed)
+    ingest_feed(spark, f"{data_dir}/line_feed.parquet", f"{work}/landed", f"{work}/checkpoint")
+    return read_landed(spark, f"{work}/landed")
 
 
 def run_feed_stream_daily_sales(
@@ -195,11 +164,9 @@ def run_feed_stream_daily_sales(
 ) -> DataFrame:
     """Run the daily-sales stream over the feed until it has read everything; return the sales table."""
     work = work_dir or default_work_dir(spark, "daily_sales")
-    out = f"{work}/sales"
-    stream_daily_sales(
-        spark, data_dir, out, f"{work}/late", f"{work}/checkpoint", lateness=lateness, file_glob="line_feed.parquet"
-    )
-    return daily_sales_table(spark, out)
+    source = f"{data_dir}/line_feed.parquet"
+    stream_daily_sales(spark, source, f"{work}/sales", f"{work}/checkpoint", lateness=lateness)
+    return daily_sales_table(spark, f"{work}/sales")
 
 
 # -- the same results as DuckDB SQL over the view line_feed, for tests --

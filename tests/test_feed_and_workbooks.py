@@ -115,7 +115,7 @@ def test_snapshot_table_commits_and_replays(spark, raw_feed, scratch_dir):
     valid = feed_ops.valid_records(raw_feed)
     assert table.apply(valid) == 1
     first = sorted(map(tuple, table.read().collect()))
-    assert table.apply(valid) == 2
+    assert table.apply(valid) == 1
     assert sorted(map(tuple, table.read().collect())) == first
     assert sorted(r["line_id"] for r in table.read(0).collect()) == [10, 11, 12]
 
@@ -258,16 +258,41 @@ def test_dated_report_rerun_replaces_the_day(spark, scratch_dir):
     assert rows == [(dt.date(2011, 12, 1), 1), (dt.date(2011, 12, 2), 2)]
 
 
-def test_batch_folders_write_each_batch_once(spark, scratch_dir):
-    from lifelens.sources.store import BatchFolders
-
-    root = os.path.join(scratch_dir, "batches")
-    folders = BatchFolders(spark, root)
-    first = spark.createDataFrame([(1,), (2,)], "v long")
-    folders.write(first, 0)
-    folders.write(spark.createDataFrame([(99,)], "v long"), 0)
-    folders.write(spark.createDataFrame([(3,)], "v long"), 1)
-    # A folder without a commit marker, as a stopped attempt would leave it, is not read.
-    spark.createDataFrame([(42,)], "v long").write.parquet(os.path.join(root, "batch_id=2-stopped"))
-    assert sorted(r["v"] for r in folders.read("v long").collect()) == [1, 2, 3]
-    assert BatchFolders(spark, os.path.join(scratch_dir, "none")).read("v long").count() == 0
+def test_a_commit_of_a_taken_version_fails_and_leaves_it_readable(spark, scratch_dir):
+    table = SnapshotTable(spark, os.path.join(scratch_dir, "taken"))
+    table.initialize(_lines(spark))
+    with pytest.raises(Exception, match="exist"):
+        table._commit(feed_ops.with_versions(_lines(spark).limit(1)), 0)
+    assert table.read().count() == 3
+
+
+def test_odd_cells_are_null_and_damaged_files_rejected(spark):
+    # Made-up damage: cells that no number or date can hold, and broken compressed data.
+    header = [("s", i) for i in range(8)]
+    odd = [("NaN", "NaN"), ("INF", "INF"), ("1e300", "1e300"), ("40148.5", "5")]
+    rows = [[("n", "1"), ("n", "2"), ("s", 8), ("n", "3"), ("n", day), ("n", "1"), ("n", customer), ("s", 9)] for day, customer in odd]
+    good = make_workbook([("Year 2009-2010", [header, *rows])], STRINGS)
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name))
+    damaged = bytearray(packed.getvalue())
+    at = damaged.index(b"xl/worksheets/sheet1.xml") + 24
+    damaged[at : at + 20] = b"\xff" * 20
+    files = [("a.xlsx", None, good), ("b.xlsx", None, bytes(damaged))]
+    frame = spark.createDataFrame(files, "file_name string, modified_at timestamp_ntz, content binary")
+    lines = sorted(wb.workbook_lines(frame).collect(), key=lambda r: r.row_number)
+    assert [(r.invoice_date, r.customer_id) for r in lines] == [(None, None)] * 3 + [(dt.datetime(2009, 12, 1, 12), 5)]
+    assert [r.file_name for r in wb.workbook_rejects(frame).collect()] == ["b.xlsx"]
+
+
+def test_elapsed_days_ignore_clock_changes(spark):
+    from lifelens.functions.expressions import as_timestamp_ntz, elapsed_days
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        days = elapsed_days(as_timestamp_ntz("2010-03-28 01:30:00"), as_timestamp_ntz("2010-03-29 01:30:00"))
+        assert spark.range(1).select(days).first()[0] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
