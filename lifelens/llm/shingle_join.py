@@ -302,7 +302,8 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
     )
     links = search(best.select("query", "member"))
 
-    for turn in range(1, 100):
+    turn, before = 1, float("inf")
+    while True:
         joined = connected_components(links)
         placed = blocks.join(joined, F.col("set_id") == F.col("node"), "left").select(
             "token", "set_id", "n", F.coalesce("component", "set_id").alias("component")
@@ -316,8 +317,8 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
         total = open_tokens.agg(F.sum("members"), F.sum("pairs")).first()
         if total[0] is None:
             break
-        if total[1] <= 100 * total[0] + 1_000_000 or turn > 8:
-            # Few enough to settle every pair of different components.
+        if total[1] <= 20 * total[0] + 100_000 or total[1] > 0.8 * float(before):
+            # Few enough, or no longer falling: settle every pair of different components.
             left, right = rest.alias("l"), rest.alias("r")
             pairs = (
                 left.join(right, F.expr("l.token = r.token AND l.component < r.component"))
@@ -342,6 +343,7 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
             .distinct()
         )
         links = links.union(search(pairs))
+        turn, before = turn + 1, total[1]
 
     smallest = (
         sets.join(joined, F.col("set_id") == F.col("node"), "left")
