@@ -153,28 +153,24 @@ def _rarest(width: int, percent: int, rarity):
     return run
 
 
-def _bits(ids: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of 2**NEEDED_BITS bits in which every value of `column` sets one."""
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id may be among `ids` (column first_id), and few others.
+
+    The ids are marked in a bitmap of 2**NEEDED_BITS bits, so at most
+    2**(NEEDED_BITS - 6) rows are broadcast, however many ids there are.
+    """
+    bit = f"coalesce(pmod({{}}, {1 << NEEDED_BITS}L), 0L)"
     words = (
-        ids.select(F.expr(f"pmod({column}, {1 << NEEDED_BITS})").alias("bit"))
-        .groupBy(F.expr("CAST(bit DIV 64 AS INT)").alias("word"))
+        ids.select(F.expr(bit.format("first_id")).alias("bit"))
+        .groupBy(F.expr("bit DIV 64").alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit % 64 AS INT))")).alias("bits"))
-        .toArrow()
     )
-    table = np.zeros(1 << (NEEDED_BITS - 6), np.int64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table
-
-
-def _only_marked(bitmap):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = bitmap.value
-        for batch in batches:
-            ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False) % (1 << NEEDED_BITS)
-            marked = (table[ids >> 6] >> (ids & 63)) & 1 == 1
-            yield batch.filter(pa.array(marked))
-
-    return run
+    return (
+        docs.withColumn("bit", F.expr(bit.format("doc_id")))
+        .join(F.broadcast(words), F.expr("bit DIV 64 = word"))
+        .where("shiftright(bits, CAST(bit % 64 AS INT)) & 1 = 1")
+        .select("doc_id", "text")
+    )
 
 
 def _search(width: int, percent: int):
@@ -198,6 +194,8 @@ def _search(width: int, percent: int):
         for batch in batches:
             owners, members = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for owner, member, found in zip(owners, members, shingle_sets(batch.column(2), width), strict=True):
+                if not len(found) or xxhash.xxh3_64_intdigest(found) - (1 << 63) != member:
+                    continue  # Another text under the same doc_id.
                 if member == owner:
                     settle()
                     query_id, query = owner, found
@@ -214,14 +212,17 @@ def _search(width: int, percent: int):
     return run
 
 
-def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, docs: DataFrame, needed: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (query, member) of set ids whose sets link, searched query by query."""
     slices = pairs.groupBy("query").agg((F.count("*") / SPREAD + 1).cast("int").alias("slices"))
     asked = pairs.join(slices, "query").selectExpr("query", "member", "pmod(xxhash64(member), slices) AS slice")
     own = slices.selectExpr("query", "query AS member", "explode(sequence(0L, slices - 1L)) AS slice")
+    asked = written(
+        asked.union(own).join(needed.selectExpr("set_id AS member", "first_id"), "member"), "asked"
+    )
+    texts = _with_ids(docs, asked)
     return (
-        asked.union(own)
-        .join(texts, F.col("member") == F.col("set_id"))
+        asked.join(texts, F.col("first_id").eqNullSafe(F.col("doc_id")))
         .select("query", "member", "text", "slice")
         .repartition("query", "slice")
         .sortWithinPartitions("query", "slice", F.expr("member != query"))
@@ -234,10 +235,13 @@ def _near(a: str, b: str, percent: int) -> str:
     return f"100L * least({a}, {b}) >= {percent}L * greatest({a}, {b})"
 
 
+def _bits_apart(a: str, b: str) -> str:
+    return "(" + " + ".join(f"bit_count({a}.{p} ^ {b}.{p})" for p in PARITIES) + ")"
+
+
 def _few_bits_apart(a: str, b: str, percent: int) -> str:
     """The parity bits of the sets don't rule out a link."""
-    apart = " + ".join(f"bit_count({a}.{p} ^ {b}.{p})" for p in PARITIES)
-    return f"{100 + percent}L * ({apart}) <= {100 - percent}L * ({a}.n + {b}.n)"
+    return f"{100 + percent}L * {_bits_apart(a, b)} <= {100 - percent}L * ({a}.n + {b}.n)"
 
 
 def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
@@ -277,18 +281,17 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
         ),
         "shared",
     )
-    blocks = shared.select("token", "set_id", "n").union(shared.select("token", "hub.set_id", "hub.n")).distinct()
+    blocks = written(
+        shared.select("token", "set_id", "n").union(shared.select("token", "hub.set_id", "hub.n")).distinct(), "blocks"
+    )
 
-    parities = by_set.agg(F.min("doc_id").alias("first_id"), *(F.min(p).alias(p) for p in PARITIES))
-    needed = written(blocks.select("set_id").distinct().join(parities, "set_id"), "needed")
-    bitmap = spark.sparkContext.broadcast(_bits(needed.where("first_id IS NOT NULL"), "first_id"))
-    marked = docs.mapInArrow(_only_marked(bitmap), "doc_id long, text string")
-    texts = written(
-        marked.join(needed, marked.doc_id.eqNullSafe(needed.first_id)).select("set_id", "text"), "texts"
+    parities = by_set.agg(
+        F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n"), *(F.min(p).alias(p) for p in PARITIES)
     )
+    needed = written(blocks.select("set_id").distinct().join(parities, "set_id"), "needed")
 
     def search(pairs: DataFrame) -> DataFrame:
-        return written(_links(pairs, texts, width, percent), "links")
+        return written(_links(pairs, docs, needed, width, percent), "links")
 
     # First each set against the partner with which it shares most rare shingles.
     near = shared.selectExpr("set_id AS member", "n", "explode(array(hub, last)) AS other").where(
@@ -300,7 +303,12 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
         .groupBy("member")
         .agg(F.max_by("query", F.struct("common", "query")).alias("query"))
     )
-    links = search(best.select("query", "member"))
+    likely = (
+        best.join(needed.alias("l"), F.expr("query = l.set_id"))
+        .join(needed.alias("r"), F.expr("member = r.set_id"))
+        .where(_few_bits_apart("l", "r", percent))
+    )
+    links = search(written(likely.select("query", "member"), "pairs"))
 
     turn, before = 1, float("inf")
     while True:
@@ -309,25 +317,53 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
             "token", "set_id", "n", F.coalesce("component", "set_id").alias("component")
         )
         groups = placed.groupBy("token", "component").agg(F.count("*").alias("m"))
-        open_tokens = groups.groupBy("token").agg(
-            F.sum("m").alias("members"),
-            ((F.sum("m") * F.sum("m") - F.sum(F.col("m") * F.col("m"))) / 2).alias("pairs"),
-        ).where("pairs > 0")
-        rest = written(placed.join(open_tokens.select("token"), "token").join(needed.drop("first_id"), "set_id"), "open")
+        open_tokens = written(
+            groups.groupBy("token")
+            .agg(
+                F.sum("m").alias("members"),
+                ((F.sum("m") * F.sum("m") - F.sum(F.col("m") * F.col("m"))) / 2).alias("pairs"),
+            )
+            .where("pairs > 0"),
+            "open_tokens",
+        )
         total = open_tokens.agg(F.sum("members"), F.sum("pairs")).first()
         if total[0] is None:
             break
+        rest = written(placed.join(open_tokens.select("token"), "token").join(needed.drop("first_id", "n"), "set_id"), "open")
         if total[1] <= 20 * total[0] + 100_000 or total[1] > 0.8 * float(before):
             # Few enough, or no longer falling: settle every pair of different components.
             left, right = rest.alias("l"), rest.alias("r")
-            pairs = (
+            pairs = written(
                 left.join(right, F.expr("l.token = r.token AND l.component < r.component"))
                 .where(_near("l.n", "r.n", percent))
                 .where(_few_bits_apart("l", "r", percent))
-                .select(F.col("l.set_id").alias("query"), F.col("r.set_id").alias("member"))
-                .distinct()
+                .selectExpr(
+                    "l.set_id AS query", "r.set_id AS member", "l.component AS low", "r.component AS high",
+                    f"{_bits_apart('l', 'r')} AS apart",
+                )
+                .distinct(),
+                "pairs",
+            )
+            # The closest pair of every component comes first: it joins most of them, which settles the other pairs.
+            closest = written(
+                pairs.withColumn("component", F.explode(F.array("low", "high")))
+                .groupBy("component")
+                .agg(F.min_by(F.struct("query", "member"), F.struct("apart", "query", "member")).alias("pair"))
+                .select("pair.*")
+                .distinct(),
+                "closest",
+            )
+            links = links.union(search(closest))
+            joined = connected_components(links)
+            pairs = written(
+                pairs.join(closest, ["query", "member"], "left_anti")
+                .join(joined.selectExpr("node AS query", "component AS a"), "query", "left")
+                .join(joined.selectExpr("node AS member", "component AS b"), "member", "left")
+                .selectExpr("query", "member", "coalesce(a, query) AS low", "coalesce(b, member) AS high", "apart")
+                .where("low != high"),
+                "pairs",
             )
-            links = links.union(search(pairs))
+            links = links.union(search(pairs.select("query", "member")))
             joined = connected_components(links)
             break
         # Another star in every open block, around another set each time.
@@ -342,7 +378,7 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
             .select(F.col("hub.set_id").alias("query"), F.col("set_id").alias("member"))
             .distinct()
         )
-        links = links.union(search(pairs))
+        links = links.union(search(written(pairs, "pairs")))
         turn, before = turn + 1, total[1]
 
     smallest = (
