@@ -78,3 +78,12 @@ def test_search_finds_exactly_the_sets_with_enough_in_common():
         needed = rng.integers(1, 12, len(sets))
         common = [len(np.intersect1d(query, s)) for s in sets]
         assert t_occurrence(query, sets, needed).tolist() == [c >= n for c, n in zip(common, needed, strict=True)]
+
+
+def test_near_copies_under_a_shared_or_missing_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near = " ".join(words), " ".join([*words[:-1], "other"])
+    rows = [(5, "quite another text " * 4), (5, text), (7, near), (None, " ".join(["first", *words[1:]]))]
+    found = join_on_shingles(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=90).collect()
+    classes = sorted((r.doc_id is None, r.doc_id or 0, r.component_id) for r in found)
+    assert classes == [(False, 5, 5), (False, 5, 5), (False, 7, 5), (True, 0, 5)]
