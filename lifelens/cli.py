@@ -1,6 +1,9 @@
 """Command line: run one job over a folder of tables and write its result.
 
-    python -m lifelens JOB DATA_DIR OUTPUT [--format parquet|csv] [--master local[8]]
+    python -m lifelens JOB DATA_DIR OUTPUT [--set NAME=VALUE ...] [--format parquet|csv] [--master local[8]]
+
+`--set` gives an option of the job, such as sheet, as-of, profit, months,
+csv-path or, for streams, the work-dir from which a restart resumes.
 
 The session is created with adaptive execution on; pass Spark settings with
 `spark-submit --conf ...` when running on a cluster.
@@ -9,84 +12,47 @@ The session is created with adaptive execution on; pass Spark settings with
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from lifelens.plans import feed, historical, kpis, predicted, profiling, rfm, sheets, workbooks
 from lifelens.streaming import feed_streams
 
-# Job names accepted on the command line and the function each runs.
+# Every `run_` function of these modules is a job, named without the prefix.
+MODULES = (profiling, rfm, historical, predicted, sheets, kpis, feed, workbooks, feed_streams)
 JOBS = {
-    "table_shape": profiling.run_table_shape,
-    "null_counts": profiling.run_null_counts,
-    "describe_columns": profiling.run_describe_columns,
-    "distinct_products": profiling.run_distinct_products,
-    "product_line_counts": profiling.run_product_line_counts,
-    "latest_invoice_date": profiling.run_latest_invoice_date,
-    "line_preview": profiling.run_line_preview,
-    "product_quantity": profiling.run_product_quantity,
-    "top_products_by_units": profiling.run_top_products_by_units,
-    "invoice_totals": profiling.run_invoice_totals,
-    "cancelled_lines": profiling.run_cancelled_lines,
-    "clean_lines_rfm": profiling.run_clean_lines_rfm,
-    "clean_lines_historical": profiling.run_clean_lines_historical,
-    "clean_lines_predictive": profiling.run_clean_lines_predictive,
-    "outlier_limits": profiling.run_outlier_limits,
-    "rfm_segments": rfm.run_rfm_segments,
-    "rfm_detailed": rfm.run_rfm_detailed,
-    "customers_by_score": rfm.run_customers_by_score,
-    "segment_members": rfm.run_segment_members,
-    "rfm_segment_summary": rfm.run_rfm_segment_summary,
-    "rfm_segment_revenue_share": rfm.run_rfm_segment_revenue_share,
-    "rfm_score_cell_counts": rfm.run_rfm_score_cell_counts,
-    "rfm_segment_changes": rfm.run_rfm_segment_changes,
-    "historical_cltv": historical.run_historical_cltv,
-    "repeat_churn_rate": historical.run_repeat_churn_rate,
-    "cltv_tier_summary": historical.run_cltv_tier_summary,
-    "cltv_tier_changes": historical.run_cltv_tier_changes,
-    "top_customers_by_cltv": historical.run_top_customers_by_cltv,
-    "bottom_customers_by_cltv": historical.run_bottom_customers_by_cltv,
-    "segment_tier_crosstab": historical.run_segment_tier_crosstab,
-    "lifetime_summary": predicted.run_lifetime_summary,
-    "lifetime_summary_repeat": predicted.run_lifetime_summary_repeat,
-    "bgnbd_fit": predicted.run_bgnbd_fit,
-    "gamma_gamma_fit": predicted.run_gamma_gamma_fit,
-    "expected_purchases": predicted.run_expected_purchases,
-    "expected_purchases_total": predicted.run_expected_purchases_total,
-    "purchase_calibration": predicted.run_purchase_calibration,
-    "expected_average_profit": predicted.run_expected_average_profit,
-    "discounted_clv": predicted.run_discounted_clv,
-    "clv_scoring": predicted.run_clv_scoring,
-    "predicted_cltv": predicted.run_predicted_cltv,
-    "predicted_tier_summary": predicted.run_predicted_tier_summary,
-    "top_customers_by_clv": predicted.run_top_customers_by_clv,
-    "top_customers_by_expected_purchases": predicted.run_top_customers_by_expected_purchases,
-    "top_customers_by_expected_profit": predicted.run_top_customers_by_expected_profit,
-    "holdout_purchase_check": predicted.run_holdout_purchase_check,
-    "holdout_spend_check": predicted.run_holdout_spend_check,
-    "sheet_union_dedup": sheets.run_sheet_union_dedup,
-    "rfm_segments_all_years": sheets.run_rfm_segments_all_years,
-    "monthly_kpis": kpis.run_monthly_kpis,
-    "monthly_cohort_retention": kpis.run_monthly_cohort_retention,
-    "approx_distinct_customers": kpis.run_approx_distinct_customers,
-    "approx_spend_quantiles": kpis.run_approx_spend_quantiles,
-    "approx_rfm_segments": kpis.run_approx_rfm_segments,
-    "line_feed_validate": feed.run_line_feed_validate,
-    "feed_rejects": feed.run_feed_rejects,
-    "line_feed_upsert": feed.run_line_feed_upsert,
-    "rfm_after_feed": feed.run_rfm_after_feed,
-    "workbook_ingest": workbooks.run_workbook_ingest,
-    "workbook_rejects": workbooks.run_workbook_rejects,
-    "rfm_segments_all_branches": workbooks.run_rfm_segments_all_branches,
-    "feed_stream_ingest": feed_streams.run_feed_stream_ingest,
-    "feed_stream_daily_sales": feed_streams.run_feed_stream_daily_sales,
+    name.removeprefix("run_"): job
+    for module in MODULES
+    for name, job in vars(module).items()
+    if name.startswith("run_") and job.__module__ == module.__name__
 }
 
+OPTION_TYPES = {"str": str, "int": int, "float": float}
+
+
+def job_options(job: str, pairs: list[str]) -> dict[str, object]:
+    """NAME=VALUE pairs as arguments of a job, each of the type that the job declares."""
+    kinds = {
+        name.replace("_", "-"): OPTION_TYPES[kind]
+        for name, parameter in list(inspect.signature(JOBS[job]).parameters.items())[2:]
+        if (kind := str(parameter.annotation).removesuffix(" | None")) in OPTION_TYPES
+    }
+    options = {}
+    for pair in pairs:
+        name, _, value = pair.partition("=")
+        name = name.replace("_", "-")
+        if name not in kinds:
+            raise SystemExit(f"{job} has no option {name}; it has: {', '.join(kinds) or 'none'}")
+        options[name.replace("-", "_")] = kinds[name](value)
+    return options
+
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="lifelens", description="Run one customer-analytics job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding invoice_lines.parquet, line_feed.parquet, workbooks.parquet")
     parser.add_argument("output", help="folder to write the result to")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--master", default=None, help="Spark master when not run through spark-submit")
     return parser.parse_args(argv)
@@ -96,11 +62,12 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     args = parse_args(sys.argv[1:] if argv is None else argv)
+    options = job_options(args.job, args.set)
     builder = SparkSession.builder.appName(f"lifelens-{args.job}").config("spark.sql.adaptive.enabled", "true")
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    result = JOBS[args.job](spark, args.data_dir)
+    result = JOBS[args.job](spark, args.data_dir, **options)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", True).csv(args.output)
