@@ -32,7 +32,6 @@ WEEKS_PER_MONTH = 4.345
 
 # Series terms are added until a term falls below this fraction of the sum.
 SERIES_TOLERANCE = 1e-16
-MAX_SERIES_TERMS = 5000
 
 
 @dataclass(frozen=True)
@@ -73,8 +72,8 @@ def expected_purchases_sql(t: float, params: PurchaseParams, x: str, tx: str, T:
     """SQL text of E(t) over the SQL expressions `x`, `tx` and `T`.
 
     ₂F₁(A, B; c; z) is summed by `aggregate` over a per-row number of terms
-    that makes the last term negligible; a series that would need more than
-    MAX_SERIES_TERMS fails the query instead of returning a wrong value.
+    that makes the last term negligible.  As T >= 0, that is at most about
+    37 (1 + t / alpha) terms, for a customer who has only just arrived.
     """
     if t == 0:
         return "CAST(0.0 AS DOUBLE)"
@@ -84,10 +83,7 @@ def expected_purchases_sql(t: float, params: PurchaseParams, x: str, tx: str, T:
     c = f"({_num(p.a + p.b - 1.0)} + {xd})"
     z = f"({_num(t)} / ({_num(p.alpha)} + ({T}) + {_num(t)}))"
     needed = f"(CAST(ceil({_num(math.log(SERIES_TOLERANCE))} / ln({z})) AS INT) + 25)"
-    terms = (
-        f"CASE WHEN {z} <= 0 THEN 1 WHEN {needed} > {MAX_SERIES_TERMS} "
-        f"THEN raise_error('hypergeometric series does not converge') ELSE {needed} END"
-    )
+    terms = f"CASE WHEN {z} <= 0 THEN 1 ELSE {needed} END"
     step = (
         f"(acc, k) -> named_struct('term', acc.term * ({A} + k - 1) * ({B} + k - 1) / (({c} + k - 1) * k) * {z}, "
         f"'total', acc.total + acc.term * ({A} + k - 1) * ({B} + k - 1) / (({c} + k - 1) * k) * {z})"

@@ -46,6 +46,10 @@ class SummaryValidationError(ValueError):
     """The customer summary breaks a model's input requirements."""
 
 
+class ConvergenceError(RuntimeError):
+    """A fit ended before it reached a minimum, so its parameters mean nothing."""
+
+
 # -- special functions on the driver -----------------------------------------
 
 
@@ -152,6 +156,16 @@ def _newton(evaluate_many, theta0: np.ndarray, *, max_iter: int = 200, gtol: flo
     return FitResult(theta, f, gn, it, gn < 1e-6)
 
 
+def _minimum(evaluate_many, size: int, max_iter: int, model: str) -> FitResult:
+    result = _newton(evaluate_many, np.log(np.full(size, START)), max_iter=max_iter)
+    if not result.converged:
+        raise ConvergenceError(
+            f"the {model} fit stopped after {result.iterations} iterations with a gradient of {result.gradient_norm:.3g}; "
+            "try a larger penalizer or more iterations"
+        )
+    return result
+
+
 def _to_log_space(p: np.ndarray, grad_p: np.ndarray, hess_p: np.ndarray):
     g = p * grad_p
     h = np.outer(p, p) * hess_p + np.diag(g)
@@ -320,7 +334,7 @@ def fit_bgnbd(
             g, h = _to_log_space(p, grad_p, hess_p)
             return f, g, h
 
-        result = _newton(evaluate_many, np.log(np.full(4, START)), max_iter=max_iter)
+        result = _minimum(evaluate_many, 4, max_iter, "BG/NBD")
     finally:
         release(compressed)
     r, alpha, a, b = np.exp(result.params)
@@ -423,7 +437,7 @@ def fit_gamma_gamma(
             g, h = _to_log_space(par, grad_p, hess_p)
             return f, g, h
 
-        result = _newton(evaluate_many, np.log(np.full(3, START)), max_iter=max_iter)
+        result = _minimum(evaluate_many, 3, max_iter, "Gamma-Gamma")
     finally:
         release(data)
     p, q, v = np.exp(result.params)
