@@ -15,8 +15,8 @@ from lifelens.schema import LINE_COLUMNS
 
 # Money is summed as a fixed-point decimal so that a total does not depend on
 # the order in which partitions are added up; ties between equal spenders then
-# stay ties, which the rank-based bins rely on.
-MONEY_TYPE = "decimal(18,8)"
+# stay ties, which the rank-based bins rely on.  A line may be worth up to 10^20.
+MONEY_TYPE = "decimal(28,8)"
 
 
 def as_timestamp_ntz(value: str | dt.datetime | dt.date) -> Column:

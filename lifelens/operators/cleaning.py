@@ -62,11 +62,11 @@ def outlier_limits(df: DataFrame, columns: list[str], low: float = 0.01, high: f
     from the exact distributed selection in `operators.quantiles`, so no task
     has to hold all values of a column.
     """
-    from lifelens.operators.quantiles import exact_percentiles_by
+    from lifelens.operators.quantiles import exact_percentiles
 
     spark = df.sparkSession
     rows = []
-    found = exact_percentiles_by(df, columns, [low, high])
+    found = exact_percentiles(df, columns, [low, high])
     for name in columns:
         p_low, p_high = found[name]
         spread = p_high - p_low

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifelens.functions.expressions import is_present, money_sum
-from lifelens.operators.quantiles import exact_percentiles_by
+from lifelens.operators.quantiles import exact_percentiles
 
 
 def table_shape(lines: DataFrame, by: str = "sheet") -> DataFrame:
@@ -31,8 +31,8 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample deviation, min, interpolated quartiles and max of numeric columns.
 
     Each column is taken as double over its non-null, non-NaN values.  One
-    aggregate gives the moments of all columns; one stacked histogram job
-    gives the quartiles.
+    aggregate gives the moments of all columns; one more scan gives
+    the quartiles.
     """
     spark = df.sparkSession
     dtypes = dict(df.dtypes)
@@ -48,7 +48,7 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
         ]
     stats = df.agg(*aggs).first()
     present = [name for name in columns if stats[f"{name}__count"] > 0]
-    quartiles = exact_percentiles_by(df, present, [0.25, 0.5, 0.75]) if present else {}
+    quartiles = exact_percentiles(df, present, [0.25, 0.5, 0.75]) if present else {}
     rows = []
     for name in columns:
         count = stats[f"{name}__count"]

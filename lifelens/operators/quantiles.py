@@ -1,161 +1,103 @@
-"""Exact order statistics, percentiles and rank-based quantile bins at scale.
+"""Exact order statistics, percentiles and rank-based quantile bins.
 
 A global sort or an unpartitioned window runs in a single task, and Spark's
-exact `percentile` buffers every distinct value in one task.  Both break at
-scale.  The bins here need only a handful of order statistics (the values at
-a few positions of the ascending order), and those are found with two
-distributed strategies:
+exact `percentile` buffers every distinct value in one task.  Bins and
+percentiles need only the values at a few positions of the ascending order,
+which are found the same way at every table size:
 
-* **histogram**: for columns with few distinct values (days, quantities,
-  prices) a partial-then-final `groupBy(value).count()` collapses even a hot
-  value to one row per map task; the sorted histogram, bounded by
-  `HISTOGRAM_MAX_VALUES`, gives every position.
-* **range**: for nearly unique values (spend, lifetime value, or a key that
-  includes the customer id) the rows are range-partitioned on the key plus a
-  unique tie-breaker, which spreads even one hot value over many tasks.  Each
-  task sorts its range; per-partition counts give global offsets, and only
-  the rows at the wanted positions reach the driver.
+1. One scan turns the wanted columns into (label, value, tie) rows and counts
+   them with map-side partial sums, so a hot value becomes one row.
+2. The counted rows are partitioned by range; the sums of each partition,
+   a few numbers on the driver, say which partitions hold the wanted positions.
+3. Running counts over those partitions alone give the values.
 
 Bins follow rank semantics: with n values and r = 1 + the number of smaller
 values, ``bin(r) = max(1, ceil(q·(r−1)/(n−1)))``.  That equals
 ``1 + #{k : x > v[floor(k(n−1)/q)]}`` with v the ascending values, so a bin is
 a plain column comparison against q − 1 literals, kept in generated code.
-Coinciding quantile edges raise `ValueError`, as the quantile cut does.
+Coinciding quantile edges raise `DuplicateEdgesError`, as the quantile cut does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HISTOGRAM_MAX_VALUES = 200_000
-
 
 class DuplicateEdgesError(ValueError):
     """Raised when quantile edges coincide, so the bins would not be distinct."""
 
 
-def _positions_for_bins(n: int, q: int) -> list[int]:
-    # Edge k of q bins sits at position k(n−1)/q; its floor and ceiling neighbours
-    # decide both the bin thresholds and whether two edges coincide.
-    out = set()
-    for k in range(q + 1):
-        num = k * (n - 1)
-        out.add(num // q)
-        out.add(-(-num // q))
-    return sorted(out)
-
-
-def _histogram_stats(df: DataFrame, key: str, positions_fn: Callable[[int], list[int]]):
-    hist = df.groupBy(key).count().orderBy(key).limit(HISTOGRAM_MAX_VALUES + 1).collect()
-    if len(hist) > HISTOGRAM_MAX_VALUES:
-        return None
-    n = sum(r["count"] for r in hist)
-    positions = positions_fn(n)
-    found = {}
-    cumulative = 0
-    it = iter(sorted(positions))
-    pos = next(it, None)
-    for row in hist:
-        upper = cumulative + row["count"]
-        while pos is not None and pos < upper:
-            found[pos] = (row[key],)
-            pos = next(it, None)
-        cumulative = upper
-    return n, found
-
-
-def range_partitions(df: DataFrame) -> int:
-    """Range partitions for a table: its estimated size over the advisory partition size,
-    between 1 and the session's shuffle partitions (no job is run for the estimate)."""
-    spark = df.sparkSession
-    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    target = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
-    target_bytes = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(target))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return cap
-    return max(1, min(cap, -(-size // max(target_bytes, 1))))
-
+def order_statistics(
+    df: DataFrame, columns: Mapping[str, str | None], positions: Callable[[str, int], Iterable[int]]
+) -> dict[str, tuple[int, dict[int, tuple]]]:
+    """Per column: its number of values n, and the (value, tie) pairs at 0-based positions of their ascending order.
 
-def _range_stats(
-    df: DataFrame,
-    keys: Sequence[str],
-    positions_fn: Callable[[int], list[int]],
-    num_partitions: int | None,
-):
-    parts = num_partitions or range_partitions(df.select(*keys))
-    ranked = (
-        df.select(*keys)
-        .repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn(
-            "_local",
-            F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33),
+    `columns` maps each numeric column to a whole-number column that orders
+    its equal values, or to None.  `positions(column, n)` names the wanted
+    positions.  Nulls and NaN are no values.
+    """
+    entries = [
+        F.struct(
+            F.lit(name).alias("label"),
+            F.col(name).cast("double").alias("value"),
+            (F.lit(None) if tie is None else F.col(tie)).cast("long").alias("tie"),
         )
+        for name, tie in columns.items()
+    ]
+    counted = (
+        df.select(F.explode(F.array(*entries)).alias("entry"))
+        .select("entry.*")
+        .where("value IS NOT NULL AND NOT isnan(value)")
+        .groupBy("label", "value", "tie")
+        .agg(F.count("*").alias("n"))
+    )
+    ranges = (
+        counted.repartitionByRange("label", "value", "tie")
+        .withColumn("part", F.spark_partition_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        counts = {r["_part"]: r["n"] for r in ranked.groupBy("_part").agg(F.count("*").alias("n")).collect()}
-        n = sum(counts.values())
-        positions = positions_fn(n)
-        offsets, running = {}, 0
-        for part in sorted(counts):
-            offsets[part] = running
-            running += counts[part]
+        sums = ranges.groupBy("label", "part").agg(F.sum("n").alias("n")).orderBy("label", "part").collect()
+        totals = dict.fromkeys(columns, 0)
+        for row in sums:
+            totals[row["label"]] += row["n"]
+        found: dict[str, tuple[int, dict[int, tuple]]] = {}
         wanted = []
-        for pos in positions:
-            for part in sorted(counts):
-                if offsets[part] <= pos < offsets[part] + counts[part]:
-                    wanted.append((pos, part, pos - offsets[part]))
-                    break
-        found = {}
-        if wanted:
-            cond = None
-            for _, part, local in wanted:
-                c = (F.col("_part") == part) & (F.col("_local") == local)
-                cond = c if cond is None else cond | c
-            rows = {(r["_part"], r["_local"]): tuple(r[k] for k in keys) for r in ranked.where(cond).collect()}
-            for pos, part, local in wanted:
-                found[pos] = rows[(part, local)]
-        return n, found
+        for name, n in totals.items():
+            found[name] = (n, {})
+            places, before = sorted(set(positions(name, n))), 0
+            for row in (r for r in sums if r["label"] == name):
+                wanted += [(name, row["part"], before, p) for p in places if before <= p < before + row["n"]]
+                before += row["n"]
+        if not wanted:
+            return found
+        held = reduce(or_, [(F.col("label") == name) & (F.col("part") == part) for name, part in {w[:2] for w in wanted}])
+        in_order = Window.partitionBy("label", "part").orderBy("value", "tie")
+        upto = ranges.where(held).withColumn("upto", F.sum("n").over(in_order))
+        hit = reduce(
+            or_,
+            [
+                (F.col("label") == name) & (F.col("part") == part)
+                & (F.col("upto") > p - before) & (F.col("upto") - F.col("n") <= p - before)
+                for name, part, before, p in wanted
+            ],
+        )
+        rows = upto.where(hit).collect()
+        for name, part, before, p in wanted:
+            found[name][1][p] = next(
+                (r["value"], r["tie"])
+                for r in rows
+                if r["label"] == name and r["part"] == part and r["upto"] - r["n"] <= p - before < r["upto"]
+            )
+        return found
     finally:
-        ranked.unpersist()
-
-
-def order_statistics(
-    df: DataFrame,
-    keys: Sequence[str],
-    positions_fn: Callable[[int], list[int]],
-    *,
-    strategy: str = "auto",
-    num_partitions: int | None = None,
-) -> tuple[int, dict[int, tuple]]:
-    """Rows at 0-based positions of the ascending order of `keys`.
-
-    `positions_fn` receives the row count n and returns the wanted positions.
-    With the range strategy the key columns must order rows totally (include a
-    unique column); with the histogram strategy a single key is allowed.
-    Returns (n, {position: key tuple}).
-    """
-    keys = list(keys)
-    if strategy in ("auto", "histogram") and len(keys) == 1:
-        got = _histogram_stats(df, keys[0], positions_fn)
-        if got is not None:
-            return got
-        if strategy == "histogram":
-            raise ValueError(f"more than {HISTOGRAM_MAX_VALUES} distinct values in {keys[0]}")
-        # Too many distinct values for a histogram: range passes on (value, row id),
-        # so that a value held by many rows is spread over many tasks.
-        with_id = df.select(keys[0]).withColumn("_tb", F.monotonically_increasing_id())
-        n, found = _range_stats(with_id, [keys[0], "_tb"], positions_fn, num_partitions)
-        return n, {pos: key[:1] for pos, key in found.items()}
-    return _range_stats(df, keys, positions_fn, num_partitions)
+        ranges.unpersist()
 
 
 def interpolate(lo: float, hi: float, frac: float) -> float:
@@ -166,176 +108,59 @@ def interpolate(lo: float, hi: float, frac: float) -> float:
     return float(hi - diff * (1.0 - frac)) if frac >= 0.5 else float(lo + diff * frac)
 
 
-def exact_percentiles(
-    df: DataFrame,
-    column: str,
-    levels: Sequence[float],
-    *,
-    tiebreak: str | None = None,
-    strategy: str = "auto",
-) -> list[float]:
-    """Linearly interpolated percentiles: the value at position q·(n−1) of the n ascending values.
+def exact_percentiles(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
+    """Linearly interpolated percentiles of each column: the value at position q·(n−1) of its n ascending values."""
 
-    Null values must be filtered out by the caller.
-    """
-    keys = [column] + ([tiebreak] if tiebreak else [])
+    def around(level: float, n: int) -> tuple[int, int, float]:
+        place = level * (n - 1)
+        return int(place // 1), min(int(-(-place // 1)), n - 1), place - place // 1
 
-    def positions(n: int) -> list[int]:
+    def positions(name: str, n: int) -> list[int]:
         if n == 0:
-            raise ValueError(f"no values in {column} to take percentiles of")
-        out = set()
-        for q in levels:
-            p = q * (n - 1)
-            out.add(int(p // 1))
-            out.add(min(int(-(-p // 1)), n - 1))
-        return sorted(out)
-
-    work = df if tiebreak else df.select(column)
-    got = None
-    if not tiebreak and strategy in ("auto", "histogram"):
-        got = _histogram_stats(work, column, positions)
-        if got is None and strategy == "histogram":
-            raise ValueError(f"more than {HISTOGRAM_MAX_VALUES} distinct values in {column}")
-    if got is None and not tiebreak:
-        # Range passes on (value, row id): a value held by many rows is spread over many tasks.
-        work = work.withColumn("_tb", F.monotonically_increasing_id())
-        keys = [column, "_tb"]
-    n, found = got if got is not None else order_statistics(work, keys, positions, strategy="range")
-    out = []
-    for q in levels:
-        p = q * (n - 1)
-        f = int(p // 1)
-        c = min(int(-(-p // 1)), n - 1)
-        out.append(interpolate(found[f][0], found[c][0], p - f))
-    return out
-
-
-def _levels_at(values: list[tuple[float, int]], n: int, levels: Sequence[float]) -> list[float]:
-    """Interpolated percentiles from an ascending (value, count) histogram of n values."""
-    wanted = set()
-    for q in levels:
-        p = q * (n - 1)
-        wanted.add(int(p // 1))
-        wanted.add(min(int(-(-p // 1)), n - 1))
-    at, cumulative = {}, 0
-    order = iter(sorted(wanted))
-    pos = next(order, None)
-    for value, count in values:
-        while pos is not None and pos < cumulative + count:
-            at[pos] = value
-            pos = next(order, None)
-        cumulative += count
-    out = []
-    for q in levels:
-        p = q * (n - 1)
-        f = int(p // 1)
-        c = min(int(-(-p // 1)), n - 1)
-        out.append(interpolate(at[f], at[c], p - f))
-    return out
-
-
-def exact_percentiles_by(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
-    """Percentiles of several low-cardinality columns from one histogram job.
-
-    The columns are stacked into (column, value) pairs and counted together;
-    a column with more distinct values than the histogram bound falls back to
-    `exact_percentiles`.
-    """
-    dtypes = dict(df.dtypes)
-    stacked = None
-    for name in columns:
-        # Percentiles are over present values only: nulls, and NaN in floating columns, are left out.
-        value = F.col(name).cast("double")
-        keep = value.isNotNull() & ~F.isnan(value) if dtypes[name] in ("double", "float") else value.isNotNull()
-        part = df.where(keep).select(F.lit(name).alias("_column"), value.alias("_value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    hist = (
-        stacked.groupBy("_column", "_value").count().orderBy("_column", "_value")
-        .limit(HISTOGRAM_MAX_VALUES * len(columns) + 1).collect()
-    )
-    def present(name: str) -> DataFrame:
-        return df.select(F.col(name).cast("double").alias(name)).where(F.col(name).isNotNull() & ~F.isnan(name))
+            raise ValueError(f"no values in {name} to take percentiles of")
+        return [p for level in levels for p in around(level, n)[:2]]
 
-    if len(hist) > HISTOGRAM_MAX_VALUES * len(columns):
-        # The joint histogram is too large and was cut short: take each column on its own,
-        # which uses its own histogram when small enough and range passes otherwise.
-        return {name: exact_percentiles(present(name), name, levels) for name in columns}
-    per: dict[str, list[tuple[float, int]]] = {name: [] for name in columns}
-    for row in hist:
-        per[row["_column"]].append((row["_value"], row["count"]))
     out = {}
-    for name in columns:
-        values = per[name]
-        n = sum(c for _, c in values)
-        if n == 0:
-            raise ValueError(f"no values in {name} to take percentiles of")
-        if len(values) > HISTOGRAM_MAX_VALUES:
-            out[name] = exact_percentiles(present(name), name, levels, strategy="range")
-        else:
-            out[name] = _levels_at(values, n, levels)
+    for name, (n, found) in order_statistics(df, dict.fromkeys(columns), positions).items():
+        out[name] = [
+            interpolate(found[low][0], found[high][0], part) for low, high, part in (around(level, n) for level in levels)
+        ]
     return out
 
 
-def _check_edges(values: dict[int, tuple], n: int, q: int, what: str) -> None:
-    for k in range(q):
-        lo = (k * (n - 1)) // q
-        hi = -(-((k + 1) * (n - 1)) // q)
-        if values[lo][0] == values[hi][0]:
-            raise DuplicateEdgesError(f"quantile edges of {what} coincide; cannot cut into {q} bins")
-
+def quantile_bins(df: DataFrame, columns: Mapping[str, str | None], q: int) -> dict[str, Column]:
+    """Quantile bin (1..q) of each row by each column's rank among all rows of `df`, from one scan.
 
-def value_bins(
-    df: DataFrame,
-    value: str,
-    q: int,
-    *,
-    tiebreak: str | None = None,
-    strategy: str = "auto",
-) -> Column:
-    """Quantile bin (1..q) of each row's `value` by its rank among all rows of `df`.
-
-    Ties share a bin; edges that coincide raise `DuplicateEdgesError`.
-    """
-    keys = [value] + ([tiebreak] if tiebreak else [])
-    n, found = order_statistics(
-        df.select(*keys), keys, lambda n: _positions_for_bins(n, q) if n > 1 else [0], strategy=strategy
-    )
-    if n < 2:
-        raise DuplicateEdgesError(f"quantile edges of {value} coincide: only {n} value(s)")
-    _check_edges(found, n, q, value)
-    expr = F.lit(1)
-    for k in range(1, q):
-        edge = found[(k * (n - 1)) // q][0]
-        expr = expr + F.when(F.col(value) > F.lit(edge), 1).otherwise(0)
-    return expr.cast("int")
-
-
-def position_bins(df: DataFrame, keys: Sequence[str], q: int) -> Column:
-    """Quantile bin (1..q) of each row's position in the ascending order of `keys`.
-
-    The keys must order rows totally, so every row has its own position, as
-    a first-come rank does; `bin = max(1, ceil(q·pos/(n−1)))` with 0-based pos.
+    Equal values share a bin, and edges that coincide raise
+    `DuplicateEdgesError`.  A column mapped to a tie-breaking column, which
+    must make its rows unique, is binned by position instead, as a first-come
+    rank is.
     """
-    keys = list(keys)
-
-    def positions(n: int) -> list[int]:
-        return sorted({(k * (n - 1)) // q + 1 for k in range(1, q)} & set(range(n)))
-
-    n, found = order_statistics(df.select(*keys), keys, positions, strategy="range")
-    if n < 2:
-        raise DuplicateEdgesError(f"quantile edges of the rank coincide: only {n} row(s)")
-    expr = F.lit(1)
-    for k in range(1, q):
-        t = (k * (n - 1)) // q + 1
-        if t >= n:
-            continue
-        expr = expr + F.when(_lex_ge(keys, found[t]), 1).otherwise(0)
-    return expr.cast("int")
 
-
-def _lex_ge(keys: Sequence[str], bound: tuple) -> Column:
-    """Lexicographic (keys) >= bound."""
-    cond = F.col(keys[-1]) >= F.lit(bound[-1])
-    for name, b in zip(reversed(keys[:-1]), reversed(bound[:-1])):
-        cond = (F.col(name) > F.lit(b)) | ((F.col(name) == F.lit(b)) & cond)
-    return cond
+    def firsts(n: int) -> list[int]:
+        # Where each bin after the first begins.
+        return [k * (n - 1) // q + 1 for k in range(1, q) if k * (n - 1) // q + 1 < n]
+
+    def positions(name: str, n: int) -> list[int]:
+        if n < 2:
+            raise DuplicateEdgesError(f"quantile edges of {name} coincide: only {n} value(s)")
+        if columns[name] is not None:
+            return firsts(n)
+        # Edge k sits at position k(n−1)/q; its neighbours decide the threshold and whether two edges coincide.
+        return [p for k in range(q + 1) for p in (k * (n - 1) // q, -(-k * (n - 1) // q))]
+
+    bins = {}
+    for name, (n, found) in order_statistics(df, columns, positions).items():
+        tie = columns[name]
+        if tie is not None:
+            above = [
+                (F.col(name) > value) | ((F.col(name) == value) & (F.col(tie) >= least))
+                for value, least in map(found.get, firsts(n))
+            ]
+        else:
+            for k in range(q):
+                if found[k * (n - 1) // q] == found[-(-(k + 1) * (n - 1) // q)]:
+                    raise DuplicateEdgesError(f"quantile edges of {name} coincide; cannot cut into {q} bins")
+            above = [F.col(name) > found[k * (n - 1) // q][0] for k in range(1, q)]
+        bins[name] = sum((F.when(c, 1).otherwise(0) for c in above), F.lit(1)).cast("int")
+    return bins

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lifelens.functions.expressions import money_sum
 from lifelens.operators.cleaning import clean_lines
 from lifelens.operators.profiling import top_k
-from lifelens.operators.quantiles import value_bins
+from lifelens.operators.quantiles import quantile_bins
 from lifelens.plans import rfm as rfm_plan
 from lifelens.schema import SHEET_2009
 from lifelens.session import materialize, run_concurrently
@@ -80,7 +80,7 @@ def repeat_churn_rate(customers: DataFrame) -> DataFrame:
 def tier_column(df: DataFrame, value: str, labels: list[str] | None = None) -> F.Column:
     """Quartile tier of `value`, labelled D (lowest) to A (highest)."""
     labels = labels or TIER_LABELS
-    bins = value_bins(df, value, len(labels), tiebreak="customer_id", strategy="range")
+    bins = quantile_bins(df, {value: None}, len(labels))[value]
     expr = None
     for i, label in enumerate(labels, start=1):
         expr = F.when(bins == i, F.lit(label)) if expr is None else expr.when(bins == i, F.lit(label))
@@ -125,9 +125,11 @@ def tier_summary(valued: DataFrame, measures: list[str]) -> DataFrame:
 # -- jobs --------------------------------------------------------------------
 
 
-def run_historical_cltv(spark: SparkSession, data_dir: str, sheet: str = SHEET_2009, profit: float = 0.10) -> DataFrame:
+def run_historical_cltv(
+    spark: SparkSession, data_dir: str, sheet: str = SHEET_2009, profit: float = 0.10, csv_path: str | None = None
+) -> DataFrame:
     """Historical lifetime value and tier per customer of one sheet."""
-    return historical_cltv(invoice_lines(spark, data_dir, sheet), profit=profit)
+    return historical_cltv(invoice_lines(spark, data_dir, sheet), profit=profit, csv_path=csv_path)
 
 
 def run_repeat_churn_rate(spark: SparkSession, data_dir: str, sheet: str = SHEET_2009) -> DataFrame:
@@ -163,7 +165,7 @@ def run_segment_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CUSTOMER_TOTALS_SQL = """
 SELECT customer_id, count(DISTINCT invoice) AS total_transaction, sum(quantity) AS total_unit,
-       CAST(sum(CAST(quantity * price AS DECIMAL(18,8))) AS DOUBLE) AS total_price
+       CAST(sum(CAST(quantity * price AS DECIMAL(28,8))) AS DOUBLE) AS total_price
 FROM invoice_lines
 WHERE sheet = 'Year 2009-2010'
   AND invoice IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL

@@ -97,26 +97,44 @@ def approx_spend_quantiles(customers: DataFrame, levels: list[float] | None = No
 
 
 def approx_rfm(lines: DataFrame, as_of: str, *, accuracy: int = 10_000) -> DataFrame:
-    """RFM segments from approximate quintile edges computed in one aggregate.
+    """RFM segments from approximate quintile edges.
 
-    Recency bins compare with approximate recency quintiles; frequency ranks
-    by (frequency, customer_id) through a combined numeric key, assuming
-    customer ids below 10^12.
+    Recency bins compare with approximate recency quintiles.  Frequency bins
+    compare with approximate frequency quintiles; customers at an edge are
+    split by customer_id, at the approximate percentile that fills the bin.
     """
     customers = rfm_plan.rfm_metrics(clean_lines(lines, "rfm"), as_of).where(F.col("monetary") > 0)
-    key = F.col("frequency") * F.lit(10**12) + F.col("customer_id")
     levels = [0.2, 0.4, 0.6, 0.8]
     customers = materialize(customers)
-    # One aggregate of two sketches; its single row of edges becomes literals.
+    # Each aggregate gives one row, which becomes literals.
     edges = customers.agg(
         F.percentile_approx("recency", levels, accuracy).alias("r_edges"),
-        F.percentile_approx(key, levels, accuracy).alias("f_edges"),
+        F.percentile_approx("frequency", levels, accuracy).alias("f_edges"),
+        F.count("*").alias("n"),
+    ).first()
+    if not edges["n"]:
+        raise ValueError("no paying customers to segment")
+    frequency = F.col("frequency")
+    sizes = customers.agg(
+        *[F.count_if(frequency < e).alias(f"below{k}") for k, e in enumerate(edges["f_edges"])],
+        *[F.count_if(frequency == e).alias(f"at{k}") for k, e in enumerate(edges["f_edges"])],
+    ).first()
+    shares = [
+        min(1.0, max(0.0, (level * edges["n"] - sizes[f"below{k}"]) / sizes[f"at{k}"])) for k, level in enumerate(levels)
+    ]
+    last_ids = customers.agg(
+        *[
+            F.percentile_approx(F.when(frequency == e, F.col("customer_id")), share, accuracy).alias(f"id{k}")
+            for k, (e, share) in enumerate(zip(edges["f_edges"], shares))
+        ]
     ).first()
     r_bin = F.lit(1)
     f_bin = F.lit(1)
-    for r_edge, f_edge in zip(edges["r_edges"], edges["f_edges"]):
+    for r_edge, f_edge, last_id in zip(edges["r_edges"], edges["f_edges"], last_ids):
         r_bin = r_bin + F.when(F.col("recency") > F.lit(r_edge), 1).otherwise(0)
-        f_bin = f_bin + F.when(key > F.lit(f_edge), 1).otherwise(0)
+        f_bin = f_bin + F.when(
+            (frequency > f_edge) | ((frequency == f_edge) & (F.col("customer_id") > last_id)), 1
+        ).otherwise(0)
     scored = customers.withColumn("RFM_SCORE", rfm_code(F.lit(6) - r_bin, f_bin))
     return scored.select("customer_id", "recency", "frequency", "monetary", segment_of(F.col("RFM_SCORE")).alias("segment"))
 
@@ -161,11 +179,11 @@ WITH d AS (
   FROM invoice_lines WHERE sheet = 'Year 2010-2011' AND invoice_date IS NOT NULL
 )
 SELECT month,
-       coalesce(CAST(sum(CASE WHEN sale THEN CAST(quantity * price AS DECIMAL(18,8)) END) AS DOUBLE), 0.0) AS revenue,
+       coalesce(CAST(sum(CASE WHEN sale THEN CAST(quantity * price AS DECIMAL(28,8)) END) AS DOUBLE), 0.0) AS revenue,
        count(DISTINCT CASE WHEN sale THEN invoice END) AS invoices,
        count(DISTINCT CASE WHEN sale THEN customer_id END) AS customers,
        CASE WHEN count(DISTINCT CASE WHEN sale THEN invoice END) > 0
-            THEN coalesce(CAST(sum(CASE WHEN sale THEN CAST(quantity * price AS DECIMAL(18,8)) END) AS DOUBLE), 0.0)
+            THEN coalesce(CAST(sum(CASE WHEN sale THEN CAST(quantity * price AS DECIMAL(28,8)) END) AS DOUBLE), 0.0)
                  / count(DISTINCT CASE WHEN sale THEN invoice END) END AS average_order_value,
        count_if(coalesce(contains(invoice, 'C'), false)) AS cancelled_lines
 FROM d GROUP BY month

@@ -306,7 +306,7 @@ SELECT customer_id,
        floor((epoch_us(max(invoice_date)) - epoch_us(min(invoice_date))) / 86400000000.0) / 7.0 AS recency,
        floor((epoch_us(TIMESTAMP '2011-12-11 00:00:00') - epoch_us(min(invoice_date))) / 86400000000.0) / 7.0 AS T,
        count(DISTINCT invoice) AS frequency,
-       CAST(sum(CAST(total_price AS DECIMAL(18,8))) AS DOUBLE) / count(DISTINCT invoice) AS monetary
+       CAST(sum(CAST(total_price AS DECIMAL(28,8))) AS DOUBLE) / count(DISTINCT invoice) AS monetary
 FROM ({CLEAN_LINES_PREDICTIVE_SQL}) GROUP BY customer_id HAVING count(DISTINCT invoice) > 1
 """
 
@@ -320,7 +320,7 @@ def _repeat_summary_sql() -> str:
     return f"""
 WITH inv AS (
   SELECT customer_id, invoice, min(invoice_date) AS inv_first, max(invoice_date) AS inv_last,
-         sum(CAST(total_price AS DECIMAL(18,8))) AS inv_total
+         sum(CAST(total_price AS DECIMAL(28,8))) AS inv_total
   FROM ({CLEAN_LINES_PREDICTIVE_SQL}) GROUP BY customer_id, invoice
 ),
 ordered AS (

@@ -151,7 +151,7 @@ TOP_PRODUCTS_BY_UNITS_SQL = f"SELECT * FROM ({PRODUCT_QUANTITY_SQL}) ORDER BY un
 INVOICE_TOTALS_SQL = """
 SELECT invoice,
        coalesce(CAST(sum(CASE WHEN NOT isnan(quantity) AND NOT isnan(price)
-                             THEN CAST(quantity * price AS DECIMAL(18,8)) END) AS DOUBLE), 0.0) AS total_price
+                             THEN CAST(quantity * price AS DECIMAL(28,8)) END) AS DOUBLE), 0.0) AS total_price
 FROM invoice_lines WHERE sheet = 'Year 2009-2010' AND invoice IS NOT NULL GROUP BY invoice
 """
 

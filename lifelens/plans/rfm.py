@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from lifelens.functions.expressions import as_timestamp_ntz, elapsed_days, money_sum, to_money
 from lifelens.functions.segments import rfm_code, segment_of
 from lifelens.operators.cleaning import clean_lines
-from lifelens.operators.quantiles import position_bins, value_bins
+from lifelens.operators.quantiles import quantile_bins
 from lifelens.schema import SHEET_2009, SHEET_2010
 from lifelens.session import materialize, run_concurrently
 from lifelens.sources.sinks import write_csv, write_dated
@@ -64,16 +64,12 @@ def score_customers(customers: DataFrame, *, patterns: dict[str, str] | None = N
     positions; monetary_score runs 1 (lowest spend) to 5 and does not affect
     the segment.
     """
-    recency_bin, frequency_bin, monetary_bin = run_concurrently(
-        lambda: value_bins(customers, "recency", 5),
-        lambda: position_bins(customers, ["frequency", "customer_id"], 5),
-        lambda: value_bins(customers, "monetary", 5, tiebreak="customer_id", strategy="range"),
-    )
+    bins = quantile_bins(customers, {"recency": None, "frequency": "customer_id", "monetary": None}, 5)
     scored = customers.withColumns(
         {
-            "recency_score": (F.lit(6) - recency_bin).cast("int"),
-            "frequency_score": frequency_bin,
-            "monetary_score": monetary_bin,
+            "recency_score": (F.lit(6) - bins["recency"]).cast("int"),
+            "frequency_score": bins["frequency"],
+            "monetary_score": bins["monetary"],
         }
     )
     scored = scored.withColumn("RFM_SCORE", rfm_code(F.col("recency_score"), F.col("frequency_score")))
@@ -230,7 +226,7 @@ cust AS (
   SELECT customer_id,
          CAST(floor((epoch_us(TIMESTAMP '{as_of}') - epoch_us(max(invoice_date))) / 86400000000.0) AS BIGINT) AS recency,
          count(DISTINCT invoice) AS frequency,
-         CAST(sum(CAST(total_price AS DECIMAL(18,8))) AS DOUBLE) AS monetary
+         CAST(sum(CAST(total_price AS DECIMAL(28,8))) AS DOUBLE) AS monetary
   FROM clean GROUP BY customer_id
 ),
 paid AS (SELECT * FROM cust WHERE monetary > 0),

@@ -177,7 +177,7 @@ def _daily_sales_sql() -> str:
 
     return f"""
 SELECT CAST(invoice_date AS DATE) AS sale_date, country,
-       CAST(sum(CAST(quantity * price AS DECIMAL(18,8))) AS DOUBLE) AS revenue, count(*) AS lines
+       CAST(sum(CAST(quantity * price AS DECIMAL(28,8))) AS DOUBLE) AS revenue, count(*) AS lines
 FROM ({LINE_FEED_VALIDATE_SQL})
 WHERE action = 'upsert'
   AND received_at <= CAST(CAST(invoice_date AS DATE) + 1 AS TIMESTAMP) + INTERVAL 3 DAY

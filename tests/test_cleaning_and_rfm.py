@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lifelens.operators import cleaning
-from lifelens.operators.quantiles import DuplicateEdgesError, exact_percentiles, position_bins, value_bins
+from lifelens.operators.quantiles import DuplicateEdgesError, exact_percentiles, quantile_bins
 from lifelens.operators.summary import lifetime_summary
 from lifelens.plans import historical, rfm
 from lifelens.schema import LANDED_SCHEMA
@@ -125,25 +125,23 @@ def test_zero_churn_is_an_error(spark):
         historical.historical_cltv(spark.createDataFrame(rows, LANDED_SCHEMA))
 
 
-def _bins(spark, values, q, **kw):
+def _bins(spark, values, q):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "customer_id long, v double")
-    col = value_bins(df, "v", q, **kw)
+    col = quantile_bins(df, {"v": None}, q)["v"]
     return [r["b"] for r in df.select("customer_id", col.alias("b")).orderBy("customer_id").collect()]
 
 
-@pytest.mark.parametrize("strategy", ["histogram", "range"])
-def test_quantile_bins_follow_rank_semantics(spark, strategy):
-    kw = {"tiebreak": "customer_id", "strategy": "range"} if strategy == "range" else {"strategy": "histogram"}
-    assert _bins(spark, range(1, 8), 5, **kw) == [1, 1, 2, 3, 4, 5, 5]
-    assert _bins(spark, range(1, 6), 4, **kw) == [1, 1, 2, 3, 4]
-    assert _bins(spark, [1, 2, 2, 3, 4, 5, 6, 7], 4, **kw) == [1, 1, 1, 2, 3, 3, 4, 4]
+def test_quantile_bins_follow_rank_semantics(spark):
+    assert _bins(spark, range(1, 8), 5) == [1, 1, 2, 3, 4, 5, 5]
+    assert _bins(spark, range(1, 6), 4) == [1, 1, 2, 3, 4]
+    assert _bins(spark, [1, 2, 2, 3, 4, 5, 6, 7], 4) == [1, 1, 1, 2, 3, 3, 4, 4]
     with pytest.raises(DuplicateEdgesError):
-        _bins(spark, [1, 1, 1, 1, 2], 4, **kw)
+        _bins(spark, [1, 1, 1, 1, 2], 4)
 
 
 def test_equal_frequencies_get_consecutive_scores(spark):
     df = spark.createDataFrame([(i, 3) for i in range(1, 6)], "customer_id long, frequency long")
-    col = position_bins(df, ["frequency", "customer_id"], 5)
+    col = quantile_bins(df, {"frequency": "customer_id"}, 5)["frequency"]
     got = [r["b"] for r in df.select("customer_id", col.alias("b")).orderBy("customer_id").collect()]
     assert got == [1, 2, 3, 4, 5]
 
@@ -157,7 +155,7 @@ def test_bins_do_not_depend_on_partitioning(spark):
     expected = None
     for parts in (1, 3, 8):
         part_df = df.repartition(parts)
-        col = value_bins(part_df, "v", 5, tiebreak="customer_id", strategy="range")
+        col = quantile_bins(part_df, {"v": None}, 5)["v"]
         got = sorted((r["customer_id"], r["b"]) for r in part_df.select("customer_id", col.alias("b")).collect())
         expected = expected or got
         assert got == expected
@@ -172,7 +170,7 @@ def test_bins_do_not_depend_on_partitioning(spark):
 
 def test_outlier_capping(spark):
     df = spark.createDataFrame([(float(v),) for v in list(range(1, 101)) + [10_000]], "x double")
-    lo, hi = exact_percentiles(df, "x", [0.01, 0.99])
+    lo, hi = exact_percentiles(df, ["x"], [0.01, 0.99])["x"]
     assert (lo, hi) == (2.0, 100.0)
     limits = cleaning.outlier_limits(df, ["x"]).first()
     assert (limits["lower"], limits["upper"]) == (-145.0, 247.0)
@@ -181,25 +179,33 @@ def test_outlier_capping(spark):
     assert capped.count() == 101
 
 
-def test_percentiles_fall_back_to_range_passes(spark, monkeypatch):
+def test_percentiles_of_several_columns_come_from_one_scan_of_many_ranges(spark):
     import numpy as np
 
-    from lifelens.operators import quantiles
-
-    values = [float(v) for v in np.random.default_rng(4).integers(0, 50, 300)]
-    df = spark.createDataFrame([(v, v * 2.0) for v in values], "a double, b double")
-    want = {name: [float(np.quantile(np.array(col), q)) for q in (0.01, 0.5, 0.99)] for name, col in (("a", values), ("b", [v * 2 for v in values]))}
-    monkeypatch.setattr(quantiles, "HISTOGRAM_MAX_VALUES", 5)
-    got = quantiles.exact_percentiles_by(df, ["a", "b"], [0.01, 0.5, 0.99])
-    for name in ("a", "b"):
-        assert got[name] == pytest.approx(want[name])
-    col = quantiles.value_bins(df.withColumn("customer_id", F.monotonically_increasing_id()), "a", 5)
-    assert df.select(col.alias("bin")).distinct().count() == 5
-
-
-def test_value_bins_without_tiebreak_fall_back_to_range_passes(spark, monkeypatch):
-    from lifelens.operators import quantiles
-
-    values = list(range(1, 8))
-    monkeypatch.setattr(quantiles, "HISTOGRAM_MAX_VALUES", 3)
-    assert _bins(spark, values, 5) == [1, 1, 2, 3, 4, 5, 5]
+    rng = np.random.default_rng(4)
+    a = [float(v) for v in rng.integers(0, 50, 3000)] + [7.0] * 1500
+    b = [float(v) for v in rng.random(4500)]
+    df = spark.createDataFrame(list(zip(a, b)) + [(None, float("nan"))], "a double, b double")
+    levels = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for parts in ("1", "23"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+            got = exact_percentiles(df, ["a", "b"], levels)
+            assert got["a"] == pytest.approx(list(np.quantile(a, levels)))
+            assert got["b"] == pytest.approx(list(np.quantile(b, levels)))
+            scored = df.where("a IS NOT NULL").select(quantile_bins(df, {"b": None}, 5)["b"].alias("bin"))
+            assert sorted(r["count"] for r in scored.groupBy("bin").count().collect()) == [900] * 5
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_a_mistyped_price_stays_in_the_total(spark):
+    lines = [
+        (i, f"{700000 + i}", "S", "x", q, dt.datetime(2010, 1, 1), p, 1 + i // 2, "UK", "Year 2009-2010")
+        for i, (q, p) in enumerate([(1000.0, 4e12), (1.0, 2.5), (1.0, 1.0)])
+    ]
+    total = historical.customer_totals(cleaning.clean_lines(spark.createDataFrame(lines, LANDED_SCHEMA), "historical"))
+    assert {r["customer_id"]: r["total_price"] for r in total.collect()} == {1: 4e15 + 2.5, 2: 1.0}

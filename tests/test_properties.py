@@ -3,24 +3,22 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lifelens.operators.quantiles import DuplicateEdgesError, value_bins
+from lifelens.operators.quantiles import DuplicateEdgesError, quantile_bins
 
 
 @settings(max_examples=12, deadline=None)
 @given(
     values=st.lists(st.integers(min_value=0, max_value=40), min_size=2, max_size=60),
     q=st.sampled_from([4, 5]),
-    strategy=st.sampled_from(["histogram", "range"]),
 )
-def test_bins_agree_with_pandas_quantile_cut(spark, values, q, strategy):
+def test_bins_agree_with_pandas_quantile_cut(spark, values, q):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "customer_id long, v double")
-    kw = {"tiebreak": "customer_id", "strategy": "range"} if strategy == "range" else {"strategy": "histogram"}
     try:
         expected = (pd.qcut(pd.Series(values, dtype=float), q, labels=False) + 1).tolist()
     except ValueError:
         with pytest.raises(DuplicateEdgesError):
-            value_bins(df, "v", q, **kw)
+            quantile_bins(df, {"v": None}, q)["v"]
         return
-    col = value_bins(df, "v", q, **kw)
+    col = quantile_bins(df, {"v": None}, q)["v"]
     got = [r["b"] for r in df.select("customer_id", col.alias("b")).orderBy("customer_id").collect()]
     assert got == expected
