@@ -1,7 +1,7 @@
 """Predicted customer lifetime value from BG/NBD and Gamma-Gamma models.
 
-Plan: one scan of the sheet with pushed-down cleaning filters, one stacked
-histogram job for the capping limits, one shuffle by customer into a
+Plan: one scan of the sheet with pushed-down cleaning filters, one more
+for the capping limits, one shuffle by customer into a
 checkpointed summary, the two fits side by side (one short Spark job per
 optimiser iteration; the summary stays on the executors), then one
 projection that scores every customer (each expected-purchase series is
