@@ -16,8 +16,15 @@ from lifelens.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: those with no text or no letter."""
-    found = language_id.predict(docs, language_id.fit(docs))
+    """Drop documents that can't have a language: those with no text or no letter.
+
+    Which language is predicted, and how surely, rejects nothing.  Without any
+    labelled text there is no prediction, and the same documents go.
+    """
+    model = language_id.fit(docs)
+    if model is None:
+        return docs.where(language_id.has_letter())
+    found = language_id.predict(docs, model)
     rejected = found.where(found.lang_pred == language_id.UNDETERMINED).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti")
 

@@ -188,6 +188,11 @@ def fit(docs: DataFrame, *, texts: int = TEXTS_PER_LANGUAGE, seed: int = 0) -> M
     return train(np.concatenate(columns, axis=1), np.array(labels), languages, seed=seed)
 
 
+def has_letter(text: str = "text") -> F.Column:
+    """False for a null text too."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) of every row of `docs` (doc_id, text).
 
@@ -195,8 +200,7 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     every text without a model.  Other columns are ignored; repeated rows stay
     repeated.
     """
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", has_letter.alias("has_letter"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", has_letter().alias("has_letter"))
     if model is None:
         return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)

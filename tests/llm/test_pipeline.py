@@ -39,3 +39,11 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert masked.text.endswith("write to <EMAIL> now") and masked.n_chars == len(masked.text)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == left
+
+
+def test_unlabelled_documents_stay(spark, tmp_path):
+    rows = [(1, "plain words", None), (2, "123 456", None), (3, None, None), (4, "слово", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 4}
