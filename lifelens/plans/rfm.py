@@ -56,22 +56,22 @@ def rfm_metrics(clean: DataFrame, as_of: str | dt.datetime, *, weight: str | Non
     )
 
 
-def score_customers(customers: DataFrame, *, patterns: dict[str, str] | None = None) -> DataFrame:
-    """Add the three quintile scores, the two-digit code and the segment.
+def score_customers(
+    customers: DataFrame, *, patterns: dict[str, str] | None = None, with_monetary: bool = True
+) -> DataFrame:
+    """Add the quintile scores, the two-digit code and the segment.
 
     recency_score runs 5 (most recent) to 1; frequency_score ranks customers
     by (frequency, customer_id), so equal frequencies get consecutive
-    positions; monetary_score runs 1 (lowest spend) to 5 and does not affect
-    the segment.
+    positions; monetary_score runs 1 (lowest spend) to 5.  The segment doesn't
+    depend on spend, so without `with_monetary` that score is left out, and
+    customers who all spend the same still get their segments.
     """
-    bins = quantile_bins(customers, {"recency": None, "frequency": "customer_id", "monetary": None}, 5)
-    scored = customers.withColumns(
-        {
-            "recency_score": (F.lit(6) - bins["recency"]).cast("int"),
-            "frequency_score": bins["frequency"],
-            "monetary_score": bins["monetary"],
-        }
-    )
+    ranked = {"recency": None, "frequency": "customer_id"} | ({"monetary": None} if with_monetary else {})
+    bins = quantile_bins(customers, ranked, 5)
+    scores = {f"{name}_score": column for name, column in bins.items()}
+    scores["recency_score"] = (F.lit(6) - bins["recency"]).cast("int")
+    scored = customers.withColumns(scores)
     scored = scored.withColumn("RFM_SCORE", rfm_code(F.col("recency_score"), F.col("frequency_score")))
     return scored.withColumn("segment", segment_of(F.col("RFM_SCORE"), patterns))
 
@@ -92,15 +92,22 @@ def rfm(
     is also written there as CSV with a header row.  With `weight`, each line
     stands for that many identical lines.
     """
-    clean = clean_lines(lines, "rfm")
-    customers = materialize(rfm_metrics(clean, as_of, weight=weight).where(F.col("monetary") > 0))
-    scored = score_customers(customers, patterns=patterns)
-    out = scored.select(*(RFM_DETAILED_COLUMNS if detailed else RFM_COLUMNS))
+    metrics = rfm_metrics(clean_lines(lines, "rfm"), as_of, weight=weight)
+    out = segment_customers(metrics, detailed=detailed, patterns=patterns)
     if csv_path is not None:
         write_csv(out, csv_path)
     return out
 
 
+def segment_customers(
+    metrics: DataFrame, *, detailed: bool = False, patterns: dict[str, str] | None = None
+) -> DataFrame:
+    """Scores and segments of the paying customers among those with RFM metrics."""
+    customers = materialize(metrics.where(F.col("monetary") > 0))
+    scored = score_customers(customers, patterns=patterns, with_monetary=detailed)
+    return scored.select(*(RFM_DETAILED_COLUMNS if detailed else RFM_COLUMNS))
+
+
 def rfm_segment_summary(segments: DataFrame) -> DataFrame:
     """Size and mean recency, frequency and monetary value per segment."""
     return segments.groupBy("segment").agg(

@@ -209,3 +209,18 @@ def test_a_mistyped_price_stays_in_the_total(spark):
     ]
     total = historical.customer_totals(cleaning.clean_lines(spark.createDataFrame(lines, LANDED_SCHEMA), "historical"))
     assert {r["customer_id"]: r["total_price"] for r in total.collect()} == {1: 4e15 + 2.5, 2: 1.0}
+
+
+def test_equal_spenders_get_segments_but_no_spend_quintiles(spark):
+    # Thirty made-up customers who each spent the same, on different days.
+    rows = [
+        (i, f"{200000 + i}", "S1", "mug", 1.0, _ts(f"2010-11-{i + 1:02d} 10:00"), 5.0, i, "UK", "Year 2009-2010")
+        for i in range(30)
+    ]
+    lines = spark.createDataFrame(rows, LANDED_SCHEMA)
+    assert rfm.rfm(lines, AS_OF).where("segment IS NOT NULL").count() == 30
+    with pytest.raises(DuplicateEdgesError):
+        rfm.rfm(lines, AS_OF, detailed=True)
+    same_day = lines.withColumn("invoice_date", F.lit(_ts("2010-11-01 10:00")).cast("timestamp_ntz"))
+    with pytest.raises(DuplicateEdgesError):
+        rfm.rfm(same_day, AS_OF)
