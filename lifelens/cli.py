@@ -15,11 +15,27 @@ import argparse
 import inspect
 import sys
 
-from lifelens.plans import feed, historical, kpis, predicted, profiling, rfm, sheets, workbooks
+from lifelens.plans import (
+    baskets,
+    cancellations,
+    feed,
+    historical,
+    history,
+    kpis,
+    predicted,
+    profiling,
+    rfm,
+    scorecard,
+    sheets,
+    workbooks,
+)
 from lifelens.streaming import feed_streams
 
 # Every `run_` function of these modules is a job, named without the prefix.
-MODULES = (profiling, rfm, historical, predicted, sheets, kpis, feed, workbooks, feed_streams)
+MODULES = (
+    profiling, rfm, historical, predicted, sheets, kpis, feed, workbooks, feed_streams,
+    history, scorecard, baskets, cancellations,
+)
 JOBS = {
     name.removeprefix("run_"): job
     for module in MODULES

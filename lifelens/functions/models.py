@@ -14,6 +14,7 @@ Hardie 2013):
     P(k)  = B(a,b+k)/B(a,b) · NB(k) + 1{k>0} · B(a+1,b+k−1)/B(a,b) · [1 − Σ_{j<k} NB(j)]
     E[M]  = p (v + x m) / (p x + q − 1)
     clv   = E[M] · Σ_{i=1..months} (E(w·i) − E(w·(i−1))) / (1+d)^i
+    alive = 1 / [1 + 1{x>0} · a/(b+x−1) · ((α+T)/(α+tx))^(r+x)]
 
 The first form of E(t) is Euler's transformation of the textbook one, which
 converges in far fewer terms for large x.
@@ -93,9 +94,19 @@ def expected_purchases_sql(t: float, params: PurchaseParams, x: str, tx: str, T:
         f"{step}, acc -> acc.total)"
     )
     numer = f"({c} / {_num(p.a - 1.0)} * (1.0 - pow(1.0 - {z}, {_num(p.a - 1.0)}) * {series}))"
+    return f"({numer} / {dropout_odds_sql(p, x, tx, T)})"
+
+
+def dropout_odds_sql(p: PurchaseParams, x: str, tx: str, T: str) -> str:
+    """SQL text of one plus the odds that a customer has dropped out."""
+    xd = f"CAST(({x}) AS DOUBLE)"
     ratio = f"pow(({_num(p.alpha)} + ({T})) / ({_num(p.alpha)} + ({tx})), {_num(p.r)} + {xd})"
-    denom = f"(1.0 + CASE WHEN ({x}) > 0 THEN {_num(p.a)} / ({_num(p.b)} + {xd} - 1) * {ratio} ELSE 0.0 END)"
-    return f"({numer} / {denom})"
+    return f"(1.0 + CASE WHEN ({x}) > 0 THEN {_num(p.a)} / ({_num(p.b)} + {xd} - 1) * {ratio} ELSE 0.0 END)"
+
+
+def alive_probability(params: PurchaseParams, x: str, tx: str, T: str) -> Column:
+    """Probability that a customer is still active: 1 without repeat purchases, and higher the later the last one."""
+    return F.expr(f"1.0 / {dropout_odds_sql(params, x, tx, T)}")
 
 
 def expected_purchases(t: float, params: PurchaseParams, x: str, tx: str, T: str) -> Column:

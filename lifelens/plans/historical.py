@@ -89,8 +89,14 @@ def tier_column(df: DataFrame, value: str, labels: list[str] | None = None) -> F
 
 def historical_cltv(lines: DataFrame, *, profit: float = 0.10, csv_path: str | None = None) -> DataFrame:
     """Invoice lines of one period to each customer's historical lifetime value and tier, exported to `csv_path` if given."""
-    clean = clean_lines(lines, "historical")
-    customers = materialize(customer_totals(clean))
+    result = value_customers(materialize(customer_totals(clean_lines(lines, "historical"))), profit=profit)
+    if csv_path is not None:
+        write_csv(result, csv_path)
+    return result
+
+
+def value_customers(customers: DataFrame, *, profit: float = 0.10) -> DataFrame:
+    """Lifetime value and tier of each customer of a materialised table of totals."""
     n, repeat = churn_stats(customers)
     if n == 0:
         raise ValueError("no customers left after cleaning")
@@ -108,10 +114,7 @@ def historical_cltv(lines: DataFrame, *, profit: float = 0.10, csv_path: str | N
     )
     valued = valued.withColumn("customer_value", F.col("average_order_value") * F.col("purchase_frequency"))
     valued = valued.withColumn("cltv", F.col("customer_value") / F.lit(churn) * F.col("profit_margin"))
-    result = valued.withColumn("segment", tier_column(valued, "cltv")).select(*CLTV_COLUMNS)
-    if csv_path is not None:
-        write_csv(result, csv_path)
-    return result
+    return valued.withColumn("segment", tier_column(valued, "cltv")).select(*CLTV_COLUMNS)
 
 
 def tier_summary(valued: DataFrame, measures: list[str]) -> DataFrame:

@@ -113,19 +113,38 @@ def predicted_cltv(
     params_path: str | None = None,
 ) -> DataFrame:
     """Fit both models on the repeat-customer summary and score every summary customer."""
-    summary = materialize(lifetime_summary(predictive_lines(lines), as_of))
+    out = forecast(
+        materialize(lifetime_summary(predictive_lines(lines), as_of)),
+        months=months,
+        discount_rate=discount_rate,
+        purchase_penalizer=purchase_penalizer,
+        spend_penalizer=spend_penalizer,
+        params_path=params_path,
+    )
+    if csv_path is not None:
+        write_csv(out, csv_path)
+    return out
+
+
+def forecast(
+    summary: DataFrame,
+    *,
+    months: int = 3,
+    discount_rate: float = 0.01,
+    purchase_penalizer: float = 0.001,
+    spend_penalizer: float = 0.01,
+    params_path: str | None = None,
+) -> DataFrame:
+    """Fit both models on a materialised customer summary and score its customers."""
     (purchase, _), (spend, _) = run_concurrently(
         lambda: fit_bgnbd(summary, penalizer=purchase_penalizer),
         lambda: fit_gamma_gamma(summary, penalizer=spend_penalizer),
     )
     if params_path is not None:
-        spark = lines.sparkSession
+        spark = summary.sparkSession
         save_params(purchase_params_frame(spark, purchase), f"{params_path}/purchase")
         save_params(spend_params_frame(spark, spend), f"{params_path}/spend")
-    out = score(summary, purchase, spend, months=months, discount_rate=discount_rate)
-    if csv_path is not None:
-        write_csv(out, csv_path)
-    return out
+    return score(summary, purchase, spend, months=months, discount_rate=discount_rate)
 
 
 def purchase_calibration(summary: DataFrame, params: M.PurchaseParams, max_count: int = 6) -> DataFrame:
@@ -190,6 +209,20 @@ def run_expected_purchases(spark: SparkSession, data_dir: str, params: M.Purchas
     )
 
 
+def run_alive_probability(
+    spark: SparkSession,
+    data_dir: str,
+    params: M.PurchaseParams = M.PurchaseParams(),
+    purchase_params_path: str | None = None,
+) -> DataFrame:
+    """Probability that each summary customer is still active, under given or stored parameters."""
+    if purchase_params_path is not None:
+        params = load_purchase_params(spark, purchase_params_path)
+    return run_lifetime_summary(spark, data_dir).select(
+        "customer_id", M.alive_probability(params, "frequency", "recency", "T").alias("alive_probability")
+    )
+
+
 def run_expected_purchases_total(
     spark: SparkSession, data_dir: str, params: M.PurchaseParams = M.PurchaseParams()
 ) -> DataFrame:
@@ -555,3 +588,11 @@ def run_holdout_spend_check(
     end = dt.datetime.strptime(holdout_end, "%Y-%m-%d %H:%M:%S")
     start = end - dt.timedelta(weeks=holdout_weeks)
     return holdout_spend_check(invoice_lines(spark, data_dir, sheet), start, end)
+
+ALIVE_PROBABILITY_SQL = f"""
+SELECT customer_id,
+       1 / (1 + CASE WHEN frequency > 0
+                     THEN 0.793 / (2.426 + frequency - 1) * pow((4.414 + T) / (4.414 + recency), 0.243 + frequency)
+                     ELSE 0 END) AS alive_probability
+FROM ({LIFETIME_SUMMARY_SQL})
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -25,6 +26,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def default_work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for a job's tables and progress under the cluster's shared checkpoint folder."""
+    root = checkpoint_dir(spark)
+    if root is None:
+        raise ValueError("set spark.checkpoint.dir to a shared folder, or name a folder for the job's tables")
+    return f"{root.rstrip('/')}/lifelens_jobs/{job}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, *, reliable: bool = True) -> DataFrame:
     """Keep a table that several jobs will read.
 

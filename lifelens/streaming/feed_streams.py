@@ -16,29 +16,19 @@ once, however often the job stops and restarts.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifelens.functions.expressions import MONEY_TYPE, to_money
 from lifelens.operators import feed as feed_ops
 from lifelens.schema import LINE_COLUMNS, RAW_FEED_SCHEMA
-from lifelens.session import checkpoint_dir
+from lifelens.session import default_work_dir
 
 FEED_COLUMNS = ["feed_seq", "received_at", "action", "line_id", *LINE_COLUMNS]
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def default_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for a job's tables and progress under the cluster's shared checkpoint folder."""
-    root = checkpoint_dir(spark)
-    if root is None:
-        raise ValueError("set spark.checkpoint.dir to a shared folder, or pass work_dir")
-    return f"{root.rstrip('/')}/lifelens_streams/{job}-{uuid.uuid4().hex}"
-
-
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw feed table, one file or a folder of files, as a file stream."""
     reader = spark.readStream.schema(RAW_FEED_SCHEMA)

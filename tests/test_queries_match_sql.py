@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from lifelens.plans import feed, historical, kpis, predicted, profiling, rfm, sheets
+from lifelens.plans import baskets, cancellations, feed, historical, history, kpis, predicted, profiling, rfm, sheets
 from lifelens.streaming import feed_streams
 
 CASES = {
@@ -57,6 +57,11 @@ CASES = {
     "rfm_after_feed": (feed.run_rfm_after_feed, feed.RFM_AFTER_FEED_SQL),
     "feed_stream_daily_sales": (feed_streams.run_feed_stream_daily_sales, feed_streams.FEED_STREAM_DAILY_SALES_SQL),
     "rfm_segment_revenue_share": (rfm.run_rfm_segment_revenue_share, rfm.RFM_SEGMENT_REVENUE_SHARE_SQL),
+    "product_pairs": (baskets.run_product_pairs, baskets.PRODUCT_PAIRS_SQL),
+    "cancellation_matches": (cancellations.run_cancellation_matches, cancellations.CANCELLATION_MATCHES_SQL),
+    "segment_history": (history.run_segment_history, history.SEGMENT_HISTORY_SQL),
+    "latest_segment_moves": (history.run_latest_segment_moves, history.LATEST_SEGMENT_MOVES_SQL),
+    "alive_probability": (predicted.run_alive_probability, predicted.ALIVE_PROBABILITY_SQL),
     "cltv_tier_changes": (historical.run_cltv_tier_changes, historical.CLTV_TIER_CHANGES_SQL),
 }
 
