@@ -7,7 +7,7 @@ linked in the whole corpus tells which counterparts are typical.
 
 Neither tokenizer merges across a single space between two other characters,
 so a text's alignment is that of its words in a row.  Each chunk of texts
-aligns every distinct word once and keeps its texts as word numbers.  A chunk
+encodes every distinct word once and keeps its texts as word numbers.  A chunk
 then counts its pairs, Spark adds the counts up over all chunks, and each
 chunk gets back the totals of its own pairs only.
 """
@@ -31,10 +31,14 @@ from lifelens.llm.storage import written
 from lifelens.sources.tables import read_table
 
 # Code points of text in one chunk; a longer text is a chunk of its own.
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 8_000_000
+# Words encoded in one call.
+_JOINED_WORDS = 1000
 # Bytes of alignment text that a task hands to Spark at once, beyond the last document.
-OUTPUT_BYTES = 16_000_000
+OUTPUT_BYTES = 8_000_000
 
+# How sentence pieces write a space.
+_SPACE_SIGN = "▁"
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -83,14 +87,37 @@ class TokenizerPair:
         self.bytes_b = []
         for i in range(self.b.get_piece_size()):
             piece = self.b.id_to_piece(i)
-            self.bytes_b.append(bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode())
+            self.bytes_b.append(bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(_SPACE_SIGN, " ").encode())
         self.length_a = np.array([len(t) for t in self.bytes_a])
         self.length_b = np.array([len(t) for t in self.bytes_b])
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each word after a space by A, and of each word by B, which adds the space itself."""
-        a = self.a.encode_batch_fast([" " + word for word in words], add_special_tokens=False)
-        return [e.ids for e in a], self.b.encode(words, num_threads=1)
+    def encode(self, words: list[str]) -> tuple[list[int], list[np.ndarray]]:
+        """Encode distinct words, each after a space, all in a row.
+
+        Returns the places of the words in that row, and (A ids, A lengths, B
+        ids, B lengths, word lengths), lengths in bytes.  A word whose bytes a
+        tokenizer changes, such as B's own sign for a space, isn't in the row.
+        """
+        # Words that begin or end with white space, or hold that sign, don't mix with others.
+        alone = [i for i, w in enumerate(words) if w[0].isspace() or w[-1].isspace() or _SPACE_SIGN in w]
+        apart = set(alone)
+        rest = [i for i in range(len(words)) if i not in apart]
+        groups = [rest[i : i + _JOINED_WORDS] for i in range(0, len(rest), _JOINED_WORDS)] + [[i] for i in alone]
+        row, ids_a, ids_b = [], [], []
+        while groups:
+            group = groups.pop()
+            text = " ".join([words[i] for i in group])
+            a = self.a.encode(" " + text, add_special_tokens=False).ids
+            b, want = self.b.encode(text), b" " + text.encode("utf-8", "surrogatepass")
+            if b"".join([self.bytes_a[t] for t in a]) == want == b"".join([self.bytes_b[t] for t in b]):
+                row += group
+                ids_a.append(np.array(a, np.int64))
+                ids_b.append(np.array(b, np.int64))
+            elif len(group) > 1:
+                groups += [[i] for i in group]
+        a, b = (np.concatenate([np.empty(0, np.int64), *ids]) for ids in (ids_a, ids_b))
+        lengths = np.array([1 + len(words[i].encode()) for i in row], np.int64)
+        return row, [a, self.length_a[a], b, self.length_b[b], lengths]
 
 
 @lru_cache(1)
@@ -99,116 +126,94 @@ def tokenizer_pair(path_a: str, path_b: str) -> TokenizerPair:
     return TokenizerPair(path_a, path_b)
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All values in one array, and the list number of each."""
-    sizes = np.array([len(own) for own in lists], np.int64)
-    values = np.fromiter((v for own in lists for v in own), np.int64, int(sizes.sum()))
-    return values, np.repeat(np.arange(len(lists)), sizes)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32, all their lowest bytes first and the highest, mostly zero, last: that compresses well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
 class AlignedWords:
-    """The alignment of distinct words, each after a space: counts, pairs and text of every word."""
-
-    def __init__(self, words: list[str], tokenizers: TokenizerPair) -> None:
-        found_a, found_b = tokenizers.encode(words)
-        bytes_a, bytes_b = tokenizers.bytes_a, tokenizers.bytes_b
-        # A tokenizer that changes a word's bytes (a text may hold its sign for a space) can't be aligned there.
-        self.whole = np.ones(len(words), bool)
-        for i, word in enumerate(words):
-            spaced = b" " + word.encode("utf-8", "surrogatepass")
-            if b"".join([bytes_a[t] for t in found_a[i]]) != spaced or b"".join([bytes_b[t] for t in found_b[i]]) != spaced:
-                self.whole[i] = False
-                found_a[i], found_b[i] = [], []
-        (a, word_a), (b, word_b) = _flat(found_a), _flat(found_b)
-        ends_a, ends_b = np.cumsum(tokenizers.length_a[a]), np.cumsum(tokenizers.length_b[b])
-        group_a, group_b, link_a, link_b = align(
-            ends_a - tokenizers.length_a[a], ends_a, ends_b - tokenizers.length_b[b], ends_b
-        )
-        n = len(words)
+    """The alignment of encoded words: their counts, and every link's pair of ids."""
+
+    def __init__(self, a: np.ndarray, length_a: np.ndarray, b: np.ndarray, length_b: np.ndarray, lengths: np.ndarray) -> None:
+        ends_a, ends_b, ends = np.cumsum(length_a), np.cumsum(length_b), np.cumsum(lengths)
+        group_a, group_b, link_a, link_b = align(ends_a - length_a, ends_a, ends_b - length_b, ends_b)
+        word_a, word_b, n = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b), len(lengths)
         last = np.append(group_a[1:] != group_a[:-1], True)[: len(a)]
-        groups = np.bincount(word_a[last], minlength=n)
-        self.sizes = np.stack([np.bincount(word_a, minlength=n), np.bincount(word_b, minlength=n), groups], 1)
+        counts = [word_a, word_b, word_a[last], word_a[link_a]]
+        self.sizes = np.stack([np.bincount(words, minlength=n) for words in counts], 1)
         self.pairs, self.link_pair = np.unique(a[link_a] << 32 | b[link_b], return_inverse=True)
-        self.link_ends = np.cumsum(np.bincount(word_a[link_a], minlength=n))
-        self.texts = self._texts(a, word_a, group_a, b, group_b, groups)
+        self.ids, self.groups = (a, b), (group_a, group_b)
 
-    @staticmethod
-    def _texts(a, word_a, group_a, b, group_b, groups) -> list[str]:
+    def texts(self) -> list[str]:
         """`a1,a2|b1;a3|b2,b3` of each word."""
-        side = np.repeat([0, 1], [len(a), len(b)])
-        group = np.concatenate([group_a, group_b])
+        side, group = np.repeat([0, 1], [len(ids) for ids in self.ids]), np.concatenate(self.groups)
         order = np.lexsort((side, group))
-        ids, side, group = np.concatenate([a, b])[order], side[order], group[order]
+        ids, side, group = np.concatenate(self.ids)[order], side[order], group[order]
         after = np.full(len(ids), 2)
         after[:-1] = np.where(group[1:] != group[:-1], 2, np.where(side[1:] != side[:-1], 1, 0))
         signs = [",", "|", ";"]
-        whole = "".join([f"{i}{signs[s]}" for i, s in zip(ids.tolist(), after.tolist(), strict=True)])
-        own = whole.split(";")
-        ends = np.cumsum(groups).tolist()
-        return [";".join(own[end - size : end]) for end, size in zip(ends, groups.tolist(), strict=True)]
+        groups = "".join([f"{i}{signs[s]}" for i, s in zip(ids.tolist(), after.tolist(), strict=True)]).split(";")
+        ends = np.cumsum(self.sizes[:, 2]).tolist()
+        return [";".join(groups[start:end]) for start, end in zip([0, *ends], ends, strict=False)]
 
 
-# A chunk has a row for each text (its words, by number) and one for the distinct words themselves.
+# A chunk has a row for each text (its words, by number) and one for the encoded words themselves.
+_ENCODED = ["a", "length_a", "b", "length_b", "lengths"]
 _CHUNK_SCHEMA = pa.schema(
-    [
-        ("chunk", pa.int64()),
-        ("doc_id", pa.int64()),
-        ("words", pa.binary()),
-        ("sizes", pa.binary()),
-        ("link_ends", pa.binary()),
-        ("link_pair", pa.binary()),
-        ("texts", pa.large_string()),
-        ("pairs", pa.list_(pa.struct([("pair", pa.int64()), ("n", pa.int64())]))),
-    ]
+    [("chunk", pa.int64()), ("doc_id", pa.int64()), ("words", pa.binary())]
+    + [(name, pa.binary()) for name in _ENCODED]
+    + [("pairs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]
 )
 _CHUNK_TYPES = (
-    "chunk long, doc_id long, words binary, sizes binary, link_ends binary, link_pair binary, texts string, "
-    "pairs array<struct<pair: long, n: long>>"
+    "chunk long, doc_id long, words binary, "
+    + "".join(f"{name} binary, " for name in _ENCODED)
+    + "pairs array<long>, counts array<long>"
 )
 
 
+def _chunk(chunk: int, doc_ids: list, texts: list[str | None], tokenizers: TokenizerPair) -> pa.RecordBatch:
+    numbers: defaultdict[str, int] = defaultdict(count().__next__)
+    own = [np.array([numbers[word] for word in _BETWEEN_WORDS.split(text)] if text else [], np.int64) for text in texts]
+    row, encoded = tokenizers.encode(list(numbers))
+    place = np.full(len(numbers), -1)
+    place[row] = np.arange(len(row))
+    del numbers
+    own = [place[words] for words in own]
+    own = [words if (words >= 0).all() else words[:0] for words in own]
+    aligned = AlignedWords(*encoded)
+    uses = np.bincount(np.concatenate(own), minlength=len(row))
+    # Doubles hold these counts exactly.
+    counts = np.bincount(aligned.link_pair, np.repeat(uses, aligned.sizes[:, 3]), len(aligned.pairs)).astype(np.int64)
+    rows = len(texts)
+    columns = [[chunk] * (rows + 1), [*doc_ids, None], [*map(_packed, own), None]]
+    columns += [[None] * rows + [_packed(values)] for values in encoded]
+    columns += [[None] * rows + [values] for values in (aligned.pairs, counts)]
+    arrays = [pa.array(c, kind) for c, kind in zip(columns, _CHUNK_SCHEMA.types, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, schema=_CHUNK_SCHEMA)
+
+
 def _chunks(docs: DataFrame, path_a: str, path_b: str, chunk_chars: int) -> DataFrame:
-    """Texts as word numbers, and the aligned words, chunk by chunk."""
-
-    def aligned(chunk: int, doc_ids: list, texts: list[str | None], tokenizers: TokenizerPair) -> pa.RecordBatch:
-        numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        own = [
-            np.array([numbers[word] for word in _BETWEEN_WORDS.split(text)] if text else [], np.int32) for text in texts
-        ]
-        words = AlignedWords(list(numbers), tokenizers)
-        own = [w if words.whole[w].all() else w[:0] for w in own]
-        uses = np.bincount(np.concatenate(own), minlength=len(numbers)) if own else np.zeros(len(numbers), np.int64)
-        links = np.diff(words.link_ends, prepend=0)
-        totals = np.zeros(len(words.pairs), np.int64)
-        np.add.at(totals, words.link_pair, np.repeat(uses, links))
-        pairs = [{"pair": p, "n": n} for p, n in zip(words.pairs.tolist(), totals.tolist(), strict=True)]
-        rows = len(texts)
-        shared = [words.sizes.astype("<i4"), words.link_ends.astype("<i8"), words.link_pair.astype("<i4")]
-        columns = [
-            [chunk] * (rows + 1),
-            [*doc_ids, None],
-            [*(w.astype("<i4").tobytes() for w in own), None],
-            *([None] * rows + [values.tobytes()] for values in shared),
-            [None] * rows + ["\n".join(words.texts)],
-            [None] * rows + [pairs],
-        ]
-        arrays = [pa.array(c, kind) for c, kind in zip(columns, _CHUNK_SCHEMA.types, strict=True)]
-        return pa.RecordBatch.from_arrays(arrays, schema=_CHUNK_SCHEMA)
+    """Texts as word numbers, and the encoded words with their pairs, chunk by chunk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = tokenizer_pair(path_a, path_b)
         chunk = TaskContext.get().partitionId() << 32
         doc_ids, texts, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                text = text.as_py()
                 if texts and size + len(text or "") > chunk_chars:
-                    yield aligned(chunk, doc_ids, texts, tokenizers)
+                    yield _chunk(chunk, doc_ids, texts, tokenizers)
                     chunk, doc_ids, texts, size = chunk + 1, [], [], 0
                 doc_ids.append(doc_id)
                 texts.append(text)
                 size += len(text or "")
         if texts:
-            yield aligned(chunk, doc_ids, texts, tokenizers)
+            yield _chunk(chunk, doc_ids, texts, tokenizers)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _CHUNK_TYPES)
 
@@ -219,18 +224,13 @@ _ALIGNED_TYPES = "doc_id long, n_a long, n_b long, n_groups long, n_links long,
 def _documents(chunk: pa.Table, counted: pa.Table) -> Iterator[pa.RecordBatch]:
     """The alignment of every text of a chunk, from its words and the corpus counts of its pairs."""
     is_text = chunk["words"].is_valid()
-    shared = chunk.filter(pa.compute.invert(is_text)).to_pylist()[0]
-    sizes = np.frombuffer(shared["sizes"], "<i4").reshape(-1, 3).astype(np.int64)
-    ends, link_pair = np.frombuffer(shared["link_ends"], "<i8"), np.frombuffer(shared["link_pair"], "<i4")
-    texts = shared["texts"].split("\n")
-    total, best = np.zeros(counted.num_rows, np.int64), np.zeros(counted.num_rows, np.int64)
-    at = counted["pos"].to_numpy()
-    total[at], best[at] = counted["total"].to_numpy(), counted["best"].to_numpy()
-
-    def per_word(values: np.ndarray) -> np.ndarray:
-        return np.diff(np.append(0, np.cumsum(values))[ends], prepend=0)
-
-    of_word = np.column_stack([sizes, per_word(np.ones(len(link_pair), np.int64)), per_word(best[link_pair]), per_word(total[link_pair])])
+    shared = chunk.filter(pa.compute.invert(is_text)).select(_ENCODED).to_pylist()[0]
+    aligned = AlignedWords(*(_unpacked(shared[name]) for name in _ENCODED))
+    texts, link_ends = aligned.texts(), np.cumsum(aligned.sizes[:, 3])
+    judged = np.zeros((counted.num_rows, 2), np.int64)
+    judged[counted["pos"].to_numpy()] = np.stack([counted["best"].to_numpy(), counted["total"].to_numpy()], 1)
+    sums = np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(judged[aligned.link_pair], axis=0)])
+    of_word = np.hstack([aligned.sizes, np.diff(sums[link_ends], axis=0, prepend=np.zeros((1, 2), np.int64))])
     names = [field.split()[0] for field in _ALIGNED_TYPES.split(", ")]
     rows, size = [], 0
 
@@ -240,7 +240,7 @@ def _documents(chunk: pa.Table, counted: pa.Table) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(arrays, names)
 
     for doc_id, words in zip(*(chunk.filter(is_text)[c].to_pylist() for c in ("doc_id", "words")), strict=True):
-        own = np.frombuffer(words, "<i4")
+        own = _unpacked(words)
         groups = ";".join([texts[w] for w in own.tolist()])
         rows.append((doc_id, *of_word[own].sum(axis=0).tolist(), groups))
         size += len(groups)
@@ -265,22 +265,22 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str, *, chunk_chars:
     rows count each, and other columns are ignored.
     """
     chunks = written(_chunks(docs, path_a, path_b, chunk_chars), "alignment")
-    pairs = chunks.where("pairs IS NOT NULL").select("chunk", F.posexplode("pairs").alias("pos", "own"))
-    totals = written(pairs.groupBy("own.pair").agg(F.sum("own.n").alias("total")), "pair-counts")
+    pairs = chunks.where("pairs IS NOT NULL").select("chunk", F.posexplode(F.arrays_zip("pairs", "counts")).alias("pos", "own"))
+    totals = written(pairs.groupBy(F.col("own.pairs").alias("pair")).agg(F.sum("own.counts").alias("total")), "pair-counts")
     of_b = F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b")
     # At most one row for each entry of B's vocabulary.
     highest = F.broadcast(totals.groupBy(of_b).agg(F.max("total").alias("highest")))
     judged = totals.withColumn("b", of_b).join(highest, "b").select(
         "pair", "total", ((F.col("total") == F.col("highest")) & (F.col("total") > 0)).cast("long").alias("best")
     )
-    counted = pairs.select("chunk", "pos", F.col("own.pair").alias("pair")).join(judged, "pair").select(
+    counted = pairs.select("chunk", "pos", F.col("own.pairs").alias("pair")).join(judged, "pair").select(
         F.col("chunk").alias("of_chunk"), F.col("pos").cast("long").alias("pos"), "total", "best"
     )
 
     def run(chunk: pa.Table, own: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(_documents(chunk, own)))
 
-    texts = chunks.drop("pairs")
+    texts = chunks.drop("pairs", "counts")
     return texts.groupBy("chunk").cogroup(counted.groupBy("of_chunk")).applyInArrow(run, _ALIGNED_TYPES)
 
 
