@@ -32,8 +32,8 @@ from lifelens.sources.tables import read_table
 
 # Code points of text in one chunk; a longer text is a chunk of its own.
 CHUNK_CHARS = 8_000_000
-# Words encoded in one call.
-_JOINED_WORDS = 1000
+# Words encoded in one call, and words aligned at a time.
+_JOINED_WORDS, _ALIGNED_WORDS = 1000, 20_000
 # Bytes of alignment text that a task hands to Spark at once, beyond the last document.
 OUTPUT_BYTES = 8_000_000
 
@@ -52,11 +52,11 @@ def align(
     """
     starts, ends = np.concatenate([starts_a, starts_b]), np.concatenate([ends_a, ends_b])
     order = np.lexsort((ends, starts))
-    reach = np.maximum.accumulate(ends[order])
     begins = np.ones(len(order), bool)
-    begins[1:] = starts[order][1:] >= reach[:-1]
+    begins[1:] = starts[order[1:]] >= np.maximum.accumulate(ends[order])[:-1]
     group = np.empty(len(order), np.int64)
     group[order] = np.cumsum(begins) - 1
+    del starts, ends, order, begins
     # The B tokens that overlap an A token are a series: from the first to end after its start to the last to start before its end.
     first = np.searchsorted(ends_b, starts_a, "right")
     overlaps = np.maximum(np.searchsorted(starts_b, ends_a, "left") - first, 0)
@@ -161,6 +161,15 @@ class AlignedWords:
         return [";".join(groups[start:end]) for start, end in zip([0, *ends], ends, strict=False)]
 
 
+def aligned_in_parts(a: np.ndarray, length_a: np.ndarray, b: np.ndarray, length_b: np.ndarray, lengths: np.ndarray) -> Iterator[AlignedWords]:
+    """Align encoded words some thousands at a time, so that the arrays in use stay small."""
+    ends_a, ends_b, ends = np.cumsum(length_a), np.cumsum(length_b), np.append(0, np.cumsum(lengths))
+    for first in range(0, len(lengths), _ALIGNED_WORDS):
+        last = min(first + _ALIGNED_WORDS, len(lengths))
+        own_a, own_b = (slice(*np.searchsorted(side, ends[[first, last]], "right")) for side in (ends_a, ends_b))
+        yield AlignedWords(a[own_a], length_a[own_a], b[own_b], length_b[own_b], lengths[first:last])
+
+
 # A chunk has a row for each text (its words, by number) and one for the encoded words themselves.
 _ENCODED = ["a", "length_a", "b", "length_b", "lengths"]
 _CHUNK_SCHEMA = pa.schema(
@@ -184,14 +193,20 @@ def _chunk(chunk: int, doc_ids: list, texts: list[str | None], tokenizers: Token
     del numbers
     own = [place[words] for words in own]
     own = [words if (words >= 0).all() else words[:0] for words in own]
-    aligned = AlignedWords(*encoded)
     uses = np.bincount(np.concatenate(own), minlength=len(row))
+    pairs, counts, first = [np.empty(0, np.int64)], [np.empty(0)], 0
+    for part in aligned_in_parts(*encoded):
+        links = np.repeat(uses[first : first + len(part.sizes)], part.sizes[:, 3])
+        first += len(part.sizes)
+        pairs.append(part.pairs)
+        counts.append(np.bincount(part.link_pair, links, len(part.pairs)))
+    pairs, place = np.unique(np.concatenate(pairs), return_inverse=True)
     # Doubles hold these counts exactly.
-    counts = np.bincount(aligned.link_pair, np.repeat(uses, aligned.sizes[:, 3]), len(aligned.pairs)).astype(np.int64)
+    counts = np.bincount(place, np.concatenate(counts), len(pairs)).astype(np.int64)
     rows = len(texts)
     columns = [[chunk] * (rows + 1), [*doc_ids, None], [*map(_packed, own), None]]
     columns += [[None] * rows + [_packed(values)] for values in encoded]
-    columns += [[None] * rows + [values] for values in (aligned.pairs, counts)]
+    columns += [[None] * rows + [values] for values in (pairs, counts)]
     arrays = [pa.array(c, kind) for c, kind in zip(columns, _CHUNK_SCHEMA.types, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=_CHUNK_SCHEMA)
 
@@ -223,14 +238,21 @@ _ALIGNED_TYPES = "doc_id long, n_a long, n_b long, n_groups long, n_links long,
 
 def _documents(chunk: pa.Table, counted: pa.Table) -> Iterator[pa.RecordBatch]:
     """The alignment of every text of a chunk, from its words and the corpus counts of its pairs."""
+    # This worker may have encoded chunks before; it needs no tokenizers any more.
+    tokenizer_pair.cache_clear()
     is_text = chunk["words"].is_valid()
     shared = chunk.filter(pa.compute.invert(is_text)).select(_ENCODED).to_pylist()[0]
-    aligned = AlignedWords(*(_unpacked(shared[name]) for name in _ENCODED))
-    texts, link_ends = aligned.texts(), np.cumsum(aligned.sizes[:, 3])
-    judged = np.zeros((counted.num_rows, 2), np.int64)
-    judged[counted["pos"].to_numpy()] = np.stack([counted["best"].to_numpy(), counted["total"].to_numpy()], 1)
-    sums = np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(judged[aligned.link_pair], axis=0)])
-    of_word = np.hstack([aligned.sizes, np.diff(sums[link_ends], axis=0, prepend=np.zeros((1, 2), np.int64))])
+    order = np.argsort(counted["pair"].to_numpy())
+    pairs = counted["pair"].to_numpy()[order]
+    judged = np.stack([counted["best"].to_numpy()[order], counted["total"].to_numpy()[order]], 1)
+    texts, of_word = [], [np.empty((0, 6), np.int64)]
+    for part in aligned_in_parts(*(_unpacked(shared[name]) for name in _ENCODED)):
+        sums = np.zeros((len(part.link_pair) + 1, 2), np.int64)
+        np.cumsum(judged[np.searchsorted(pairs, part.pairs)][part.link_pair], axis=0, out=sums[1:])
+        ends = np.append(0, np.cumsum(part.sizes[:, 3]))
+        of_word.append(np.hstack([part.sizes, np.diff(sums[ends], axis=0)]))
+        texts += part.texts()
+    of_word = np.concatenate(of_word)
     names = [field.split()[0] for field in _ALIGNED_TYPES.split(", ")]
     rows, size = [], 0
 
@@ -265,17 +287,17 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str, *, chunk_chars:
     rows count each, and other columns are ignored.
     """
     chunks = written(_chunks(docs, path_a, path_b, chunk_chars), "alignment")
-    pairs = chunks.where("pairs IS NOT NULL").select("chunk", F.posexplode(F.arrays_zip("pairs", "counts")).alias("pos", "own"))
-    totals = written(pairs.groupBy(F.col("own.pairs").alias("pair")).agg(F.sum("own.counts").alias("total")), "pair-counts")
+    pairs = chunks.where("pairs IS NOT NULL").select(
+        F.col("chunk").alias("of_chunk"), F.inline(F.arrays_zip("pairs", "counts")).alias("pair", "n")
+    )
+    totals = written(pairs.groupBy("pair").agg(F.sum("n").alias("total")), "pair-counts")
     of_b = F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b")
     # At most one row for each entry of B's vocabulary.
     highest = F.broadcast(totals.groupBy(of_b).agg(F.max("total").alias("highest")))
     judged = totals.withColumn("b", of_b).join(highest, "b").select(
         "pair", "total", ((F.col("total") == F.col("highest")) & (F.col("total") > 0)).cast("long").alias("best")
     )
-    counted = pairs.select("chunk", "pos", F.col("own.pairs").alias("pair")).join(judged, "pair").select(
-        F.col("chunk").alias("of_chunk"), F.col("pos").cast("long").alias("pos"), "total", "best"
-    )
+    counted = pairs.select("of_chunk", "pair").join(judged, "pair").select("of_chunk", "pair", "total", "best")
 
     def run(chunk: pa.Table, own: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(_documents(chunk, own)))
