@@ -22,8 +22,12 @@ from lifelens.plans import (
     historical,
     history,
     kpis,
+    markets,
+    percentiles,
     predicted,
     profiling,
+    recommendations,
+    refresh,
     rfm,
     scorecard,
     sheets,
@@ -34,7 +38,7 @@ from lifelens.streaming import feed_streams
 # Every `run_` function of these modules is a job, named without the prefix.
 MODULES = (
     profiling, rfm, historical, predicted, sheets, kpis, feed, workbooks, feed_streams,
-    history, scorecard, baskets, cancellations,
+    history, scorecard, baskets, recommendations, cancellations, refresh, percentiles, markets,
 )
 JOBS = {
     name.removeprefix("run_"): job

@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 import sys
 import warnings
+from collections.abc import Generator
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,16 +103,29 @@ class FitResult:
 DAMPING_TRIALS = (1e-2, 1.0, 1e2, 1e4)
 
 
-def _newton(evaluate_many, theta0: np.ndarray, *, max_iter: int = 200, gtol: float = 1e-9) -> FitResult:
-    """Minimise f over θ with damped Newton (Levenberg-Marquardt) steps.
+def _newton(evaluate_many, theta0: np.ndarray, *, max_iter: int = 200) -> FitResult:
+    """Minimise f over θ, where `evaluate_many(thetas)` returns (f, grad, hess) for each θ in one pass over the data."""
+    steps = newton_steps(theta0, max_iter=max_iter)
+    try:
+        thetas = next(steps)
+        while True:
+            thetas = steps.send(evaluate_many(thetas))
+    except StopIteration as end:
+        return end.value
+
+
+def newton_steps(
+    theta0: np.ndarray, *, max_iter: int = 200, gtol: float = 1e-9
+) -> Generator[list[np.ndarray], list[tuple], FitResult]:
+    """Damped Newton (Levenberg-Marquardt) steps of one minimisation.
 
-    `evaluate_many(thetas)` returns (f, grad, hess) for each θ in one pass over
-    the data, so each iteration tries several damping strengths in a single
-    Spark job and keeps the best step.
+    Yields the points to evaluate and takes (f, grad, hess) for each.  An
+    iteration tries several damping strengths at once and keeps the best
+    step, so that one Spark job is enough, for many minimisations together too.
     """
     lo, hi = LOG_BOUNDS
     theta = np.clip(np.array(theta0, dtype=float), lo, hi)
-    ((f, g, h),) = evaluate_many([theta])
+    ((f, g, h),) = yield [theta]
     lam = 1e-3
     it = 0
 
@@ -135,7 +149,7 @@ def _newton(evaluate_many, theta0: np.ndarray, *, max_iter: int = 200, gtol: flo
                     continue
                 trials.append((lam * factor, np.clip(theta + step, lo, hi)))
             if trials:
-                results = evaluate_many([t for _, t in trials])
+                results = yield [t for _, t in trials]
                 best = min(
                     (k for k in range(len(trials)) if np.isfinite(results[k][0])),
                     key=lambda k: results[k][0],
@@ -166,7 +180,7 @@ def _minimum(evaluate_many, size: int, max_iter: int, model: str) -> FitResult:
     return result
 
 
-def _to_log_space(p: np.ndarray, grad_p: np.ndarray, hess_p: np.ndarray):
+def to_log_space(p: np.ndarray, grad_p: np.ndarray, hess_p: np.ndarray):
     g = p * grad_p
     h = np.outer(p, p) * hess_p + np.diag(g)
     return g, h
@@ -331,7 +345,7 @@ def fit_bgnbd(
             f = -ll / n_total + penalizer * float(np.sum(p * p))
             grad_p = -gp / n_total + 2 * penalizer * p
             hess_p = -hp / n_total + 2 * penalizer * np.eye(4)
-            g, h = _to_log_space(p, grad_p, hess_p)
+            g, h = to_log_space(p, grad_p, hess_p)
             return f, g, h
 
         result = _minimum(evaluate_many, 4, max_iter, "BG/NBD")
@@ -434,7 +448,7 @@ def fit_gamma_gamma(
             f = -ll / n_total + penalizer * float(np.sum(par * par))
             grad_p = -gp / n_total + 2 * penalizer * par
             hess_p = -hp / n_total + 2 * penalizer * np.eye(3)
-            g, h = _to_log_space(par, grad_p, hess_p)
+            g, h = to_log_space(par, grad_p, hess_p)
             return f, g, h
 
         result = _minimum(evaluate_many, 3, max_iter, "Gamma-Gamma")

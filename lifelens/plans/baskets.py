@@ -24,12 +24,17 @@ from lifelens.sources.tables import invoice_lines
 PART_PRODUCTS = 200
 
 
-def basket_items(lines: DataFrame) -> DataFrame:
-    """Each product of each basket once: sold lines with an invoice and a product code, cancellations left out."""
+def sold_lines(lines: DataFrame) -> DataFrame:
+    """Lines with an invoice, a product code and a positive quantity, cancellations left out."""
     types = dict(lines.dtypes)
     sold = F.col("invoice").isNotNull() & ~has_upper_c(F.col("invoice")) & F.col("stock_code").isNotNull()
     sold = sold & is_present("quantity", types["quantity"]) & (F.col("quantity") > 0)
-    return lines.where(sold).select("invoice", "stock_code").distinct()
+    return lines.where(sold)
+
+
+def basket_items(lines: DataFrame) -> DataFrame:
+    """Each product of each basket once."""
+    return sold_lines(lines).select("invoice", "stock_code").distinct()
 
 
 def pair_counts(items: DataFrame, *, part_products: int = PART_PRODUCTS) -> DataFrame:

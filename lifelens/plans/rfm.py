@@ -338,3 +338,43 @@ SELECT segment, customers, CAST(revenue AS DOUBLE) AS revenue,
        CAST(revenue AS DOUBLE) / CAST((SELECT sum(revenue) FROM p) AS DOUBLE) AS revenue_share
 FROM p
 """
+
+
+def segment_outcomes(segments: DataFrame, later: DataFrame) -> DataFrame:
+    """How many customers of each segment bought in a later period, their invoices and their spend.
+
+    `later` holds the cleaned lines of that period.  The means are over all
+    customers of the segment, whether they bought or not.
+    """
+    bought = later.groupBy("customer_id").agg(
+        F.count_distinct("invoice").alias("invoices"), money_sum(F.col("total_price")).alias("spend")
+    )
+    return segments.select("customer_id", "segment").join(bought, "customer_id", "left").groupBy("segment").agg(
+        F.count("*").alias("customers"),
+        F.count("invoices").alias("buyers"),
+        (F.count("invoices") / F.count("*")).alias("buyer_share"),
+        F.avg(F.coalesce("invoices", F.lit(0))).alias("invoices_mean"),
+        F.avg(F.coalesce("spend", F.lit(0.0))).alias("spend_mean"),
+    )
+
+
+def run_segment_outcomes(
+    spark: SparkSession, data_dir: str, as_of: str = RFM_AS_OF, until: str = "2011-03-11 00:00:00"
+) -> DataFrame:
+    """Whether the segments of the earlier sheet foretell purchases in the three months after the run."""
+    dates = (F.col("invoice_date") >= as_timestamp_ntz(as_of)) & (F.col("invoice_date") < as_timestamp_ntz(until))
+    later = clean_lines(invoice_lines(spark, data_dir, SHEET_2010).where(dates), "rfm")
+    return segment_outcomes(run_rfm_segments(spark, data_dir, as_of=as_of), later)
+
+
+SEGMENT_OUTCOMES_SQL = f"""
+WITH later AS (
+  SELECT customer_id, count(DISTINCT invoice) AS invoices, CAST(sum(CAST(total_price AS DECIMAL(28,8))) AS DOUBLE) AS spend
+  FROM ({CLEAN_RFM_LINES_SQL.format(sheet="Year 2010-2011")})
+  WHERE invoice_date >= TIMESTAMP '2010-12-11 00:00:00' AND invoice_date < TIMESTAMP '2011-03-11 00:00:00'
+  GROUP BY customer_id
+)
+SELECT segment, count(*) AS customers, count(invoices) AS buyers, count(invoices) / count(*) AS buyer_share,
+       avg(coalesce(invoices, 0)) AS invoices_mean, avg(coalesce(spend, 0)) AS spend_mean
+FROM ({RFM_SEGMENTS_SQL}) LEFT JOIN later USING (customer_id) GROUP BY segment
+"""

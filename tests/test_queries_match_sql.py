@@ -7,7 +7,20 @@ import duckdb
 import pandas as pd
 import pytest
 
-from lifelens.plans import baskets, cancellations, feed, historical, history, kpis, predicted, profiling, rfm, sheets
+from lifelens.plans import (
+    baskets,
+    cancellations,
+    feed,
+    historical,
+    history,
+    kpis,
+    predicted,
+    profiling,
+    recommendations,
+    refresh,
+    rfm,
+    sheets,
+)
 from lifelens.streaming import feed_streams
 
 CASES = {
@@ -61,6 +74,9 @@ CASES = {
     "cancellation_matches": (cancellations.run_cancellation_matches, cancellations.CANCELLATION_MATCHES_SQL),
     "segment_history": (history.run_segment_history, history.SEGMENT_HISTORY_SQL),
     "latest_segment_moves": (history.run_latest_segment_moves, history.LATEST_SEGMENT_MOVES_SQL),
+    "customer_metrics_refresh": (refresh.run_customer_metrics_refresh, refresh.CUSTOMER_METRICS_REFRESH_SQL),
+    "customer_recommendations": (recommendations.run_customer_recommendations, recommendations.CUSTOMER_RECOMMENDATIONS_SQL),
+    "segment_outcomes": (rfm.run_segment_outcomes, rfm.SEGMENT_OUTCOMES_SQL),
     "alive_probability": (predicted.run_alive_probability, predicted.ALIVE_PROBABILITY_SQL),
     "cltv_tier_changes": (historical.run_cltv_tier_changes, historical.CLTV_TIER_CHANGES_SQL),
 }
