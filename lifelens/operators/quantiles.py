@@ -63,7 +63,9 @@ def order_statistics(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        sums = ranges.groupBy("label", "part").agg(F.sum("n").alias("n")).orderBy("label", "part").collect()
+        # A few rows for each partition: sorting them here saves Spark a range partitioning of its own.
+        sums = ranges.groupBy("label", "part").agg(F.sum("n").alias("n")).collect()
+        sums.sort(key=lambda row: (row["label"], row["part"]))
         totals = dict.fromkeys(columns, 0)
         for row in sums:
             totals[row["label"]] += row["n"]
