@@ -1,11 +1,12 @@
 """Deterministic WARC archives of web pages, written in parallel and read back.
 
-Pages are range-sorted by page_id.  Each task writes the archives of its range
-under temporary names, closes a file once its compressed size reaches the
-limit, and renames it when complete.  The files count only once the manifest,
-written last by Spark's job commit, lists them; a task that runs again writes
-the same bytes.  A payload that an earlier page already has becomes a revisit
-record, which holds headers only.
+Pages are range-sorted by page_id into shards whose borders depend on the
+pages alone, so the same pages give the same files on any cluster.  Each task
+writes the archives of its shards under temporary names, closes a file once
+its compressed size reaches the limit, and renames it when complete.  The
+files count only once the manifest, written last by Spark's job commit, lists
+them; a task that runs again writes the same bytes.  A payload that an earlier
+page already has becomes a revisit record, which holds headers only.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +31,8 @@ from lifelens.llm.storage import new_folder
 from lifelens.sources.tables import read_table
 
 FILE_BYTES = 32 << 20
+# Uncompressed payload in a shard, about; and the page_ids that are compared to find each border.
+SHARD_BYTES, SHARD_IDS = 64 << 20, 8
 ARCHIVED_AT = datetime(2024, 1, 1, tzinfo=UTC)
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MANIFEST = "file string, records long, bytes long, sha256 string"
@@ -59,17 +64,17 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 class _Files:
-    """The archives of one task: the next file begins when the current one is full."""
+    """The archives of one task: the next file begins with each shard, and when the current one is full."""
 
     def __init__(self, folder: str, limit: int) -> None:
         self.store, self.folder = fs.FileSystem.from_uri(folder)
-        self.limit, self.out, self.done = limit, None, []
+        self.limit, self.out, self.done, self.in_shard = limit, None, [], 0
 
     def add(self, page_id: int | None, sha: str, content: bytes) -> None:
         if self.out is None:
-            # No other task has this page and payload, so its first record names a file.
+            # No other shard has this page and payload, so its first record names a file.
             page = "none" if page_id is None else f"{page_id + (1 << 63):020d}"
-            self.name = f"pages-{page}-{sha[:12]}-{len(self.done):05d}.warc.gz"
+            self.name = f"pages-{page}-{sha[:12]}-{self.in_shard:05d}.warc.gz"
             self.temporary = f"{self.folder}/_{self.name}.{uuid.uuid4().hex}"
             self.out = self.store.open_output_stream(self.temporary)
             self.records, self.bytes, self.digest = 0, 0, hashlib.sha256()
@@ -85,10 +90,36 @@ class _Files:
             self.out.close()
             self.store.move(self.temporary, f"{self.folder}/{self.name}")
             self.done.append((self.name, self.records, self.bytes, self.digest.hexdigest()))
-            self.out = None
+            self.out, self.in_shard = None, self.in_shard + 1
 
+    def next_shard(self) -> None:
+        self.close()
+        self.in_shard = 0
 
-def write_archives(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTES, archived_at: datetime = ARCHIVED_AT) -> None:
+
+def shard_borders(pages: DataFrame, shard_bytes: int = SHARD_BYTES) -> np.ndarray:
+    """The page_ids with which shards begin, in order; null ids come before the first.
+
+    A hash of page_id picks SHARD_IDS ids a shard, whatever the partitions, and
+    every SHARD_IDS-th of them in order is a border.
+    """
+    total = pages.agg(F.count("page_id").alias("n"), F.sum(F.octet_length("html")).alias("bytes")).first()
+    shards = -(-(total["bytes"] or 0) // shard_bytes)
+    every = max(1, total["n"] // (SHARD_IDS * max(1, shards)))
+    picked = pages.where(F.expr(f"pmod(xxhash64(page_id), {every}) = 0")).select("page_id").dropna().distinct()
+    ids = np.sort(picked.toArrow()["page_id"].to_numpy())
+    # Few pages may have fewer ids than that.
+    return ids[:: max(1, -(-len(ids) // max(1, shards)))][1:]
+
+
+def write_archives(
+    pages: DataFrame,
+    folder: str,
+    *,
+    file_bytes: int = FILE_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    archived_at: datetime = ARCHIVED_AT,
+) -> None:
     """Write one record for each row of `pages` (page_id, url, html) into `folder`.
 
     `folder` is a URI that all executors reach; it gets archives/*.warc.gz and
@@ -111,10 +142,22 @@ def write_archives(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTE
     references = keyed.join(first, "sha").select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "sha", "first_id").distinct()
     merged = rows.select("*", F.sha1("html").alias("sha"), F.lit(None).cast("long").alias("first_id")).union(references)
 
+    borders = spark.sparkContext.broadcast(shard_borders(rows.select(F.col("page_id").cast("long"), "html"), shard_bytes))
+
+    @F.pandas_udf("long")
+    def shard_of(page_id: pd.Series) -> pd.Series:
+        known = page_id.notna()
+        found = pd.Series(0, page_id.index, "int64")
+        found[known] = np.searchsorted(borders.value, page_id[known].to_numpy("int64"), "right")
+        return found
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, at, refers_to, written = _Files(target, file_bytes), None, None, False
+        files, at, refers_to, written, shard = _Files(target, file_bytes), None, None, False, None
         for batch in batches:
             for row in batch.to_pylist():
+                if row["shard"] != shard:
+                    shard = row["shard"]
+                    files.next_shard()
                 if (row["page_id"], row["sha"]) != at:
                     at, refers_to, written = (row["page_id"], row["sha"]), None, False
                 if row["html"] is None:
@@ -130,8 +173,9 @@ def write_archives(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTE
             [("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64()), ("sha256", pa.string())]))
 
     (
-        merged.repartitionByRange("page_id", "sha")
-        .sortWithinPartitions("page_id", "sha", F.col("html").isNotNull(), "url")
+        merged.withColumn("shard", shard_of(F.col("page_id").cast("long")))
+        .repartition("shard")
+        .sortWithinPartitions("shard", "page_id", "sha", F.col("html").isNotNull(), "url")
         .mapInArrow(write, _MANIFEST)
         .write.parquet(f"{folder}/manifest")
     )

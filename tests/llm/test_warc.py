@@ -2,7 +2,7 @@ import base64
 import glob
 import hashlib
 
-from lifelens.llm.warc import read_archives, write_archives
+from lifelens.llm.warc import read_archives, shard_borders, write_archives
 
 PAGES = [
     (5, "http://a/5", "same"), (3, "http://a/3", "same"), (9, "http://a/9", "same"), (1, None, None), (2, "x\r\ny z", ""),
@@ -51,3 +51,26 @@ def test_files_outside_the_manifest_do_not_count(spark, tmp_path):
     assert read_archives(spark, folder).count() == 1
     write_archives(pages.limit(0), f"{tmp_path}/d")
     assert read_archives(spark, f"{tmp_path}/d").count() == 0
+
+
+def test_the_same_pages_give_the_same_files_whatever_the_partitions(spark, tmp_path):
+    # Enough made-up pages for Spark to estimate ranges from samples, in two orders and numbers of partitions.
+    pages = spark.range(60_000).selectExpr("id * id AS page_id", "concat('http://a/', id) AS url", "repeat(md5(string(id % 50000)), 4) AS html")
+    manifests = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (3, 11):
+            spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+            folder = f"{tmp_path}/{partitions}"
+            write_archives(pages.repartition(partitions), folder, file_bytes=100_000, shard_bytes=1_000_000)
+            manifests.append(sorted(map(tuple, spark.read.parquet(f"{folder}/manifest").collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert manifests[0] == manifests[1] and sum(m[1] for m in manifests[0]) == 60_000
+    assert shard_borders(pages, 1_000_000).size in range(6, 9)
+
+
+def test_pages_without_ids_or_payload(spark, tmp_path):
+    pages = spark.createDataFrame([(None, None, None), (None, "u", "")], "page_id long, url string, html string")
+    write_archives(pages, f"{tmp_path}/e")
+    assert read_archives(spark, f"{tmp_path}/e").count() == 2
