@@ -200,10 +200,31 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     every text without a model.  Other columns are ignored; repeated rows stay
     repeated.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", has_letter().alias("has_letter"))
+    return _predicted(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", model)
+
+
+def with_language(docs: DataFrame, model: Model | None) -> DataFrame:
+    """`docs` without the texts that can't have a language, and with the predicted one where lang is null.
+
+    A text without a letter, or null, has no language.  Whole rows pass
+    through the prediction, so no text is shuffled.  Without a model, lang
+    stays as it is.
+    """
+    lettered = docs.where(has_letter())
+    if model is None:
+        return lettered
+    found = _predicted(lettered.select(F.struct("*").alias("doc"), "text"), "doc", model)
+    return found.select(
+        *(F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns)
+    )
+
+
+def _predicted(rows: DataFrame, kept: str, model: Model | None) -> DataFrame:
+    """The column `kept` of rows (kept, text) with lang_pred and score."""
+    rows = rows.withColumn("has_letter", has_letter())
     if model is None:
-        return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+        return rows.select(kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predictor = Predictor(shared.value)
@@ -219,10 +240,10 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
             languages = np.where(known, names[best.astype(int)], UNDETERMINED)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(np.clip(np.where(known, score, 0.0), 0, 1), pa.float64())],
-                ["doc_id", "lang_pred", "score"],
+                [kept, "lang_pred", "score"],
             )
 
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(run, rows.select(kept).schema.add("lang_pred", "string").add("score", "double"))
 
 
 def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,13 @@ def test_unlabelled_documents_stay(spark, tmp_path):
     kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 4}
+
+
+def test_only_missing_labels_are_predicted(spark, tmp_path):
+    # Made-up texts in two alphabets.
+    rows = [(i, ("слово " if i % 2 else "word ") * 20, None if i > 90 else ("ru", "en")[i % 2 == 0], i) for i in range(100)]
+    docs = spark.createDataFrame([*rows, (None, "word word word", "xx", 0)], "doc_id long, text string, lang string, doc int")
+    got = corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == {
+        **{i: (text, ("ru", "en")[i % 2 == 0], i) for i, text, _, _ in rows}, None: ("word word word", "xx", 0)
+    }
