@@ -16,30 +16,32 @@ from lifelens.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that can't have a language: those with no text or no letter.
+    """Drop documents that can't have a language, those with no text or no letter, and label the unlabelled ones.
 
     Which language is predicted, and how surely, rejects nothing.  Without any
     labelled text there is no prediction, and the same documents go.
     """
-    model = language_id.fit(docs)
-    if model is None:
-        return docs.where(language_id.has_letter())
-    found = language_id.predict(docs, model)
-    rejected = found.where(found.lang_pred == language_id.UNDETERMINED).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return language_id.with_language(docs, language_id.fit(docs))
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """`docs` without the rejected ids.
+
+    The ids are written first: Spark then knows their size, and a short list
+    goes to the documents instead of all texts being shuffled to it.  Rows
+    without an id stay.
+    """
+    return docs.join(written(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    classes = shingle_join.join_on_shingles(docs)
-    copies = classes.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return _without(docs, shingle_join.join_on_shingles(docs).where("doc_id != component_id"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
-    found = decontamination.find_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    return _without(docs, decontamination.find_passages(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
