@@ -4,13 +4,16 @@ Two documents link when the Jaccard similarity of their sets of distinct word
 shingles reaches the threshold, compared in whole numbers.  The join is exact:
 
 1. Documents with equal sets are one entry from the start.
-2. If two sets link, they share one of the few rarest shingles of each
-   (their *short* inverted lists).  Only these few are shuffled.  Rarity comes
-   from a fixed-size table of shingle frequencies over all documents; any
-   table gives the same links, a good one gives fewer candidates.
-3. Candidates are settled by a T-occurrence search: short lists are
-   heap-merged, long ones probed by binary search (DivideSkip).
-4. Sets already in one component are not compared again, so a group of many
+2. Long sets are cut into parts by ranges of the shingles' hashes.  Sets that
+   link reach the threshold in at least one part, so parts are compared first,
+   and each is small enough for a few bits to tell it from most others.
+3. If two parts reach the threshold, they share one of the few rarest shingles
+   of each (their *short* inverted lists).  Only these few are shuffled.
+   Rarity comes from a fixed-size table of shingle frequencies over all
+   documents; any table gives the same links, a good one gives fewer candidates.
+4. Candidates are settled by a T-occurrence search over the whole sets: short
+   lists are heap-merged, long ones probed by binary search (DivideSkip).
+5. Sets already in one component are not compared again, so a group of many
    near copies costs links in proportion to its size, not to its square.
 """
 
@@ -34,8 +37,10 @@ RARITY_BITS = 22
 NEEDED_BITS = 25
 # Candidates of one set that a task searches before others share the work.
 SPREAD = 2000
-# Each set also has PARITY_WORDS * 64 parity bits.  A shingle in only one of two sets changes one
-# bit at most, so sets that differ in more bits than shingles allowed apart can't link.
+# A part has about PART_SHINGLES to twice as many shingles.
+PART_SHINGLES = 300
+# Each part also has PARITY_WORDS * 64 parity bits.  A shingle in only one of two parts changes one
+# bit at most, so parts that differ in more bits than shingles allowed apart miss the threshold.
 PARITY_WORDS = 8
 PARITIES = [f"p{i}" for i in range(PARITY_WORDS)]
 
@@ -69,16 +74,49 @@ def t_occurrence(query: np.ndarray, sets: list[np.ndarray], needed: np.ndarray)
     return out
 
 
-def _profiles(width: int):
-    """Per document: set size, set id and parity bits; per batch: shingles met repeatedly, by rarity bucket."""
+def levels(size: int, percent: int) -> range:
+    """How many times a set of this size is halved: as often as each set that it can link with and that is no larger.
+
+    So two sets that can link have the smaller one's level in common.
+    """
+
+    def halvings(n: int) -> int:
+        return max(1, n // PART_SHINGLES).bit_length() - 1
+
+    return range(halvings(-(-percent * size // 100)), halvings(size) + 1)
+
+
+def _edges(found: np.ndarray, level: int) -> np.ndarray:
+    """Where each of the 2**level parts of a sorted set starts, and the end."""
+    inner = np.arange(1, 1 << level, dtype=np.uint64) << np.uint64(64 - level) if level else np.empty(0, np.uint64)
+    return np.concatenate([[0], np.searchsorted(found, inner), [len(found)]])
+
+
+def _parity_bits(found: np.ndarray, level: int) -> np.ndarray:
+    """One row of PARITY_WORDS integers for each part."""
+    bits = 64 * PARITY_WORDS
+    at = (found & np.uint64(bits - 1)).astype(np.int64)
+    if level:
+        at += (found >> np.uint64(64 - level)).astype(np.int64) * bits
+    odd = np.bincount(at, minlength=bits << level) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, PARITY_WORDS)
+
+
+def _profiles(width: int, percent: int):
+    """Per document: set size, set id and parts; per batch: shingles met repeatedly, by rarity bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, seen, kept, parities = [], [], set(), [], []
+            sizes, ids, seen, kept = [], [], set(), []
+            ends, parts, lengths = [0], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            parities = [np.empty((0, PARITY_WORDS), np.int64)]
             for found in shingle_sets(batch.column(1), width):
                 sizes.append(len(found))
-                odd = np.bincount((found & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
-                parities.append(np.packbits(odd.astype(bool)).view(np.int64))
+                for level in levels(len(found), percent):
+                    parts.append(np.arange(1 << level, 2 << level))
+                    lengths.append(np.diff(_edges(found, level)))
+                    parities.append(_parity_bits(found, level))
+                ends.append(ends[-1] + sum(1 << level for level in levels(len(found), percent)))
                 key = xxhash.xxh3_64_intdigest(found) if len(found) else None
                 ids.append(None if key is None else key - (1 << 63))
                 if key is not None and key not in seen:
@@ -92,15 +130,17 @@ def _profiles(width: int):
                 again = counts > 1
                 buckets = every[edges[again]] >> np.uint64(64 - RARITY_BITS)
                 common[0] = [{"bucket": int(b), "count": int(c)} for b, c in zip(buckets, counts[again], strict=True)]
+            columns = [np.concatenate(parts), np.concatenate(lengths), *np.concatenate(parities).T]
+            described = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["part", "n", *PARITIES])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(ids, pa.int64()),
                     pa.array(common, pa.list_(pa.struct([("bucket", pa.int32()), ("count", pa.int32())]))),
-                    *(pa.array(column) for column in np.array(parities, np.int64).reshape(-1, PARITY_WORDS).T),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), described),
                 ],
-                ["doc_id", "n_shingles", "set_id", "common", *PARITIES],
+                ["doc_id", "n_shingles", "set_id", "common", "parts"],
             )
 
     return run
@@ -120,7 +160,10 @@ def _rarity(profiles: DataFrame) -> np.ndarray:
 
 
 def _rarest(width: int, percent: int, rarity):
-    """The rarest shingles of every set: any linked set has one of them among its own rarest."""
+    """The rarest shingles of every part: any part that reaches the threshold with it has one of them among its own rarest.
+
+    A token names the level and the shingle, and so the part too.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = rarity.value
@@ -134,10 +177,18 @@ def _rarest(width: int, percent: int, rarity):
                 seen.add(key)
                 rank = table[found >> np.uint64(64 - RARITY_BITS)].astype(np.uint64)
                 ranked = (rank << np.uint64(56)) | (found >> np.uint64(8))
-                short = n - -(-percent * n // 100) + 1
-                tokens.append(np.partition(ranked, short - 1)[:short] if short < n else ranked)
-                ids.append(key - (1 << 63))
-                sizes.append(n)
+                for level in levels(n, percent):
+                    edges = _edges(found, level)
+                    for start, end in zip(edges[:-1], edges[1:], strict=True):
+                        if start == end:
+                            continue
+                        size = int(end - start)
+                        short = size - -(-percent * size // 100) + 1
+                        part = ranked[start:end]
+                        rarest = np.partition(part, short - 1)[:short] if short < size else part
+                        tokens.append((rarest & np.uint64((1 << 56) - 1)) | np.uint64(level << 56))
+                        ids.append(key - (1 << 63))
+                        sizes.append(size)
             if not tokens:
                 continue
             each = [len(t) for t in tokens]
@@ -230,8 +281,15 @@ def _links(pairs: DataFrame, docs: DataFrame, needed: DataFrame, width: int, per
     )
 
 
+# The part that a token belongs to: 2**level + its number among the parts of that level.
+PART = (
+    "shiftleft(1L, CAST(shiftright(token, 56) AS INT)) + "
+    f"shiftright(token & {(1 << 56) - 1}L, 56 - CAST(shiftright(token, 56) AS INT))"
+)
+
+
 def _near(a: str, b: str, percent: int) -> str:
-    """Sets of these sizes can link."""
+    """Parts of these sizes can reach the threshold."""
     return f"100L * least({a}, {b}) >= {percent}L * greatest({a}, {b})"
 
 
@@ -240,7 +298,7 @@ def _bits_apart(a: str, b: str) -> str:
 
 
 def _few_bits_apart(a: str, b: str, percent: int) -> str:
-    """The parity bits of the sets don't rule out a link."""
+    """The parity bits of the parts don't rule out that they reach the threshold."""
     return f"{100 + percent}L * {_bits_apart(a, b)} <= {100 - percent}L * ({a}.n + {b}.n)"
 
 
@@ -261,9 +319,9 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     profiles = written(
         docs.mapInArrow(
-            _profiles(width),
+            _profiles(width, percent),
             "doc_id long, n_shingles long, set_id long, common array<struct<bucket: int, count: int>>, "
-            + ", ".join(f"{p} long" for p in PARITIES),
+            f"parts array<struct<part: long, n: long, {', '.join(f'{p}: long' for p in PARITIES)}>>",
         ),
         "profiles",
     )
@@ -271,7 +329,7 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
     sets = by_set.agg(F.min("doc_id").alias("first_id"))
     rarity = spark.sparkContext.broadcast(_rarity(profiles))
 
-    # Sets that share a rare shingle, as a star around the smallest one and a chain of neighbours in size.
+    # Sets with parts that share a rare shingle, as a star around the smallest one and a chain of neighbours in size.
     rows = docs.select("text").mapInArrow(_rarest(width, percent, rarity), "token long, set_id long, n int")
     in_order = Window.partitionBy("token").orderBy("n", "set_id")
     hub = F.first(F.struct("set_id", "n")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -285,27 +343,27 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
         shared.select("token", "set_id", "n").union(shared.select("token", "hub.set_id", "hub.n")).distinct(), "blocks"
     )
 
-    parities = by_set.agg(
-        F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n"), *(F.min(p).alias(p) for p in PARITIES)
-    )
-    needed = written(blocks.select("set_id").distinct().join(parities, "set_id"), "needed")
+    described = by_set.agg(F.min("doc_id").alias("first_id"), F.first("parts").alias("parts"))
+    needed = written(blocks.select("set_id").distinct().join(described, "set_id"), "needed")
+    parts = written(needed.select("set_id", F.inline("parts")), "parts")
 
     def search(pairs: DataFrame) -> DataFrame:
         return written(_links(pairs, docs, needed, width, percent), "links")
 
     # First each set against the partner with which it shares most rare shingles.
-    near = shared.selectExpr("set_id AS member", "n", "explode(array(hub, last)) AS other").where(
+    near = shared.selectExpr("set_id AS member", f"{PART} AS part", "n", "explode(array(hub, last)) AS other").where(
         _near("n", "other.n", percent)
     )
     best = (
-        near.groupBy("member", F.col("other.set_id").alias("query"))
+        near.groupBy("member", "part", F.col("other.set_id").alias("query"))
         .agg(F.count("*").alias("common"))
         .groupBy("member")
-        .agg(F.max_by("query", F.struct("common", "query")).alias("query"))
+        .agg(F.max_by(F.struct("query", "part"), F.struct("common", "query", "part")).alias("best"))
+        .select("member", "best.*")
     )
     likely = (
-        best.join(needed.alias("l"), F.expr("query = l.set_id"))
-        .join(needed.alias("r"), F.expr("member = r.set_id"))
+        best.alias("best").join(parts.alias("l"), F.expr("query = l.set_id AND best.part = l.part"))
+        .join(parts.alias("r"), F.expr("member = r.set_id AND l.part = r.part"))
         .where(_few_bits_apart("l", "r", percent))
     )
     links = search(written(likely.select("query", "member"), "pairs"))
@@ -329,7 +387,12 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
         total = open_tokens.agg(F.sum("members"), F.sum("pairs")).first()
         if total[0] is None:
             break
-        rest = written(placed.join(open_tokens.select("token"), "token").join(needed.drop("first_id", "n"), "set_id"), "open")
+        rest = written(
+            placed.join(open_tokens.select("token"), "token")
+            .withColumn("part", F.expr(PART))
+            .join(parts.drop("n"), ["set_id", "part"]),
+            "open",
+        )
         if total[1] <= 20 * total[0] + 100_000 or total[1] > 0.8 * float(before):
             # Few enough, or no longer falling: settle every pair of different components.
             left, right = rest.alias("l"), rest.alias("r")
@@ -341,7 +404,8 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
                     "l.set_id AS query", "r.set_id AS member", "l.component AS low", "r.component AS high",
                     f"{_bits_apart('l', 'r')} AS apart",
                 )
-                .distinct(),
+                .groupBy("query", "member", "low", "high")
+                .agg(F.min("apart").alias("apart")),
                 "pairs",
             )
             # The closest pair of every component comes first: it joins most of them, which settles the other pairs.

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from lifelens.llm.shingle_join import join_on_shingles, t_occurrence
+from lifelens.llm.shingle_join import join_on_shingles, levels, t_occurrence
 
 
 def sets_of(texts, width):
@@ -51,6 +51,15 @@ def edited_copies():
                 words[rng.randrange(len(words))] = rng.choice(vocabulary)
             texts.append(" ".join(words))
         texts.append(passage + " " + " ".join(rng.choices(vocabulary, k=size // 2)))
+    # Long texts, cut into several parts: copies around the threshold, and others that only share half their words.
+    for size in (640, 760, 1500, 3100):
+        base = rng.choices(range(10**6), k=size)
+        for changes in (0, 1, size // 100, size // 45, size // 28, size // 20):
+            words = list(base)
+            for at in rng.sample(range(size), changes):
+                words[at] = "new"
+            texts.append(" ".join(map(str, words[: size - changes])))
+        texts.append(" ".join(map(str, base[: size // 2] + rng.choices(range(10**6), k=size // 2))))
     rng.shuffle(texts)
     return [(i * 7 + 3, text) for i, text in enumerate(texts)]
 
@@ -87,3 +96,10 @@ def test_near_copies_under_a_shared_or_missing_id(spark):
     found = join_on_shingles(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=90).collect()
     classes = sorted((r.doc_id is None, r.doc_id or 0, r.component_id) for r in found)
     assert classes == [(False, 5, 5), (False, 5, 5), (False, 7, 5), (True, 0, 5)]
+
+
+@pytest.mark.parametrize("percent", [80, 90, 100])
+def test_sets_that_can_link_are_cut_alike(percent):
+    for large in range(1, 6000):
+        for small in range(-(-percent * large // 100), large + 1, 50):
+            assert levels(small, percent)[-1] in levels(large, percent)
