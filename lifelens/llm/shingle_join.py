@@ -393,7 +393,7 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
             .join(parts.drop("n"), ["set_id", "part"]),
             "open",
         )
-        if total[1] <= 20 * total[0] + 100_000 or total[1] > 0.8 * float(before):
+        if total[1] <= total[0] or total[1] > 0.8 * float(before):
             # Few enough, or no longer falling: settle every pair of different components.
             left, right = rest.alias("l"), rest.alias("r")
             pairs = written(
