@@ -28,7 +28,7 @@ PATTERNS = {
 KINDS = ["email", "ip", "card", "phone", "iban", "local_phone"]
 BASE_KINDS = KINDS[:4]
 
-# Score without context; words within CONTEXT code points before the span that raise it.
+# Score without context; words within CONTEXT code points of the span, on either side, that raise it.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "local_phone": 0.3}
 CONTEXT = 40
 CONTEXT_WORDS = {
@@ -77,9 +77,8 @@ CONFIRMED = {
 
 def _scored(kind: str) -> Column:
     """The confirmed spans of one kind with their scores; kinds of the base list always stay."""
-    near = f"lower(substring(text, greatest(s.start - {CONTEXT}, 0) + 1, least(s.start, {CONTEXT})))"
     score = (
-        f"least(1D, {SCORES[kind]}D + CASE WHEN {near} RLIKE '{CONTEXT_WORDS[kind]}' THEN {CONTEXT_BONUS}D ELSE 0D END)"
+        f"least(1D, {SCORES[kind]}D + CASE WHEN lower(s.near) RLIKE '{CONTEXT_WORDS[kind]}' THEN {CONTEXT_BONUS}D ELSE 0D END)"
     )
     spans = f"transform(filter(_{kind}, s -> {CONFIRMED[kind]}), s -> struct(s.start, s.end, s.value, {score} AS score))"
     return F.expr(spans if kind in BASE_KINDS else f"filter({spans}, s -> s.score >= {MIN_SCORE})")
@@ -92,7 +91,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     columns other than doc_id and text are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = with_spans(texts, "text", {f"_{k}": PATTERNS[k] for k in KINDS})
+    found = with_spans(texts, "text", {f"_{k}": PATTERNS[k] for k in KINDS}, context=CONTEXT)
     return found.select("doc_id", "text", *(_scored(k).alias(k) for k in KINDS))
 
 
@@ -110,7 +109,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                     concat(a.out, substring(text, a.at + 1, s.start - a.at), '<', upper(s.kind), '>')) END,
             a -> concat(a.out, substring(text, a.at + 1))) END"""
     whole = docs.select(F.struct("*").alias("_row"), "text")
-    found = with_spans(whole, "text", {f"_{k}": PATTERNS[k] for k in KINDS})
+    found = with_spans(whole, "text", {f"_{k}": PATTERNS[k] for k in KINDS}, context=CONTEXT)
     scored = found.select("_row", "text", *(_scored(k).alias(k) for k in KINDS))
     spans = scored.select("_row", "text", listed(KINDS).alias("listed"))
     text = spans.select("_row", F.expr(masked).alias("masked"))

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = "struct<start: int, end: int, value: string>"
-
-
-def with_spans(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
-    """Add one array column of (start, end, value) for each pattern: its leftmost non-overlapping matches."""
+def with_spans(df: DataFrame, text: str, patterns: dict[str, str], *, context: int = 0) -> DataFrame:
+    """Add one array column of (start, end, value) for each pattern: its leftmost non-overlapping matches.
+
+    With a `context`, spans also have `near`: as many characters before the
+    match, a space, and as many after it, up to the pattern's next match.
+    """
+    # Context comes from the pieces at hand: a substring of the whole text for each match would take quadratic time.
+    span = "struct<start: int, end: int, value: string" + (", near: string>" if context else ">")
+    near = f", 'near', concat_ws(' ', right(concat(a.last, _{{k}}_gaps[i]), {context}), left(_{{k}}_gaps[i + 1], {context}))"
     found = df.withColumns({f"_{k}": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for k, p in patterns.items()})
     # What lies between the matches gives their positions; only texts with a match are split.
     gaps = found.withColumns(
@@ -25,15 +29,16 @@ def with_spans(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
             f"""
             CASE WHEN size(_{k}) > 0 THEN aggregate(
                 sequence(0, size(_{k}) - 1),
-                CAST((0, array()) AS STRUCT<at: INT, out: ARRAY<{SPAN}>>),
+                CAST((0, '', array()) AS STRUCT<at: INT, last: STRING, out: ARRAY<{span}>>),
                 (a, i) -> named_struct(
                     'at', a.at + length(_{k}_gaps[i]) + length(_{k}[i]),
+                    'last', {f"right(concat(a.last, _{k}_gaps[i], _{k}[i]), {context})" if context else "''"},
                     'out', concat(a.out, array(named_struct(
                         'start', a.at + length(_{k}_gaps[i]),
                         'end', a.at + length(_{k}_gaps[i]) + length(_{k}[i]),
-                        'value', _{k}[i])))),
+                        'value', _{k}[i]{near.format(k=k) if context else ''})))),
                 a -> a.out)
-            ELSE CAST(array() AS ARRAY<{SPAN}>) END"""
+            ELSE CAST(array() AS ARRAY<{span}>) END"""
         )
         for k in patterns
     }
