@@ -93,8 +93,7 @@ def _grouped(items: list[Item], other: list[Item]) -> list[Item]:
 
 
 def _matcher(wrapper: list[Item], page: list[Item]) -> SequenceMatcher:
-    # On very long streams, tokens found everywhere only extend other matches.
-    return SequenceMatcher(None, [i[0] for i in wrapper], [i[0] for i in page], autojunk=len(page) > 2000)
+    return SequenceMatcher(None, [i[0] for i in wrapper], [i[0] for i in page], autojunk=False)
 
 
 def aligned(wrapper: list[Item], page: list[Item]) -> list[Item]:

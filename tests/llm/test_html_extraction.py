@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from lifelens.llm.html_extraction import aligned, extract_text, folded, infer_wrappers, written_out
+from lifelens.llm.html_extraction import aligned, extract_text, folded, infer_wrappers, slots_of, written_out
 from lifelens.llm.html_tokens import blocks
 
 # Made-up pages: one template with articles of several lengths and everything that surrounds them.
@@ -97,3 +99,12 @@ def test_names_of_the_subject_are_no_furniture(spark):
     assert texts(spark, [page.format(i) for i in range(6)]) == [
         f"On menus {i}\n\nRelated work\n\nFound {i}\n\nWe discuss x+1 here" for i in range(6)
     ]
+
+
+def test_places_are_found_on_long_pages_as_on_short_ones():
+    # A made-up page of two kinds of containers without order, long enough that each is found everywhere.
+    draw = random.Random(1)
+    for length in (100, 2200):
+        items = [((draw.choice("ab"),), 1, 1, False) for _ in range(length)]
+        slots = slots_of([(("x",), 1, 1, False), *items], [(("y",), 1, 1, False), *items])
+        assert slots == ["y", *(f"{i}.0.0" for i in range(1, length + 1))]
