@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifelens.plans.baskets import PRODUCT_PAIRS_SQL, product_pairs, sold_lines
-from lifelens.session import materialize, maybe_broadcast
+from lifelens.session import dealt, materialize, maybe_broadcast
 from lifelens.sources.tables import invoice_lines
 
 SUGGESTIONS = 5
 # Codes of goods begin with five digits; postage and fees have other codes.
 GOODS = "^[0-9]{5}"
+# Lines whose customers get their suggestions in one task.
+TASK_LINES = 500_000
 
 
 def customer_recommendations(lines: DataFrame, min_support: float = 0.01, *, suggestions: int = SUGGESTIONS) -> DataFrame:
@@ -21,29 +23,34 @@ def customer_recommendations(lines: DataFrame, min_support: float = 0.01, *, sug
     from a product they have; based_on is that product.
     """
     pairs = product_pairs(lines, min_support).where(F.col("product_a").rlike(GOODS) & F.col("product_b").rlike(GOODS))
-    links = materialize(
-        pairs.select(F.col("product_a").alias("based_on"), F.col("product_b").alias("stock_code"), F.col("confidence_ab").alias("score"))
-        .unionByName(
-            pairs.select(F.col("product_b").alias("based_on"), F.col("product_a").alias("stock_code"), F.col("confidence_ba").alias("score"))
-        ),
-        reliable=False,
+    both_ways = F.array(
+        F.struct(F.col("product_a").alias("based_on"), F.col("product_b").alias("stock_code"), F.col("confidence_ab").alias("score")),
+        F.struct(F.col("product_b").alias("based_on"), F.col("product_a").alias("stock_code"), F.col("confidence_ba").alias("score")),
     )
-    small, _ = maybe_broadcast(links)
-    bought = materialize(sold_lines(lines).where("customer_id IS NOT NULL").select("customer_id", "stock_code").distinct())
-    # The best link to each product; of equal ones, that from the first code.
-    best = F.struct((-F.col("score")).alias("behind"), "based_on")
+    # The links to a product are numbered from the best; of equal ones, that from the first code leads.
+    best_first = Window.partitionBy("stock_code").orderBy(F.desc("score"), "based_on")
+    links = pairs.select(F.explode(both_ways).alias("link")).select("link.*").withColumn("place", F.row_number().over(best_first))
+    small, is_small = maybe_broadcast(materialize(links, reliable=False))
+    # Every linked product also leads to itself, at place 0: that marks what a customer has.
+    steps = small.select("based_on", "stock_code", "place").unionByName(
+        small.select("based_on", F.col("based_on").alias("stock_code"), F.lit(0).alias("place")).distinct()
+    )
+    bought = sold_lines(lines).where("customer_id IS NOT NULL").select("customer_id", F.col("stock_code").alias("based_on"))
+    # Dealt by customer once, purchases and all that follows from them stay where they are.
     candidates = (
-        bought.withColumnRenamed("stock_code", "based_on")
-        .join(small, "based_on")
+        dealt(bought, TASK_LINES, "customer_id")
+        .distinct()
+        .join(F.broadcast(steps) if is_small else steps, "based_on")
         .groupBy("customer_id", "stock_code")
-        .agg(F.min(best).alias("best"))
-        .join(bought, ["customer_id", "stock_code"], "left_anti")
+        .agg(F.min("place").alias("place"))
+        .where("place > 0")
+        .join(small, ["stock_code", "place"])
     )
-    order = Window.partitionBy("customer_id").orderBy("best.behind", "stock_code")
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
     return (
         candidates.withColumn("position", F.row_number().over(order))
         .where(F.col("position") <= suggestions)
-        .select("customer_id", "position", "stock_code", (-F.col("best.behind")).alias("score"), F.col("best.based_on").alias("based_on"))
+        .select("customer_id", "position", "stock_code", "score", "based_on")
     )
 
 

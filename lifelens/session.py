@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -65,6 +66,11 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[
     return df, False
 
 
+def dealt(df: DataFrame, rows_each: int, *keys: str) -> DataFrame:
+    """`df` dealt by `keys` to partitions of about `rows_each` rows, so that a task needs no more memory on a larger table."""
+    return df.repartition(max(1, math.ceil(df.count() / rows_each)), *keys)
+
+
 def run_concurrently(*tasks):
     """Run independent driver-side steps (each submitting its own Spark jobs) in parallel threads.
 
