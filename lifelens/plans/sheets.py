@@ -16,13 +16,22 @@ from pyspark.sql import functions as F
 from lifelens.functions.expressions import as_timestamp_ntz
 from lifelens.plans import rfm as rfm_plan
 from lifelens.schema import LINE_COLUMNS, SHEET_2009, SHEET_2010
+from lifelens.session import dealt
 from lifelens.sources.tables import invoice_lines
 
+# Lines grouped by content in one task.
+TASK_LINES = 250_000
+
 
 def sheet_union_dedup(lines: DataFrame, sheets: tuple[str, str] = (SHEET_2009, SHEET_2010)) -> DataFrame:
-    """One row per distinct line content with its copy count over the two sheets."""
+    """One row per distinct line content with its copy count over the two sheets.
+
+    Nearly all contents are distinct, so grouping before the shuffle would
+    only fill the memory of the tasks that read the lines.
+    """
     first, second = sheets
-    return lines.groupBy(*LINE_COLUMNS).agg(
+    by_text = [c for c in LINE_COLUMNS if c not in ("quantity", "price")]
+    return dealt(lines, TASK_LINES, *by_text).groupBy(*LINE_COLUMNS).agg(
         F.greatest(
             F.count_if(F.col("sheet") == F.lit(first)), F.count_if(F.col("sheet") == F.lit(second))
         ).alias("copies")

@@ -48,3 +48,15 @@ def test_no_overlap_means_no_grouping(spark):
     lines = spark.createDataFrame(rows, LANDED_SCHEMA)
     assert sheets.overlap_window(lines) is None
     assert sheets.weighted_union(lines).count() == 2
+
+
+def test_more_lines_are_grouped_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sheets, "TASK_LINES", 10)
+    # Made-up lines: 30 contents, each twice in one sheet.
+    lines = spark.range(60).selectExpr(
+        "id AS line_id", "string(id % 30) AS invoice", "'a' AS stock_code", "'b' AS description", "1.0D AS quantity",
+        "timestamp_ntz'2011-01-01' AS invoice_date", "2.0D AS price", "id % 30 AS customer_id", "'c' AS country", "'Year 2010-2011' AS sheet",
+    )
+    united = sheets.sheet_union_dedup(spark.createDataFrame(lines.collect(), lines.schema))
+    assert united.rdd.getNumPartitions() == 6
+    assert [r.copies for r in united.collect()] == [2] * 30
