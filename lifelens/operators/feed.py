@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifelens.schema import LINE_COLUMNS
-from lifelens.session import materialize, maybe_broadcast
+from lifelens.session import materialize
 
 NUMBER_RE = r"^-?[0-9]+(\.[0-9]+)?$"
 ISO_TIME_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
@@ -25,6 +25,8 @@ DAY_FIRST_TIME_RE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 CUSTOMER_RE = r"^([0-9]+)(\.0)?$"
 
 VERSION_COLUMNS = ["_received_at", "_feed_seq", "_deleted"]
+# Bits that mark changed lines: at most a million words of 64, however many lines change.
+MARK_BITS = 1 << 26
 
 
 def _part(s: Column, pattern: str, idx: int) -> Column:
@@ -158,44 +160,49 @@ def has_newer(lines: DataFrame, valid: DataFrame) -> bool:
     return not joined.where(F.col("_received_at").isNull() | newer).isEmpty()
 
 
+def with_maybe_changed(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """Lines with `_maybe_changed`: true if line_id is one of `ids`, and for a few lines besides.
+
+    Each id marks one bit by its hash.  The marks go to every task, so lines
+    that surely have no change are told apart without a shuffle.
+    """
+    bit = F.expr(f"pmod(xxhash64(CAST(line_id AS BIGINT)), {MARK_BITS})")
+    marks = (
+        ids.select(bit.alias("bit"))
+        .groupBy(F.expr("shiftright(bit, 6)").alias("_word"))
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS INT)))").alias("_marks"))
+    )
+    marked = lines.withColumn("_bit", bit).withColumn("_word", F.expr("shiftright(_bit, 6)")).join(F.broadcast(marks), "_word", "left")
+    maybe = F.expr("coalesce(getbit(_marks, CAST(_bit & 63 AS INT)) = 1, false)")
+    return marked.select(*lines.columns, maybe.alias("_maybe_changed"))
+
+
 def merge_changes(lines: DataFrame, valid: DataFrame) -> DataFrame:
     """Apply the valid feed to a versioned line table; returns the versioned merged table.
 
     Deleted lines stay as tombstones (`_deleted`), so an older upsert applied
     later cannot bring them back.  Use `current_lines` for the visible table.
     """
-    base = with_versions(lines)
-    # The change set feeds the count, the join and the semi- and anti-joins: compute it once.
+    # The change set feeds the marks and the join: compute it once.
     changes = materialize(latest_changes(valid), reliable=False)
-    small, is_small = maybe_broadcast(changes)
-    joined = base.alias("b").join(small.alias("c"), F.col("b.line_id") == F.col("c.line_id"), "left")
+    base = with_maybe_changed(with_versions(lines), changes)
+    # Only lines that may have a change are shuffled; changes without a line are lines known only from the feed.
+    touched = base.where("_maybe_changed").alias("b").join(changes.alias("c"), F.col("b.line_id") == F.col("c.line_id"), "full")
     newer = F.col("c.line_id").isNotNull() & (
         F.col("b._received_at").isNull()
         | (F.struct(F.col("c.received_at"), F.col("c.feed_seq")) > F.struct(F.col("b._received_at"), F.col("b._feed_seq")))
     )
     upsert = newer & (F.col("c.action") == "upsert")
     delete = newer & (F.col("c.action") == "delete")
-    updated = joined.select(
-        F.col("b.line_id").alias("line_id"),
+    merged = touched.select(
+        F.coalesce("b.line_id", "c.line_id").alias("line_id"),
         *[F.when(upsert, F.col(f"c.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in LINE_COLUMNS],
         F.col("b.sheet").alias("sheet"),
         F.when(newer, F.col("c.received_at")).otherwise(F.col("b._received_at")).alias("_received_at"),
         F.when(newer, F.col("c.feed_seq")).otherwise(F.col("b._feed_seq")).alias("_feed_seq"),
-        (F.col("b._deleted") & ~upsert | delete).alias("_deleted"),
-    )
-    # Lines known only from the feed: find the changed ids that exist in the table
-    # (a semi-join against the small change set), then keep the others.
-    ids = changes.select("line_id")
-    known = base.select("line_id").join(F.broadcast(ids) if is_small else ids, "line_id", "left_semi")
-    fresh = changes.join(known, "line_id", "left_anti").select(
-        "line_id",
-        *[F.when(F.col("action") == "upsert", F.col(c)).alias(c) for c in LINE_COLUMNS],
-        F.lit(None).cast("string").alias("sheet"),
-        F.col("received_at").alias("_received_at"),
-        F.col("feed_seq").alias("_feed_seq"),
-        (F.col("action") == "delete").alias("_deleted"),
+        (F.coalesce("b._deleted", F.lit(False)) & ~upsert | delete).alias("_deleted"),
     )
-    return updated.unionByName(fresh)
+    return base.where("NOT _maybe_changed").select(*merged.columns).unionByName(merged)
 
 
 def current_lines(versioned: DataFrame) -> DataFrame:

@@ -296,3 +296,10 @@ def test_elapsed_days_ignore_clock_changes(spark):
         assert spark.range(1).select(days).first()[0] == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_only_lines_that_may_have_a_change_are_marked(spark):
+    ids = spark.range(0, 100_000, 50).withColumnRenamed("id", "line_id")
+    marked = feed_ops.with_maybe_changed(spark.range(100_000).withColumnRenamed("id", "line_id"), ids).where("_maybe_changed")
+    assert ids.join(marked, "line_id", "left_anti").isEmpty()
+    assert marked.count() < 2100
