@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from lifelens.functions.expressions import to_money
 from lifelens.operators.cleaning import clean_lines
-from lifelens.operators.feed import valid_records
+from lifelens.operators.feed import valid_records, with_maybe_changed
 from lifelens.plans import feed
 from lifelens.schema import LINE_COLUMNS, SHEET_2010
-from lifelens.session import default_work_dir, materialize
+from lifelens.session import dealt, default_work_dir, materialize
 from lifelens.sources.runs import DatedTable
 from lifelens.sources.tables import invoice_lines, line_feed
 
@@ -35,6 +35,8 @@ METRIC_COLUMNS = ["customer_id", "last_purchase", "frequency", "monetary"]
 LANDED = dt.date(1900, 1, 1)
 # Spend that differs by less is the same.
 LEAST_DIFFERENCE = 0.005
+# Purchases whose customers are compared day by day in one task.
+TASK_PURCHASES = 20_000
 
 _LINE_TYPES = (
     "invoice string, stock_code string, description string, quantity double, invoice_date timestamp_ntz, price double, "
@@ -114,7 +116,7 @@ class CustomerMetrics:
     def _differences(self, lines: DataFrame, changed: DataFrame, first: dt.date) -> DataFrame:
         """What each day's new line versions add to the purchases, and what the versions before them take away."""
         ids = changed.select("line_id").distinct()
-        landed = lines.join(ids, "line_id", "left_semi").select("line_id", "sheet", *LINE_COLUMNS, F.lit("landed").alias("action"))
+        landed = with_maybe_changed(lines, ids).where("_maybe_changed").join(ids, "line_id", "left_semi").select("line_id", "sheet", *LINE_COLUMNS, F.lit("landed").alias("action"))
         earlier = self.versions.read().where(F.col("day") < F.lit(first)).drop("day").join(ids, "line_id", "left_semi")
         versions = changed.unionByName(earlier, allowMissingColumns=True).unionByName(landed, allowMissingColumns=True)
         of_line = Window.partitionBy("line_id")
@@ -141,7 +143,9 @@ class CustomerMetrics:
         start = F.lit(first - dt.timedelta(days=1))
         stored = self.purchases.read().where(F.col("day") < F.lit(first)).join(customers, "customer_id", "left_semi")
         before = stored.groupBy(*_KEY).agg(F.sum("lines").alias("lines"), F.sum("spend").alias("spend"))
-        purchases = before.where("lines != 0 OR spend != 0").withColumn("day", start).unionByName(differences)
+        purchases = materialize(before.where("lines != 0 OR spend != 0").withColumn("day", start).unionByName(differences))
+        # Dealt by customer once, purchases stay where they are for all that follows.
+        purchases = dealt(purchases, TASK_PURCHASES, "customer_id")
         asked = differences.select("customer_id", F.col("day").alias("change_date")).unionByName(
             customers.withColumn("change_date", start)
         ).distinct()
@@ -162,9 +166,11 @@ class CustomerMetrics:
             | (F.col("frequency") != F.col("frequency_before"))
             | (F.abs(F.col("monetary") - F.col("monetary_before")) >= F.lit(LEAST_DIFFERENCE).cast("decimal(4,3)"))
         )
-        return compared.where((F.col("change_date") > start) & differs).select(
+        changed = compared.where((F.col("change_date") > start) & differs).select(
             "customer_id", "last_purchase", "frequency", F.col("monetary").cast("double").alias("monetary"), F.col("change_date").alias("day")
         )
+        # A few files for each day, not one from every task.
+        return changed.hint("rebalance", "day")
 
     def changes(self) -> DataFrame:
         """One row per day and customer whose metrics changed on it."""

@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from lifelens.operators.feed import valid_records
-from lifelens.plans import feed
+from lifelens.plans import feed, refresh
 from lifelens.plans.refresh import CustomerMetrics
 from lifelens.plans.rfm import rfm_metrics
 from lifelens.operators.cleaning import clean_lines
@@ -66,3 +66,16 @@ def test_a_feed_without_valid_records(spark, data_root, scratch_dir):
     state.land(lines)
     state.refresh(lines, valid.limit(0))
     assert state.changes().count() == 0 and state.current().count() > 0
+
+
+def test_more_purchases_are_compared_in_more_tasks(spark, data_root, scratch_dir, monkeypatch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    lines, valid = invoice_lines(spark, data_dir), valid_records(line_feed(spark, data_dir))
+    changes = []
+    for most in (100, 1_000_000):
+        monkeypatch.setattr(refresh, "TASK_PURCHASES", most)
+        state = CustomerMetrics(spark, f"{scratch_dir}/{most}")
+        state.land(lines)
+        state.refresh(lines, valid)
+        changes.append(_rows(state.changes()))
+    assert changes[0] and changes[0] == changes[1]
