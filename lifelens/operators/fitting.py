@@ -115,18 +115,20 @@ def _newton(evaluate_many, theta0: np.ndarray, *, max_iter: int = 200) -> FitRes
 
 
 def newton_steps(
-    theta0: np.ndarray, *, max_iter: int = 200, gtol: float = 1e-9
+    theta0: np.ndarray, *, max_iter: int = 200, gtol: float = 1e-9, near: bool = False
 ) -> Generator[list[np.ndarray], list[tuple], FitResult]:
     """Damped Newton (Levenberg-Marquardt) steps of one minimisation.
 
     Yields the points to evaluate and takes (f, grad, hess) for each.  An
     iteration tries several damping strengths at once and keeps the best
     step, so that one Spark job is enough, for many minimisations together too.
+    From a start `near` the minimum the plain Newton step nearly always holds:
+    it is tried alone, and the others only if it fails.
     """
     lo, hi = LOG_BOUNDS
     theta = np.clip(np.array(theta0, dtype=float), lo, hi)
     ((f, g, h),) = yield [theta]
-    lam = 1e-3
+    lam = 1e-9 if near else 1e-3
     it = 0
 
     def free_gradient(theta, g):
@@ -138,9 +140,9 @@ def newton_steps(
         if gn < gtol:
             return FitResult(theta, f, gn, it, True)
         accepted = False
-        for _ in range(8):
+        for attempt in range(8):
             trials = []
-            for factor in DAMPING_TRIALS:
+            for factor in (1.0,) if near and attempt == 0 else DAMPING_TRIALS:
                 step = np.zeros_like(theta)
                 hf = h[np.ix_(free, free)] + lam * factor * np.eye(int(free.sum()))
                 try:

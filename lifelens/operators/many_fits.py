@@ -154,20 +154,30 @@ def spend_sums(p: np.ndarray, c: dict[str, np.ndarray], w: np.ndarray) -> np.nda
     return out
 
 
-def expected_purchases(t: float, p: np.ndarray, c: dict[str, np.ndarray]) -> np.ndarray:
-    """Expected purchases in the next t weeks for each problem (columns r, α, a, b) and customer."""
+def expected_purchases(times: Sequence[float], p: np.ndarray, c: dict[str, np.ndarray]) -> list[np.ndarray]:
+    """Expected purchases in the next t weeks, for each t of `times`, each problem (columns r, α, a, b) and customer."""
     r, alpha, a, b = (p[:, i : i + 1] for i in range(4))
     # a = 1 and, without purchases, a + b = 1 are gaps in the formula that a tiny step avoids.
     a = np.where(np.abs(a - 1) < 1e-7, 1 + 1e-7, a)
     b = np.where(np.abs(a + b - 1) < 1e-7, b + 2e-7, b)
     x, tx, T = c["x"][None, :], c["tx"][None, :], c["T"][None, :]
-    z, last = t / (alpha + T + t), a + b + x - 1
-    term, total, k = np.ones_like(z), np.ones_like(z), 0
-    while k < 25 or np.abs(term / total).max(initial=0.0) > 1e-16:
-        term = term * (a + b - 1 - r + k) * (a - 1 + k) / ((last + k) * (k + 1)) * z
-        total, k = total + term, k + 1
+    last = a + b + x - 1
     dropped = np.where(x > 0, a / np.where(x > 0, b + x - 1, 1.0) * ((alpha + T) / (alpha + tx)) ** (r + x), 0.0)
-    return last / (a - 1) * (1 - (1 - z) ** (a - 1) * total) / (1 + dropped)
+    zs = [t / (alpha + T + t) for t in times]
+    terms, totals = [np.ones_like(z) for z in zs], [np.ones_like(z) for z in zs]
+    running, k = range(len(zs)), 0
+    while running:
+        # The factor is the same for all times.
+        factor = (a + b - 1 - r + k) * (a - 1 + k) / (k + 1) / (last + k)
+        for i in running:
+            terms[i] *= factor
+            terms[i] *= zs[i]
+            totals[i] += terms[i]
+        k += 1
+        if k >= 25:
+            running = [i for i in running if np.abs(terms[i] / totals[i]).max(initial=0.0) > 1e-16]
+    share = last / (a - 1) / (1 + dropped)
+    return [share * (1 - (1 - z) ** (a - 1) * total) for z, total in zip(zs, totals, strict=True)]
 
 
 def forecast_sums(months: int, discount_rate: float) -> Callable[[np.ndarray, dict[str, np.ndarray], np.ndarray], np.ndarray]:
@@ -179,11 +189,11 @@ def forecast_sums(months: int, discount_rate: float) -> Callable[[np.ndarray, di
     def sums(p: np.ndarray, c: dict[str, np.ndarray], w: np.ndarray) -> np.ndarray:
         spend_p, q, v = (p[:, i : i + 1] for i in range(4, 7))
         per_purchase = spend_p * (v + c["x"] * c["m"]) / (spend_p * c["x"] + q - 1)
+        in_weeks = expected_purchases([1, 4, 12, *(WEEKS_PER_MONTH * month for month in range(1, months + 1))], p, c)
         value, before = 0.0, 0.0
-        for month in range(1, months + 1):
-            now = expected_purchases(WEEKS_PER_MONTH * month, p, c)
+        for month, now in enumerate(in_weeks[3:], 1):
             value, before = value + (now - before) / (1 + discount_rate) ** month, now
-        terms = [np.ones_like(per_purchase), *(expected_purchases(t, p, c) for t in (1, 4, 12)), per_purchase * value]
+        terms = [np.ones_like(per_purchase), *in_weeks[:3], per_purchase * value]
         return np.stack([(w * term).sum(1) for term in terms], 1)
 
     return sums
@@ -234,12 +244,12 @@ class Fits:
 
 def _fit(
     customers: DataFrame, weights: Weights, sums: Callable, keys: np.ndarray, n: np.ndarray, starts: np.ndarray,
-    extra: np.ndarray, penalizer: float, gtol: float, model: str,
+    extra: np.ndarray, penalizer: float, gtol: float, near: bool, model: str,
 ) -> np.ndarray:
     """Minimise −mean(ln L) + penalizer · Σθ² for every problem, in step."""
     size = starts.shape[1]
     upper = [(i, j) for i in range(size) for j in range(i, size)]
-    running = {k: newton_steps(np.log(starts[k]), gtol=gtol) for k in range(len(keys))}
+    running = {k: newton_steps(np.log(starts[k]), gtol=gtol, near=near) for k in range(len(keys))}
     asked, found = {k: next(steps) for k, steps in running.items()}, np.empty(starts.shape)
     while asked:
         of = np.array([k for k, thetas in asked.items() for _ in thetas])
@@ -288,13 +298,14 @@ def fit_many(
         raise ValueError(f"no customers for {keys[n == 0].tolist()}")
     first = np.full((len(keys), 4), START), np.full((len(keys), 3), START)
     if start is not None:
-        near, spend = start
-        first[0][:] = [near.r, near.alpha, near.a, near.b]
+        buying, spending = start
+        first[0][:] = [buying.r, buying.alpha, buying.a, buying.b]
         first[0][:, 1] *= scale
-        first[1][:] = [spend.p, spend.q, spend.v]
-    purchase = _fit(customers, weights, purchase_sums, keys, n, first[0], scale[:, None], purchase_penalizer, gtol, "purchase")
+        first[1][:] = [spending.p, spending.q, spending.v]
+    purchase = _fit(customers, weights, purchase_sums, keys, n, first[0], scale[:, None], purchase_penalizer, gtol, start is not None, "purchase")
     purchase[:, 1] /= scale
-    return Fits(n, purchase, _fit(customers, weights, spend_sums, keys, n, first[1], none, spend_penalizer, gtol, "spend"))
+    spend = _fit(customers, weights, spend_sums, keys, n, first[1], none, spend_penalizer, gtol, start is not None, "spend")
+    return Fits(n, purchase, spend)
 
 
 def forecast_many(

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lifelens.functions import models as M
-from lifelens.operators.fitting import fit_bgnbd, fit_gamma_gamma
+from lifelens.operators.fitting import fit_bgnbd, fit_gamma_gamma, newton_steps
 from lifelens.operators.many_fits import fit_many, forecast_many
 from lifelens.plans import predicted
 from lifelens.plans.markets import MEASURES, forecast_ranges, run_market_forecasts
@@ -65,3 +65,18 @@ def test_ranges_lie_where_those_of_exact_redraws_do(spark, summary):
         below = [(sums[:, i] <= bound).mean() for bound in (r.lower, r.upper)]
         assert 0.02 < below[0] < 0.08 and 0.92 < below[1] < 0.98, (measure, below)
         assert r.lower < r.estimate < r.upper
+
+
+def test_near_the_minimum_one_point_is_tried_at_a_time():
+    def bowl(theta):
+        return float(((theta - 0.5) ** 2).sum()), 2 * (theta - 0.5), 2 * np.eye(2)
+
+    steps, asked = newton_steps(np.array([0.4, 0.6]), near=True), []
+    try:
+        points = next(steps)
+        while True:
+            asked.append(len(points))
+            points = steps.send([bowl(p) for p in points])
+    except StopIteration as end:
+        assert end.value.converged and np.allclose(end.value.params, 0.5)
+    assert set(asked) == {1}
