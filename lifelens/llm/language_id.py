@@ -213,15 +213,19 @@ def with_language(docs: DataFrame, model: Model | None) -> DataFrame:
     lettered = docs.where(has_letter())
     if model is None:
         return lettered
-    found = _predicted(lettered.select(F.struct("*").alias("doc"), "text"), "doc", model)
+    found = _predicted(lettered.select(F.struct("*").alias("doc")), "doc", model)
     return found.select(
         *(F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns)
     )
 
 
 def _predicted(rows: DataFrame, kept: str, model: Model | None) -> DataFrame:
-    """The column `kept` of rows (kept, text) with lang_pred and score."""
-    rows = rows.withColumn("has_letter", has_letter())
+    """The column `kept` of rows (kept, text) with lang_pred and score.
+
+    Without a text column, the text is a field of `kept`, so that it passes to Python once only.
+    """
+    inside = "text" not in rows.columns
+    rows = rows.withColumn("has_letter", has_letter(f"{kept}.text" if inside else "text"))
     if model is None:
         return rows.select(kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = rows.sparkSession.sparkContext.broadcast(model)
@@ -231,11 +235,11 @@ def _predicted(rows: DataFrame, kept: str, model: Model | None) -> DataFrame:
         names = np.array(shared.value.languages, object)
         for batch in batches:
             best, score = [], []
-            for _, data, offsets in chunks(batch.column(1)):
+            for _, data, offsets in chunks(batch.column(0).field("text") if inside else batch.column(1)):
                 found = predictor.scores(data, offsets)
                 best.append(found.argmax(axis=1))
                 score.append(found.max(axis=1))
-            known = batch.column(2).to_numpy(zero_copy_only=False)
+            known = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
             best, score = (np.concatenate(x) if x else np.empty(0, int) for x in (best, score))
             languages = np.where(known, names[best.astype(int)], UNDETERMINED)
             yield pa.RecordBatch.from_arrays(

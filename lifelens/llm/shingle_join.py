@@ -124,12 +124,13 @@ def _profiles(width: int, percent: int):
                     kept.append(found)
             common = [None] * len(sizes)
             if kept:
-                every = np.sort(np.concatenate(kept))
-                edges = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
-                counts = np.diff(np.append(edges, len(every)))
-                again = counts > 1
-                buckets = every[edges[again]] >> np.uint64(64 - RARITY_BITS)
-                common[0] = [{"bucket": int(b), "count": int(c)} for b, c in zip(buckets, counts[again], strict=True)]
+                every = np.concatenate(kept)
+                kept.clear()
+                every.sort()
+                # Most shingles come once: only the others are copied.
+                again, more = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+                buckets = again >> np.uint64(64 - RARITY_BITS)
+                common[0] = [{"bucket": int(b), "count": int(c) + 1} for b, c in zip(buckets, more, strict=True)]
             columns = [np.concatenate(parts), np.concatenate(lengths), *np.concatenate(parities).T]
             described = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["part", "n", *PARITIES])
             yield pa.RecordBatch.from_arrays(
@@ -339,8 +340,11 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
         ),
         "shared",
     )
+    # Near copies share many rare shingles, most of them with the same smallest set: one block for each such set and
+    # part holds all these groups, so that a pair comes up in a few blocks and not once for each shared shingle.
+    members = shared.selectExpr("hub.set_id AS hub", f"{PART} AS part", "set_id", "n", "hub.n AS hub_n")
     blocks = written(
-        shared.select("token", "set_id", "n").union(shared.select("token", "hub.set_id", "hub.n")).distinct(), "blocks"
+        members.drop("hub_n").union(members.selectExpr("hub", "part", "hub", "hub_n")).distinct(), "blocks"
     )
 
     described = by_set.agg(F.min("doc_id").alias("first_id"), F.first("parts").alias("parts"))
@@ -372,24 +376,23 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
     while True:
         joined = connected_components(links)
         placed = blocks.join(joined, F.col("set_id") == F.col("node"), "left").select(
-            "token", "set_id", "n", F.coalesce("component", "set_id").alias("component")
+            "hub", "part", "set_id", "n", F.coalesce("component", "set_id").alias("component")
         )
-        groups = placed.groupBy("token", "component").agg(F.count("*").alias("m"))
-        open_tokens = written(
-            groups.groupBy("token")
+        groups = placed.groupBy("hub", "part", "component").agg(F.count("*").alias("m"))
+        open_blocks = written(
+            groups.groupBy("hub", "part")
             .agg(
                 F.sum("m").alias("members"),
                 ((F.sum("m") * F.sum("m") - F.sum(F.col("m") * F.col("m"))) / 2).alias("pairs"),
             )
             .where("pairs > 0"),
-            "open_tokens",
+            "open_blocks",
         )
-        total = open_tokens.agg(F.sum("members"), F.sum("pairs")).first()
+        total = open_blocks.agg(F.sum("members"), F.sum("pairs")).first()
         if total[0] is None:
             break
         rest = written(
-            placed.join(open_tokens.select("token"), "token")
-            .withColumn("part", F.expr(PART))
+            placed.join(open_blocks.select("hub", "part"), ["hub", "part"])
             .join(parts.drop("n"), ["set_id", "part"]),
             "open",
         )
@@ -397,7 +400,7 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
             # Few enough, or no longer falling: settle every pair of different components.
             left, right = rest.alias("l"), rest.alias("r")
             pairs = written(
-                left.join(right, F.expr("l.token = r.token AND l.component < r.component"))
+                left.join(right, F.expr("l.hub = r.hub AND l.part = r.part AND l.component < r.component"))
                 .where(_near("l.n", "r.n", percent))
                 .where(_few_bits_apart("l", "r", percent))
                 .selectExpr(
@@ -431,15 +434,15 @@ def join_on_shingles(docs: DataFrame, *, width: int = 5, percent: int = 80) -> D
             joined = connected_components(links)
             break
         # Another star in every open block, around another set each time.
-        hubs = rest.groupBy("token").agg(
-            F.min_by(F.struct("set_id", "n", "component", *PARITIES), F.xxhash64("component", F.lit(turn), "set_id")).alias("hub")
+        stars = rest.groupBy("hub", "part").agg(
+            F.min_by(F.struct("set_id", "n", "component", *PARITIES), F.xxhash64("component", F.lit(turn), "set_id")).alias("star")
         )
         pairs = (
-            rest.alias("rest").join(hubs, "token")
-            .where("component != hub.component")
-            .where(_near("n", "hub.n", percent))
-            .where(_few_bits_apart("rest", "hub", percent))
-            .select(F.col("hub.set_id").alias("query"), F.col("set_id").alias("member"))
+            rest.alias("rest").join(stars, ["hub", "part"])
+            .where("component != star.component")
+            .where(_near("n", "star.n", percent))
+            .where(_few_bits_apart("rest", "star", percent))
+            .select(F.col("star.set_id").alias("query"), F.col("set_id").alias("member"))
             .distinct()
         )
         links = links.union(search(written(pairs, "pairs")))

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from lifelens.llm import shingle_join
 from lifelens.llm.shingle_join import join_on_shingles, levels, t_occurrence
 
 
@@ -103,3 +104,26 @@ def test_sets_that_can_link_are_cut_alike(percent):
     for large in range(1, 6000):
         for small in range(-(-percent * large // 100), large + 1, 50):
             assert levels(small, percent)[-1] in levels(large, percent)
+
+
+def test_near_copies_meet_in_few_blocks_however_many_shingles_they_share(spark, monkeypatch):
+    rng, rows = random.Random(8), {}
+    # Made-up texts: copies of one text with so many changed words that most of them just miss the threshold.
+    base = [f"w{i}" for i in range(250)]
+    texts = []
+    for copy in range(40):
+        words = list(base)
+        for at in rng.sample(range(250), 4 + copy % 5):
+            words[at] = f"new{copy}"
+        texts.append((copy, " ".join(words)))
+
+    def counted(df, name, write=shingle_join.written):
+        out = write(df, name)
+        rows[name] = max(rows.get(name, 0), out.count())
+        return out
+
+    monkeypatch.setattr(shingle_join, "written", counted)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in join_on_shingles(docs, width=3, percent=90).collect()}
+    assert got == expected(texts, 3, 90)
+    assert rows["blocks"] <= 5 * len(texts)
