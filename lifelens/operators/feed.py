@@ -25,8 +25,8 @@ DAY_FIRST_TIME_RE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 CUSTOMER_RE = r"^([0-9]+)(\.0)?$"
 
 VERSION_COLUMNS = ["_received_at", "_feed_seq", "_deleted"]
-# Bits that mark changed lines: at most a million words of 64, however many lines change.
-MARK_BITS = 1 << 26
+# Words of 64 bits that mark changed lines, however many lines change.
+MARK_WORDS = 1 << 20
 
 
 def _part(s: Column, pattern: str, idx: int) -> Column:
@@ -118,7 +118,12 @@ def distinct_records(raw: DataFrame) -> DataFrame:
 
 def valid_records(raw: DataFrame) -> DataFrame:
     """Typed valid records, one per distinct feed_seq."""
-    checked = with_feed_checks(distinct_records(raw))
+    return valid_deliveries(distinct_records(raw))
+
+
+def valid_deliveries(raw: DataFrame) -> DataFrame:
+    """Typed valid records as delivered, copies included: a merge keeps one version of each line anyway."""
+    checked = with_feed_checks(raw)
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
@@ -163,17 +168,15 @@ def has_newer(lines: DataFrame, valid: DataFrame) -> bool:
 def with_maybe_changed(lines: DataFrame, ids: DataFrame) -> DataFrame:
     """Lines with `_maybe_changed`: true if line_id is one of `ids`, and for a few lines besides.
 
-    Each id marks one bit by its hash.  The marks go to every task, so lines
-    that surely have no change are told apart without a shuffle.
+    Each id marks two bits of one word by its hash.  The marks go to every
+    task, so lines that surely have no change are told apart without a shuffle.
     """
-    bit = F.expr(f"pmod(xxhash64(CAST(line_id AS BIGINT)), {MARK_BITS})")
-    marks = (
-        ids.select(bit.alias("bit"))
-        .groupBy(F.expr("shiftright(bit, 6)").alias("_word"))
-        .agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS INT)))").alias("_marks"))
-    )
-    marked = lines.withColumn("_bit", bit).withColumn("_word", F.expr("shiftright(_bit, 6)")).join(F.broadcast(marks), "_word", "left")
-    maybe = F.expr("coalesce(getbit(_marks, CAST(_bit & 63 AS INT)) = 1, false)")
+    line_hash = "xxhash64(CAST(line_id AS BIGINT))"
+    word = F.expr(f"pmod({line_hash}, {MARK_WORDS})").alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, CAST(shiftright({line_hash}, {at}) & 63 AS INT))" for at in (32, 40))).alias("_bits")
+    marks = ids.select(word, bits).groupBy("_word").agg(F.bit_or("_bits").alias("_marks"))
+    marked = lines.select("*", word, bits).join(F.broadcast(marks), "_word", "left")
+    maybe = F.expr("coalesce(_marks & _bits = _bits, false)")
     return marked.select(*lines.columns, maybe.alias("_maybe_changed"))
 
 

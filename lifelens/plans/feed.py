@@ -37,7 +37,7 @@ def run_line_feed_upsert(spark: SparkSession, data_dir: str, table_path: str | N
     and replaying records already applied leaves the lines unchanged.
     """
     lines = invoice_lines(spark, data_dir).select(*LANDED_COLUMNS)
-    valid = feed_ops.valid_records(line_feed(spark, data_dir))
+    valid = feed_ops.valid_deliveries(line_feed(spark, data_dir))
     if table_path is not None:
         table = SnapshotTable(spark, table_path)
         table.initialize(lines)
@@ -52,6 +52,11 @@ def rfm_after_feed(merged: DataFrame, as_of: str = rfm_plan.RFM_AS_OF_LATER, she
     return rfm_plan.rfm(kept, as_of)
 
 
+def _without_texts(lines: DataFrame) -> DataFrame:
+    """Empty the texts of which segments only need to know that they are there, so that the merge need not move them."""
+    return lines.withColumns({c: F.when(F.col(c).isNotNull(), "") for c in ("stock_code", "description", "country")})
+
+
 def run_rfm_after_feed(
     spark: SparkSession, data_dir: str, table_path: str | None = None, lines_table_path: str | None = None
 ) -> DataFrame:
@@ -61,7 +66,13 @@ def run_rfm_after_feed(
     (see `run_line_feed_upsert`), so each run refreshes the segments right
     after its merge.
     """
-    out = rfm_after_feed(run_line_feed_upsert(spark, data_dir, lines_table_path))
+    if lines_table_path is None:
+        lines = _without_texts(invoice_lines(spark, data_dir).select(*LANDED_COLUMNS))
+        valid = _without_texts(feed_ops.valid_deliveries(line_feed(spark, data_dir)))
+        merged = feed_ops.current_lines(feed_ops.merge_changes(lines, valid))
+    else:
+        merged = run_line_feed_upsert(spark, data_dir, lines_table_path)
+    out = rfm_after_feed(merged)
     if table_path is not None:
         write_table(out, table_path)
     return out

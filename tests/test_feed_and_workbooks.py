@@ -4,6 +4,7 @@ import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from lifelens.operators import feed as feed_ops
 from lifelens.schema import LANDED_SCHEMA, RAW_FEED_SCHEMA
@@ -303,3 +304,11 @@ def test_only_lines_that_may_have_a_change_are_marked(spark):
     marked = feed_ops.with_maybe_changed(spark.range(100_000).withColumnRenamed("id", "line_id"), ids).where("_maybe_changed")
     assert ids.join(marked, "line_id", "left_anti").isEmpty()
     assert marked.count() < 2100
+
+
+def test_lines_without_a_change_are_told_apart_among_many_changes(spark):
+    lines = spark.range(2_000_000).withColumnRenamed("id", "line_id")
+    marked = feed_ops.with_maybe_changed(lines, lines.where("line_id % 2 = 0"))
+    counts = {r.odd: r.maybe for r in marked.groupBy(F.expr("line_id % 2 = 1").alias("odd")).agg(F.count_if("_maybe_changed").alias("maybe")).collect()}
+    assert counts[False] == 1_000_000
+    assert counts[True] < 5_000
