@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifelens.llm.memory import returns_memory
 from lifelens.llm.words import PUNCTUATION, chunks, combine, word_hashes, word_sequences
 from lifelens.sources.tables import read_table
 
@@ -25,7 +26,8 @@ WIDTH, PERCENT = 5, 80
 RADIUS = 23
 # Items held by each task at a time; a longer list takes further passes.
 BLOCK_ITEMS = 50_000
-_MARK_BITS = 24
+# One mark for about this many places of the table; it has 2**24 places at most.
+_MARK_ROOM, _MARK_BITS = 64, 24
 
 _NEAR = [[v for v in range(256) if (v ^ u).bit_count() <= 2] for u in range(256)]
 
@@ -67,12 +69,14 @@ class Items:
             for i, block in enumerate(self.prints[-1].to_bytes(8, "big") if len(own) else b""):
                 self.blocks[i][block].append(item)
         self.known = np.sort(np.fromiter(self.places, np.uint64, len(self.places)))
-        self.marked = np.zeros(1 << _MARK_BITS, bool)
-        self.marked[self.known >> np.uint64(64 - _MARK_BITS)] = True
+        bits = min(_MARK_BITS, (_MARK_ROOM * len(self.known) + 1).bit_length())
+        self.beyond = np.uint64(64 - bits)
+        self.marked = np.zeros(1 << bits, bool)
+        self.marked[self.known >> self.beyond] = True
 
     def shared(self, values: np.ndarray) -> np.ndarray:
         """Places in `values` that hold a shingle of some item."""
-        at = np.flatnonzero(self.marked[values >> np.uint64(64 - _MARK_BITS)])
+        at = np.flatnonzero(self.marked[values >> self.beyond])
         if not len(at):
             return at
         found = np.minimum(np.searchsorted(self.known, values[at]), len(self.known) - 1)
@@ -126,6 +130,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, width: int = WIDTH,
         held = items.where(F.expr(f"pmod(xxhash64(item_id, text), {parts})") == part).toArrow()
         shared = spark.sparkContext.broadcast((held["item_id"].to_pylist(), held["text"].to_pylist()))
 
+        @returns_memory
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, texts = shared.value
             index = Items(texts, width)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifelens.llm.memory import returns_memory
 from lifelens.llm.words import chunks
 from lifelens.sources.tables import read_table
 
@@ -230,6 +231,7 @@ def _predicted(rows: DataFrame, kept: str, model: Model | None) -> DataFrame:
         return rows.select(kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predictor = Predictor(shared.value)
         names = np.array(shared.value.languages, object)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifelens.llm.memory import returns_memory
 from lifelens.llm.storage import written
 from lifelens.llm.words import WHITE_SPACE, chunks, word_hashes
 from lifelens.sources.tables import read_table
@@ -231,6 +232,7 @@ def tokenize(
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * with_ids
     end = np.array([end_id], "<u4").tobytes()
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer_path)
         for batch in batches:

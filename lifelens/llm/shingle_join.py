@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifelens.llm.components import connected_components
+from lifelens.llm.memory import returns_memory
 from lifelens.llm.storage import written
 from lifelens.llm.words import shingle_sets
 from lifelens.sources.tables import read_table
@@ -105,6 +106,7 @@ def _parity_bits(found: np.ndarray, level: int) -> np.ndarray:
 def _profiles(width: int, percent: int):
     """Per document: set size, set id and parts; per batch: shingles met repeatedly, by rarity bucket."""
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, ids, seen, kept = [], [], set(), []
@@ -166,6 +168,7 @@ def _rarest(width: int, percent: int, rarity):
     A token names the level and the shingle, and so the part too.
     """
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = rarity.value
         for batch in batches:
@@ -228,6 +231,7 @@ def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def _search(width: int, percent: int):
     """Streams rows sorted by (query, slice, the query's own row first) and gives the links found."""
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_id, query, names, sets = None, None, [], []
         a: list[int] = []
