@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,15 @@ from lifelens.llm.storage import written
 from lifelens.llm.words import WHITE_SPACE, chunks, word_hashes
 from lifelens.sources.tables import read_table
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 10_000
-# Bounds of what a worker process remembers about words.
+# Bounds of what a task remembers about words.
 _TABLE_BITS, _TABLE_IDS = 20, 4_000_000
-_KNOWN_PARTS, _KNOWN_BYTES = 400_000, 64
+_KNOWN_PARTS, _KNOWN_BYTES = 150_000, 64
 
 
 class OpenSequences:
@@ -116,23 +120,31 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = CAPACITY, group_pieces: in
     return dealt.groupBy("pack_group").applyInArrow(pack, schema)
 
 
+@lru_cache(1)
+def word_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer for all tasks that a worker process runs, and which of its ids end a word."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+    return tokenizer, ends_word
+
+
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
     The tokenizer lower-cases, drops white space and never merges across it,
     nor between a letter and a full stop or comma, so a text's ids are those
-    of its words and their final punctuation in order.
+    of its words and their final punctuation in order.  What it remembers about
+    words goes with it: workers outlive their tasks, and later jobs need the room.
     """
 
     def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.tokenizer, self.ends_word = word_tokenizer(path)
         self.parts: dict[bytes, bytes] = {}
         # A word's hash names its slot; the slot has its ids' place in the pool.
         self.keys = np.zeros(1 << _TABLE_BITS, np.uint64)
@@ -207,12 +219,6 @@ class WordEncoder:
         return ids, before[bounds]
 
 
-@lru_cache(1)
-def encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks that a worker process runs."""
-    return WordEncoder(path)
-
-
 def tokenize(
     docs: DataFrame,
     tokenizer_path: str,
@@ -234,9 +240,9 @@ def tokenize(
 
     @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer_path)
+        words = WordEncoder(tokenizer_path)
         for batch in batches:
-            for row, data, offsets in chunks(batch.column(1), 1 << 20):
+            for row, data, offsets in chunks(batch.column(1)):
                 columns: list[list] = [[] for _ in names]
                 ids, bounds = words.ids(data, offsets)
                 whole = ids.tobytes()

@@ -1,12 +1,23 @@
+import gc
 import os
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lifelens.llm.packing import OpenSequences, best_fit, default_tokenizer, pack_documents, pack_pieces, sequences, tokenize
+from lifelens.llm.packing import (
+    OpenSequences,
+    WordEncoder,
+    best_fit,
+    default_tokenizer,
+    pack_documents,
+    pack_pieces,
+    sequences,
+    tokenize,
+)
 
 TEXTS = [
     None, "", "   ", "Hello, World's END", "ünï cödé ΑΣΑΣ  Σ tail", "á ẹ́ x y", "日本語テキスト" * 40,
@@ -47,6 +58,24 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(spark, t
     assert pack_documents(docs.limit(0), default_tokenizer()).count() == 0
 
 
+class TaskOf:
+    """Stands for a table and gives the function that its tasks would run."""
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, run, schema):
+        return run
+
+
+def test_a_finished_task_keeps_no_words(spark, tokenizer):
+    run = tokenize(TaskOf(), default_tokenizer())
+    batch = pa.record_batch({"doc_id": pa.array(range(len(TEXTS))), "text": pa.array(TEXTS)})
+    assert sum(found.num_rows for found in run(iter([batch]))) >= len(TEXTS)
+    gc.collect()
+    assert not [kept for kept in gc.get_objects() if type(kept) is WordEncoder]
+
+
 def test_best_fit_equals_a_search_of_all_open_sequences():
     rng = np.random.default_rng(1)
     for capacity in (1, 7, 64, 100):
